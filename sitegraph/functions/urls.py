@@ -131,7 +131,8 @@ def seed_problem(col: Column | str) -> Column:
 
 _SCHEME = r"^([A-Za-z][A-Za-z0-9+.\-]*):"
 _AUTHORITY = r"^[A-Za-z][A-Za-z0-9+.\-]*://([^/?#]*)"
-_PATH = r"^[A-Za-z][A-Za-z0-9+.\-]*:(?://[^/?#]*)?([^?#]*)"
+_PATH = r"^(?:[A-Za-z][A-Za-z0-9+.\-]*:)?(?://[^/?#]*)?([^?#]*)"
+_OPAQUE = r"^[A-Za-z][A-Za-z0-9+.\-]*:[^/]"
 _QUERY = r"^[^?#]*\?([^#]*)"
 _HOST_PORT = r"^(.*?)(?::([0-9]*))?$"
 
@@ -155,7 +156,9 @@ def url_host(col: Column | str) -> Column:
 
 
 def url_path(col: Column | str) -> Column:
-    return F.regexp_extract(_c(col), _PATH, 1)
+    """Path of a URL or reference; empty for ``scheme:opaque`` values."""
+    c = _c(col)
+    return F.when(c.rlike(_OPAQUE), F.lit("")).otherwise(F.regexp_extract(c, _PATH, 1))
 
 
 def url_query(col: Column | str) -> Column:

@@ -29,8 +29,9 @@ def with_site_folder(df: DataFrame, site_col: str = "site") -> DataFrame:
 
 def with_storage_path(df: DataFrame, col: str = "url") -> DataFrame:
     """Add ``dir`` and ``base_name`` of the URL in the mirror."""
-    sp = urls.storage_path(urls.crawl_key(col))
-    return df.withColumn("dir", sp["dir"]).withColumn("base_name", sp["base_name"])
+    keyed = df.withColumn("_path_key", urls.crawl_key(col))
+    sp = urls.storage_path("_path_key")
+    return keyed.withColumn("dir", sp["dir"]).withColumn("base_name", sp["base_name"]).drop("_path_key")
 
 
 def with_file_name(df: DataFrame) -> DataFrame:
