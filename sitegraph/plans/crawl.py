@@ -93,12 +93,8 @@ def _p(state_dir: str, *parts: str) -> str:
 
 def committed_steps(spark: SparkSession, state_dir: str) -> list[int]:
     """Round numbers that have a commit marker."""
-    names = fs.child_dirs(spark, _p(state_dir, "commits"))
-    steps = []
-    for n in names:
-        if n.startswith("step=") and fs.exists(spark, _p(state_dir, "commits", n, "_SUCCESS")):
-            steps.append(int(n[len("step=") :]))
-    return sorted(steps)
+    names = fs.child_files(spark, _p(state_dir, "commits"))
+    return sorted(int(n[len("step=") :]) for n in names if n.startswith("step="))
 
 
 def _write(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -189,8 +185,12 @@ def discover(pages: DataFrame) -> DataFrame:
     )
 
 
-def run_rounds(spark: SparkSession, state_dir: str, fetch: Fetch) -> None:
-    """Run rounds until nothing is pending, resuming after the last commit."""
+def run_rounds(spark: SparkSession, state_dir: str, fetch: Fetch, max_rounds: int | None = None) -> bool:
+    """Run rounds until nothing is pending, resuming after the last commit.
+
+    ``max_rounds`` stops after that many rounds of this call (a budget);
+    returns True when the crawl is finished.
+    """
     max_depth, has_files = _config(spark, state_dir)
     files = _read(spark, _p(state_dir, "files"), "site_folder string, dir string, name string") if has_files else None
     done = committed_steps(spark, state_dir)
@@ -200,7 +200,9 @@ def run_rounds(spark: SparkSession, state_dir: str, fetch: Fetch) -> None:
         pending = _read(spark, pending_path, FRONTIER)
         depth = pending.agg(F.min("depth")).first()[0]
         if depth is None:
-            return
+            return True
+        if max_rounds is not None and max_rounds <= 0:
+            return False
         batch = pending.filter(F.col("depth") == depth)
         rest = pending.filter(F.col("depth") != depth)
         on_disk = None
@@ -230,9 +232,12 @@ def run_rounds(spark: SparkSession, state_dir: str, fetch: Fetch) -> None:
         else:
             next_pending = rest
         _write(next_pending, _p(state_dir, "pending", f"step={step}"))
-        _write(spark.createDataFrame([(step,)], "step int"), _p(state_dir, "commits", f"step={step}"))
+        # The marker is written last: a round without one is redone.
+        fs.touch(spark, _p(state_dir, "commits", f"step={step}"))
         done.append(step)
         step += 1
+        if max_rounds is not None:
+            max_rounds -= 1
 
 
 def crawl_result(spark: SparkSession, state_dir: str) -> CrawlResult:

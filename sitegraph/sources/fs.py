@@ -27,3 +27,17 @@ def child_dirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p) if s.isDirectory())
+
+
+def child_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the plain files in ``path`` (empty when it does not exist)."""
+    fs, p = _fs_and_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(str(s.getPath().getName()) for s in fs.listStatus(p) if s.isFile())
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file (replacing one that is there)."""
+    fs, p = _fs_and_path(spark, path)
+    fs.create(p, True).close()
