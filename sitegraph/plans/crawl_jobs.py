@@ -18,6 +18,16 @@ from sitegraph.sources import storage
 from sitegraph.sources.tables import read_table
 
 
+# Reference SQL (DuckDB, tables as views by name).
+RETRY_ROWS_SQL = """
+SELECT url, site, depth, CAST(NULL AS VARCHAR) AS parent_url, 0 AS pos, outcome, status
+FROM crawl_outcomes
+WHERE outcome IN ('fetch_error', 'bad_status')
+  AND url NOT IN (SELECT url FROM crawl_frontier)
+  AND url NOT IN (SELECT url FROM processed_urls)
+"""
+
+
 def full_crawl(
     spark: SparkSession, tables_dir: str, max_depth: int | None = None, with_mirror: bool = False
 ) -> cr.CrawlResult:

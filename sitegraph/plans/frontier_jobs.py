@@ -12,6 +12,32 @@ from sitegraph.session import new_work_dir
 from sitegraph.sources import storage
 from sitegraph.sources.tables import read_table
 
+# Reference SQL (DuckDB, tables as views by name) for the state audits.
+FETCH_BATCH_FLAGS_SQL = """
+SELECT url, site, depth, parent_url, pos,
+       row_number() OVER (ORDER BY depth, parent_url NULLS FIRST, pos, url) <= 500 AS in_batch
+FROM crawl_frontier
+"""
+
+PENDING_PER_SITE_SQL = """
+SELECT f.site, count(*) AS n_pending, min(f.depth) AS min_depth, max(f.depth) AS max_depth,
+       count(p.url) AS n_already_processed
+FROM crawl_frontier f LEFT JOIN (SELECT DISTINCT url FROM processed_urls) p ON f.url = p.url
+GROUP BY f.site
+"""
+
+PROCESSED_AFTER_MARK_SQL = """
+SELECT url FROM processed_urls UNION SELECT url FROM crawl_outcomes WHERE outcome = 'stored'
+"""
+
+TEMP_FILES_SQL = """
+SELECT t.site_folder, t.dir, t.name, left(t.name, length(t.name) - 5) AS blocked_name,
+       EXISTS (SELECT 1 FROM mirror_files m
+               WHERE m.site_folder = t.site_folder AND m.dir = t.dir
+                 AND m.name = left(t.name, length(t.name) - 5)) AS blocked_exists
+FROM mirror_files t WHERE ends_with(t.name, '.temp')
+"""
+
 # Size of the planned first batch and of a fetch batch.
 PLAN_BATCH = 100
 FETCH_BATCH = 500

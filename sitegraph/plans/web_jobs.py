@@ -16,6 +16,30 @@ from sitegraph.session import new_work_dir
 from sitegraph.sources import storage
 from sitegraph.sources.tables import read_table
 
+# Reference SQL (DuckDB, tables as views by name) for the response filters.
+OK_STATUS_ROWS_SQL = """
+SELECT url, status, content_type, location, body, fetched_at
+FROM web_responses WHERE status BETWEEN 200 AND 299
+"""
+
+_MEDIA_TYPE_SQL = (
+    "lower(trim(split_part(content_type, ';', 1), ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)))"
+)
+_EXT_SQL = """CASE media_type
+  WHEN 'text/html' THEN 'html' WHEN 'text/css' THEN 'css'
+  WHEN 'application/javascript' THEN 'js' WHEN 'text/javascript' THEN 'js'
+  WHEN 'text/plain' THEN 'txt' WHEN 'application/json' THEN 'json'
+  WHEN 'application/xml' THEN 'xml' WHEN 'text/xml' THEN 'xml' END"""
+
+TEXT_DOCUMENT_ROWS_SQL = f"""
+WITH t AS (SELECT url, status, {_MEDIA_TYPE_SQL} AS media_type FROM web_responses)
+SELECT url, status, media_type, {_EXT_SQL} AS ext FROM t WHERE {_EXT_SQL} IS NOT NULL
+"""
+
+HTML_DOCUMENT_ROWS_SQL = f"""
+SELECT * FROM ({TEXT_DOCUMENT_ROWS_SQL}) WHERE media_type = 'text/html'
+"""
+
 # Partial top-k: rows are first ranked within (group, salt) buckets so that
 # no single task sorts a whole hot group.
 TOP_K_SALTS = 64
