@@ -169,6 +169,12 @@ def site_of(col: Column | str) -> Column:
     """Site key of a normalized URL: host without the scheme's default port
     and one leading ``www.``, Punycode labels decoded, any other port kept.
     NULL when there is no host or a Punycode label does not decode."""
+    if isinstance(col, str):
+        return _memo(("site_of", col), lambda: _site_of(F.col(col)))
+    return _site_of(col)
+
+
+def _site_of(col: Column) -> Column:
     c = _c(col)
     hostport = url_host_port(c)
     host = F.regexp_extract(hostport, _HOST_PORT, 1)
@@ -233,6 +239,21 @@ def query_pairs(query: Column) -> Column:
     return F.transform(kept, lambda x: F.struct(x["name"].alias("name"), x["pos"].alias("pos"), x["value"].alias("value")))
 
 
+_MEMO: dict = {}
+
+
+def _memo(key, build):
+    """Reuse column expressions built for a column name (they are
+    unresolved, so any DataFrame with that column can use them)."""
+    from pyspark import SparkContext
+
+    key = (id(SparkContext._active_spark_context), *key)
+    hit = _MEMO.get(key)
+    if hit is None:
+        hit = _MEMO[key] = build()
+    return hit
+
+
 def storage_path(col: Column | str) -> Column:
     """``struct(dir, base_name)`` of a normalized URL in the mirror.
 
@@ -242,7 +263,13 @@ def storage_path(col: Column | str) -> Column:
     parameters, sorted by name with values in written order, are appended
     to the name as ``__name-v1-v2_other-v``.
     """
-    c = _c(col)
+    if isinstance(col, str):
+        return _memo(("storage_path", col), lambda: _storage_path(F.col(col)))
+    return _storage_path(col)
+
+
+def _storage_path(col: Column) -> Column:
+    c = col
     p = decoded_path(c)
     p1 = F.regexp_replace(p, r"/\z", "")
     p2 = F.regexp_replace(p1, r"^/", "")

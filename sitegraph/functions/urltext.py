@@ -444,3 +444,48 @@ def unescape_attribute(value: str) -> str:
         return hit
 
     return _ENTITY.sub(repl, value)
+
+
+# ---------------------------------------------------------------------------
+# Site key, for values already inside a Python batch.  The column form is
+# sitegraph.functions.urls.site_of; both follow the same rules.
+
+
+def _punycode_labels(host: str) -> str | None:
+    out = []
+    for label in host.split("."):
+        if label.startswith("xn--"):
+            try:
+                out.append(label[4:].encode("ascii").decode("punycode"))
+            except (UnicodeError, ValueError):
+                return None
+        else:
+            out.append(label)
+    return ".".join(out)
+
+
+def site_of(normalized: str | None) -> str | None:
+    """Site key of a normalized URL: host without the scheme's default port
+    and one leading ``www.``, Punycode decoded, any other port kept."""
+    if normalized is None:
+        return None
+    m = _RFC3986.match(normalized)
+    scheme, authority = (m.group(1) or "").lower(), m.group(2)
+    if not authority:
+        return None
+    hostport = authority[authority.rfind("@") + 1 :]
+    host, port = hostport, ""
+    colon = hostport.rfind(":")
+    if colon != -1 and all("0" <= c <= "9" for c in hostport[colon + 1 :]):
+        if not hostport.startswith("[") or hostport[:colon].endswith("]"):
+            host, port = hostport[:colon], hostport[colon + 1 :]
+    if host == "":
+        return None
+    if _DEFAULT_PORT.get(scheme) == port:
+        port = ""
+    if host.startswith("www."):
+        host = host[4:]
+    decoded = _punycode_labels(host) if "xn--" in host else host
+    if decoded is None:
+        return None
+    return decoded + (":" + port if port else "")

@@ -49,13 +49,23 @@ def stored_documents(classified: DataFrame) -> DataFrame:
     """
     docs = classified.filter(F.col("outcome") == "stored")
     sp = urls.storage_path("url")
-    docs = (
-        docs.withColumn("site_folder", urls.site_folder_of("site"))
-        .withColumn("dir", sp["dir"])
-        .withColumn("base_name", sp["base_name"])
-        .withColumn("ext", media.ext_of("media_type"))
+    pathed = docs.select(
+        "url",
+        "site",
+        "depth",
+        "media_type",
+        urls.site_folder_of("site").alias("site_folder"),
+        sp["dir"].alias("dir"),
+        sp["base_name"].alias("base_name"),
+        media.ext_of("media_type").alias("ext"),
+        "body",
+    )
+    return pathed.select(
+        *STORED_COLUMNS[:7],
+        urls.file_name_of("base_name", "ext").alias("file_name"),
+        urls.has_marker_of("base_name").alias("has_marker"),
+        "body",
     )
-    return with_file_name(docs).select(*STORED_COLUMNS)
 
 
 def _path_window() -> Window:

@@ -24,6 +24,7 @@ LINK_FIELDS = [
     StructField("href", StringType(), True),
     StructField("url", StringType(), True),
     StructField("target", StringType(), True),
+    StructField("target_site", StringType(), True),
 ]
 
 
@@ -39,15 +40,18 @@ def _links_of_batches(base_col: str, body_col: str, keep: Sequence[str], schema:
             href: list[str] = []
             url: list[str | None] = []
             target: list[str | None] = []
+            target_site: list[str | None] = []
             for i, (base, body) in enumerate(zip(bases, bodies)):
                 for p, (t, h) in enumerate(htmltags.extract_links(body)):
                     r = urltext.resolve_text(base, h)
+                    k = urltext.crawl_key(r) if r is not None else None
                     idx.append(i)
                     pos.append(p)
                     tag.append(t)
                     href.append(h)
                     url.append(r)
-                    target.append(urltext.crawl_key(r) if r is not None else None)
+                    target.append(k)
+                    target_site.append(urltext.site_of(k))
             take = pa.array(idx, pa.int64())
             cols = [pc.take(batch.column(names.index(c)), take) for c in keep]
             cols += [
@@ -56,6 +60,7 @@ def _links_of_batches(base_col: str, body_col: str, keep: Sequence[str], schema:
                 pa.array(href, pa.string()),
                 pa.array(url, pa.string()),
                 pa.array(target, pa.string()),
+                pa.array(target_site, pa.string()),
             ]
             yield pa.RecordBatch.from_arrays(cols, schema=schema)
 
@@ -67,8 +72,8 @@ def page_links(pages: DataFrame, base_col: str = "url", body_col: str = "body",
 
     Columns: the ``keep`` columns of the page, then ``pos`` (0-based among
     the page's links), ``tag``, ``href`` (decoded, untrimmed), ``url`` (href
-    resolved against ``base_col``; NULL when it does not parse) and
-    ``target`` (the crawl key of ``url``).
+    resolved against ``base_col``; NULL when it does not parse),
+    ``target`` (the crawl key of ``url``) and ``target_site``.
     """
     keep = list(keep)
     src = pages.select(*dict.fromkeys([*keep, base_col, body_col]))
@@ -82,6 +87,7 @@ def page_links(pages: DataFrame, base_col: str = "url", body_col: str = "body",
             pa.field("href", pa.string()),
             pa.field("url", pa.string()),
             pa.field("target", pa.string()),
+            pa.field("target_site", pa.string()),
         ]
     )
     return src.mapInArrow(_links_of_batches(base_col, body_col, keep, arrow_schema), out_schema)
@@ -128,9 +134,7 @@ def unparseable_links(links: DataFrame) -> DataFrame:
 
 def with_link_sites(links: DataFrame) -> DataFrame:
     """Add ``source_site`` (of the page) and ``target_site`` (of the target)."""
-    return links.withColumn("source_site", urls.site_of(urls.crawl_key("parent_url"))).withColumn(
-        "target_site", urls.site_of("target")
-    )
+    return links.withColumn("source_site", urls.site_of(urls.crawl_key("parent_url")))
 
 
 def filter_same_site(links: DataFrame) -> DataFrame:

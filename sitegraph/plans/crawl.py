@@ -174,8 +174,7 @@ def discover(pages: DataFrame) -> DataFrame:
     the requested URL."""
     renamed = pages.select(F.col("url").alias("parent_url"), "site", "depth", "body")
     found = links.page_links(renamed, "parent_url", "body", keep=["parent_url", "site", "depth"])
-    same = found.filter(F.col("target").isNotNull()).withColumn("_target_site", urls.site_of("target"))
-    same = same.filter(F.col("_target_site") == F.col("site"))
+    same = found.filter(F.col("target").isNotNull() & (F.col("target_site") == F.col("site")))
     return same.select(
         F.col("target").alias("url"),
         "site",

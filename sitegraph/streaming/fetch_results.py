@@ -80,7 +80,7 @@ def new_urls(stream: DataFrame, processed: DataFrame) -> DataFrame:
         F.col("url").alias("parent_url"), "depth", "body", urls.site_of(urls.crawl_key("url")).alias("site")
     )
     found = links.page_links(pages, "parent_url", "body", keep=["parent_url", "depth", "site"])
-    same = found.filter(F.col("target").isNotNull() & (urls.site_of("target") == F.col("site")))
+    same = found.filter(F.col("target").isNotNull() & (F.col("target_site") == F.col("site")))
     cands = fr.candidates(same, depth="depth")
     fresh = cands.join(processed.select("url"), "url", "left_anti")
     return fresh.dropDuplicates(["url"]).select(*fr.FRONTIER_COLUMNS)
