@@ -100,14 +100,18 @@ def _arrow_type(t):
 
 
 def captured_pages(web: DataFrame) -> DataFrame:
-    """Captured HTML pages: success status, media type text/html, a body;
-    one row per URL."""
+    """Captured HTML pages: success status, media type text/html, a body.
+
+    Rows with the same URL are exact copies; they are not removed here
+    (that would shuffle every body) but from the link rows, see
+    :func:`all_links`.
+    """
     pages = web.filter(
         media.is_ok_status("status")
         & (media.media_type_of("content_type") == media.HTML)
         & F.col("body").isNotNull()
     )
-    return pages.select("url", "body").dropDuplicates(["url"])
+    return pages.select("url", "body")
 
 
 def extract_links(pages: DataFrame) -> DataFrame:
@@ -117,9 +121,16 @@ def extract_links(pages: DataFrame) -> DataFrame:
 
 def all_links(pages: DataFrame) -> DataFrame:
     """Every link of every page with its resolution: ``parent_url, pos,
-    tag, href, url, target`` (``url`` NULL for an unparseable link)."""
+    tag, href, url, target, target_site`` (``url`` NULL for an unparseable
+    link).
+
+    Pages captured more than once (identical copies) yield identical link
+    rows, which are dropped here: only the narrow link rows are shuffled,
+    never the bodies.
+    """
     renamed = pages.select(F.col("url").alias("parent_url"), "body")
-    return page_links(renamed, "parent_url", "body", keep=["parent_url"])
+    found = page_links(renamed, "parent_url", "body", keep=["parent_url"])
+    return found.dropDuplicates(["parent_url", "pos"])
 
 
 def resolve_links(links: DataFrame) -> DataFrame:

@@ -116,7 +116,8 @@ def _redirect_steps(responses: DataFrame) -> DataFrame:
     return steps.join(answered, "next", "left")
 
 
-def _eager_checkpoint(df: DataFrame) -> DataFrame:
+def _checkpointed(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` in the session's checkpoint folder (cuts lineage)."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
@@ -127,16 +128,17 @@ def redirect_chains(responses: DataFrame) -> DataFrame:
     One row per redirecting key: ``final_url`` is the last URL requested,
     ``hops`` the requests after the first, ``outcome`` one of ``ok``,
     ``loop``, ``too_long``, ``missing`` or ``no_location``, and
-    ``final_status`` the last captured status.  The walk is a bounded loop
-    of joins over the redirecting rows only; each step is checkpointed.
+    ``final_status`` the last captured status.
+
+    The walk is a bounded loop (at most ten requests per chain) of joins
+    over the redirecting rows only.  Each step is checkpointed once; the
+    finished chains and the ones still going are filters of it, and the
+    loop stops as soon as none is still going.
     """
-    steps = _eager_checkpoint(_redirect_steps(responses))
-    active = steps.select(
-        F.col("cur").alias("url"), F.col("cur"), F.array(F.col("cur")).alias("seen")
-    )
+    steps = _checkpointed(_redirect_steps(responses))
+    active = steps.select(F.col("cur").alias("url"), F.col("cur"), F.array(F.col("cur")).alias("seen"))
     finished: list[DataFrame] = []
     for _ in range(MAX_REQUESTS):
-        cur = active.join(steps, "cur", "inner")
         n_seen = F.size("seen")
         outcome = (
             F.when(F.col("next").isNull(), F.lit("no_location"))
@@ -145,23 +147,21 @@ def redirect_chains(responses: DataFrame) -> DataFrame:
             .when(F.col("next_status").isNull(), F.lit("missing"))
             .when(~media.is_redirect("next_status"), F.lit("ok"))
         )
-        step = cur.withColumn("outcome", outcome)
+        step = _checkpointed(active.join(steps, "cur", "inner").withColumn("outcome", outcome))
         stays = F.col("outcome").isin("no_location", "loop", "too_long")
-        done = step.filter(F.col("outcome").isNotNull()).select(
-            "url",
-            F.when(stays, F.col("cur")).otherwise(F.col("next")).alias("final_url"),
-            F.when(stays, n_seen - 1).otherwise(n_seen).cast("int").alias("hops"),
-            "outcome",
-            F.when(stays, F.col("cur_status")).otherwise(F.col("next_status")).cast("int").alias("final_status"),
-        )
-        finished.append(_eager_checkpoint(done))
-        active = _eager_checkpoint(
-            step.filter(F.col("outcome").isNull()).select(
-                "url", F.col("next").alias("cur"), F.concat("seen", F.array("next")).alias("seen")
+        finished.append(
+            step.filter(F.col("outcome").isNotNull()).select(
+                "url",
+                F.when(stays, F.col("cur")).otherwise(F.col("next")).alias("final_url"),
+                F.when(stays, n_seen - 1).otherwise(n_seen).cast("int").alias("hops"),
+                "outcome",
+                F.when(stays, F.col("cur_status")).otherwise(F.col("next_status")).cast("int").alias("final_status"),
             )
         )
-        if active.isEmpty():
+        going = step.filter(F.col("outcome").isNull())
+        if going.isEmpty():
             break
+        active = going.select("url", F.col("next").alias("cur"), F.concat("seen", F.array("next")).alias("seen"))
     out = finished[0]
     for d in finished[1:]:
         out = out.unionByName(d)

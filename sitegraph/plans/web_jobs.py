@@ -389,8 +389,11 @@ def self_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dead_end_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Captured HTML pages with no followable same-site link."""
     pages = links.captured_pages(_web(spark, tables_dir))
-    keyed_pages = pages.select(F.col("url").alias("parent_url"), urls.crawl_key("url").alias("url")).filter(
-        F.col("url").isNotNull()
+    keyed_pages = (
+        pages.select("url")
+        .distinct()
+        .select(F.col("url").alias("parent_url"), urls.crawl_key("url").alias("url"))
+        .filter(F.col("url").isNotNull() & (F.coalesce(urls.url_host("url"), F.lit("")) != ""))
     )
     found = links.all_links(pages)
     g = links.link_graph(found)
