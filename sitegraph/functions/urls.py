@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from sitegraph.functions import urltext
 
@@ -59,6 +59,29 @@ def _resolve(base: pd.Series, href: pd.Series) -> pd.Series:
     return pd.Series(out, dtype=object)
 
 
+_KEY_SITE = StructType([StructField("key", StringType(), True), StructField("site", StringType(), True)])
+
+
+def _key_and_site(v: str) -> tuple[str | None, str | None]:
+    k = urltext.crawl_key(v)
+    return k, urltext.site_of(k)
+
+
+@pandas_udf(_KEY_SITE)
+def _key_site(s: pd.Series) -> pd.DataFrame:
+    pairs = _cached(_key_and_site, s)
+    keys = [p[0] if p is not None else None for p in pairs]
+    sites = [p[1] if p is not None else None for p in pairs]
+    return pd.DataFrame({"key": pd.Series(keys, dtype=object), "site": pd.Series(sites, dtype=object)})
+
+
+def key_and_site(col: Column | str) -> Column:
+    """``struct(key, site)`` of a raw URL in one Python pass: the crawl key
+    and the site key (NULL when there is no host)."""
+    c = F.col(col) if isinstance(col, str) else col
+    return _key_site(c)
+
+
 def _parse_reason(v: str) -> str | None:
     if v.strip(" \t\n\r\f\v") == "":
         return "blank"

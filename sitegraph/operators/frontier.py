@@ -39,10 +39,10 @@ def seed_frontier(seeds: DataFrame, pending: DataFrame | None = None) -> DataFra
     are dropped, so one cannot stop the others.
     """
     ok = seeds.filter(urls.seed_problem("url").isNull())
-    keyed = ok.select(urls.crawl_key("url").alias("url")).distinct()
+    keyed = ok.select(urls.key_and_site("url").alias("_ks")).select("_ks.key", "_ks.site").distinct()
     rows = keyed.select(
-        "url",
-        urls.site_of("url").alias("site"),
+        F.col("key").alias("url"),
+        "site",
         F.lit(0).alias("depth"),
         F.lit(None).cast("string").alias("parent_url"),
         F.lit(0).alias("pos"),

@@ -19,7 +19,7 @@ STORED_COLUMNS = [
 
 def with_site(df: DataFrame, col: str = "url") -> DataFrame:
     """Add ``site``: the site key of the normalized URL (NULL without host)."""
-    return df.withColumn("site", urls.site_of(urls.normalize_url(col)))
+    return df.withColumn("site", urls.key_and_site(col)["site"])
 
 
 def with_site_folder(df: DataFrame, site_col: str = "site") -> DataFrame:

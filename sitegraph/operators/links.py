@@ -145,7 +145,7 @@ def unparseable_links(links: DataFrame) -> DataFrame:
 
 def with_link_sites(links: DataFrame) -> DataFrame:
     """Add ``source_site`` (of the page) and ``target_site`` (of the target)."""
-    return links.withColumn("source_site", urls.site_of(urls.crawl_key("parent_url")))
+    return links.withColumn("source_site", urls.key_and_site("parent_url")["site"])
 
 
 def filter_same_site(links: DataFrame) -> DataFrame:

@@ -21,8 +21,10 @@ FRONTIER_COLUMNS = ["url", "site", "depth", "parent_url", "pos"]
 
 
 def with_keys(web: DataFrame) -> DataFrame:
-    """Add ``key`` (crawl key of ``url``) and ``key_host`` (empty when none)."""
-    keyed = web.withColumn("key", urls.crawl_key("url"))
+    """Add ``key`` (crawl key of ``url``), ``key_site`` and ``key_host``
+    (empty when there is none)."""
+    keyed = web.withColumn("_ks", urls.key_and_site("url"))
+    keyed = keyed.withColumn("key", F.col("_ks.key")).withColumn("key_site", F.col("_ks.site")).drop("_ks")
     return keyed.withColumn("key_host", F.coalesce(urls.url_host("key"), F.lit("")))
 
 
@@ -49,7 +51,7 @@ def ingest_responses(web: DataFrame) -> DataFrame:
     return ranked.filter(F.col("_rn") == 1).select(
         "key",
         "url",
-        urls.site_of("key").alias("site"),
+        F.col("key_site").alias("site"),
         "status",
         "content_type",
         "location",
@@ -289,13 +291,14 @@ def classify_outcomes(fetched: DataFrame, files: DataFrame | None = None) -> Dat
     ``already_stored`` needs the mirror listing ``files``: the URL's site
     folder, directory and base name (before any extension) are on disk.
     """
-    keyed = fetched.withColumn("_key", urls.crawl_key("url"))
+    keyed = fetched.withColumn("_ks", urls.key_and_site("url"))
+    keyed = keyed.withColumn("_key", F.col("_ks.key")).withColumn("_site", F.col("_ks.site")).drop("_ks")
     keyed = keyed.withColumn("_host", F.coalesce(urls.url_host("_key"), F.lit("")))
     bad_url = F.col("_key").isNull() | (F.col("_host") == "")
     if files is not None:
         sp = urls.storage_path("_key")
         keyed = (
-            keyed.withColumn("_folder", urls.site_folder_of(urls.site_of("_key")))
+            keyed.withColumn("_folder", urls.site_folder_of("_site"))
             .withColumn("_dir", sp["dir"])
             .withColumn("_base", sp["base_name"])
         )

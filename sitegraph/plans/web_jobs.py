@@ -165,7 +165,7 @@ def media_type_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Captured responses per site, media type and status class."""
     rows = _web(spark, tables_dir).dropDuplicates(["url"])
     rows = rows.select(
-        urls.site_of(urls.crawl_key("url")).alias("site"),
+        urls.key_and_site("url")["site"].alias("site"),
         F.coalesce(media.media_type_of("content_type"), F.lit("")).alias("media_type"),
         F.concat(F.floor(F.col("status") / 100).cast("int").cast("string"), F.lit("xx")).alias("status_class"),
         F.coalesce(F.length("body"), F.lit(0)).cast("long").alias("_bytes"),
@@ -189,7 +189,7 @@ def exact_duplicate_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
     ok = keyed.filter(media.is_ok_status("status") & F.col("body").isNotNull() & (F.length("body") > 0))
     docs = ok.select(
         F.col("key").alias("url"),
-        urls.site_of("key").alias("site"),
+        F.col("key_site").alias("site"),
         F.sha2("body", 256).alias("_digest"),
         F.length("body").cast("long").alias("n_bytes"),
     ).distinct()

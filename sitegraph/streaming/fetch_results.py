@@ -77,7 +77,7 @@ def new_urls(stream: DataFrame, processed: DataFrame) -> DataFrame:
     """Each same-site URL discovered on streamed pages, once, unless it was
     processed before; depth is the finder's plus one."""
     pages = ok_html(stream).select(
-        F.col("url").alias("parent_url"), "depth", "body", urls.site_of(urls.crawl_key("url")).alias("site")
+        F.col("url").alias("parent_url"), "depth", "body", urls.key_and_site("url")["site"].alias("site")
     )
     found = links.page_links(pages, "parent_url", "body", keep=["parent_url", "depth", "site"])
     same = found.filter(F.col("target").isNotNull() & (F.col("target_site") == F.col("site")))
