@@ -34,12 +34,25 @@ def local_session(app: str = "sitegraph", cores: int = 8, shuffle_partitions: in
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder, set to a fresh local one only when unset."""
+    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
+
+    Only a local-mode session (a test or an example on one machine) without
+    that setting gets a fresh folder of its own; on a cluster a machine-local
+    folder would be invisible to the other executors, so the setting is
+    required there.
+    """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if root is None:
         root = spark.conf.get("spark.checkpoint.dir", None)
+        if root is not None:
+            sc.setCheckpointDir(root)
+            root = sc.getCheckpointDir() or root
     if root is None:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: crawl state and checkpoints need a folder every executor can reach"
+            )
         root = tempfile.mkdtemp(prefix="sitegraph-")
         sc.setCheckpointDir(root)
         root = sc.getCheckpointDir() or root
