@@ -19,6 +19,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 from sitegraph.functions import htmltags, media, urls, urltext
 
 LINK_FIELDS = [
+    StructField("source_site", StringType(), True),
     StructField("pos", IntegerType(), True),
     StructField("tag", StringType(), True),
     StructField("href", StringType(), True),
@@ -35,6 +36,7 @@ def _links_of_batches(base_col: str, body_col: str, keep: Sequence[str], schema:
             bases = batch.column(names.index(base_col)).to_pylist()
             bodies = batch.column(names.index(body_col)).to_pylist()
             idx: list[int] = []
+            source_site: list[str | None] = []
             pos: list[int] = []
             tag: list[str] = []
             href: list[str] = []
@@ -42,10 +44,12 @@ def _links_of_batches(base_col: str, body_col: str, keep: Sequence[str], schema:
             target: list[str | None] = []
             target_site: list[str | None] = []
             for i, (base, body) in enumerate(zip(bases, bodies)):
+                page_site = urltext.site_of(urltext.crawl_key(base))
                 for p, (t, h) in enumerate(htmltags.extract_links(body)):
                     r = urltext.resolve_text(base, h)
                     k = urltext.crawl_key(r) if r is not None else None
                     idx.append(i)
+                    source_site.append(page_site)
                     pos.append(p)
                     tag.append(t)
                     href.append(h)
@@ -55,6 +59,7 @@ def _links_of_batches(base_col: str, body_col: str, keep: Sequence[str], schema:
             take = pa.array(idx, pa.int64())
             cols = [pc.take(batch.column(names.index(c)), take) for c in keep]
             cols += [
+                pa.array(source_site, pa.string()),
                 pa.array(pos, pa.int32()),
                 pa.array(tag, pa.string()),
                 pa.array(href, pa.string()),
@@ -70,8 +75,9 @@ def _links_of_batches(base_col: str, body_col: str, keep: Sequence[str], schema:
 def page_links(pages: DataFrame, base_col: str = "url", body_col: str = "body", keep: Sequence[str] = ("url",)) -> DataFrame:
     """One row per link-carrying start tag of every page, in document order.
 
-    Columns: the ``keep`` columns of the page, then ``pos`` (0-based among
-    the page's links), ``tag``, ``href`` (decoded, untrimmed), ``url`` (href
+    Columns: the ``keep`` columns of the page, then ``source_site`` (the
+    site of the page's own crawl key), ``pos`` (0-based among the page's
+    links), ``tag``, ``href`` (decoded, untrimmed), ``url`` (href
     resolved against ``base_col``; NULL when it does not parse),
     ``target`` (the crawl key of ``url``) and ``target_site``.
     """
@@ -82,6 +88,7 @@ def page_links(pages: DataFrame, base_col: str = "url", body_col: str = "body",
     arrow_schema = pa.schema(
         [pa.field(c, _arrow_type(pages.schema[c].dataType)) for c in keep]
         + [
+            pa.field("source_site", pa.string()),
             pa.field("pos", pa.int32()),
             pa.field("tag", pa.string()),
             pa.field("href", pa.string()),
@@ -126,11 +133,12 @@ def all_links(pages: DataFrame) -> DataFrame:
 
     Pages captured more than once (identical copies) yield identical link
     rows, which are dropped here: only the narrow link rows are shuffled,
-    never the bodies.
+    never the bodies, and the whole row is the grouping key, so the
+    aggregate is a hash aggregate combined map-side.
     """
     renamed = pages.select(F.col("url").alias("parent_url"), "body")
     found = page_links(renamed, "parent_url", "body", keep=["parent_url"])
-    return found.dropDuplicates(["parent_url", "pos"])
+    return found.distinct()
 
 
 def resolve_links(links: DataFrame) -> DataFrame:
@@ -144,7 +152,11 @@ def unparseable_links(links: DataFrame) -> DataFrame:
 
 
 def with_link_sites(links: DataFrame) -> DataFrame:
-    """Add ``source_site`` (of the page) and ``target_site`` (of the target)."""
+    """Links with ``source_site`` (of the page) and ``target_site`` (of the
+    target); the link pass computes both, other edge tables get the page's
+    site here."""
+    if "source_site" in links.columns:
+        return links
     return links.withColumn("source_site", urls.key_and_site("parent_url")["site"])
 
 

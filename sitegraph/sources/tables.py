@@ -59,7 +59,28 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
+# Tables whose rows go through Python (URL keys, HTML links) right after the
+# scan; they must reach every core.
+WIDE_TABLES = frozenset(["web_responses"])
+
+
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """``df`` with at least one partition per core.
+
+    A table stored as a few large row groups scans as a few partitions, and
+    the per-row Python steps that follow would run on that many cores only.
+    Such a scan is dealt round-robin over the cores; a scan that already
+    has enough partitions (the usual case for a large table of many files)
+    is returned as it is, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one crawl table from ``tables_dir`` with its declared schema."""
     ship_package(spark)
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    return spread_over_cores(df) if name in WIDE_TABLES else df
