@@ -98,6 +98,8 @@ def committed_steps(spark: SparkSession, state_dir: str) -> list[int]:
 
 
 def _write(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    if partition_by:
+        df = fs.clustered_by(df, partition_by)
     w = df.write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)

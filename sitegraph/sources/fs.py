@@ -41,3 +41,16 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file (replacing one that is there)."""
     fs, p = _fs_and_path(spark, path)
     fs.create(p, True).close()
+
+
+def clustered_by(df, cols: list[str]):
+    """``df`` with its rows gathered by ``cols`` before a write partitioned
+    by those columns.
+
+    Without it every task opens a file in every partition folder it holds
+    rows for, which for many sites means many tiny files per write.  The
+    rebalance shuffle puts each folder's rows in few tasks, and adaptive
+    execution splits a folder that holds a large share of the rows (a hot
+    site) over several tasks and merges small ones.
+    """
+    return df.hint("rebalance", *cols)
