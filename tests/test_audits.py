@@ -11,6 +11,7 @@ grouping, joins, salting and ranking of the Spark jobs.
 import datetime
 import os
 import re
+import urllib.parse
 from collections import defaultdict
 
 import pytest
@@ -49,10 +50,12 @@ WEB = [
     (A + "/dup1", 200, "text/plain", None, b"same bytes"),
     (A + "/dup2", 200, "text/plain", None, b"same bytes"),
     (A + "/s.css", 200, "text/css", None, b"body{}"),
-    (B + "/", 200, HTML, None, _page(A + "/x", "/b1", "/b1", "//b.example/b2")
+    (A + "/away", 302, None, B + "/", None),
+    (A + "/q?b=2&a=1&a=0&c%zz=1&d;e=2&+x=y+z&=v&", 200, "text/plain", None, b"q"),
+    (B + "/", 200, HTML, None, _page(A + "/x", "HTTPS://A.EXAMPLE:443/x", "/b1", "/b1", "//b.example/b2")
      + _page("/b1", tag="iframe", attr="src")),
     (B + "/b1", 500, "text/html", None, b""),
-    (IDN + "/", 200, HTML, None, _page("/p", B + "/")),
+    (IDN + "/", 200, HTML, None, _page("/p", B + "/", "/caf%C3%A9", "/café", "/caf%c3%a9#x")),
 ]
 
 
@@ -245,3 +248,142 @@ def test_scheme_host_variants(spark, tables):
 def test_idn_sites(spark, tables):
     got = _rows(web_jobs.idn_sites(spark, tables))
     assert got == [("xn--bcher-kva.example", "bücher.example", "bücher_example", 1)]
+
+
+def test_unparseable_links(spark, tables):
+    want = sorted((e[0], e[1], e[2], e[3]) for e in _edges() if e[4] is None)
+    got = sorted((r[0], r[1], r[2].lower(), r[3]) for r in web_jobs.unparseable_links(spark, tables).collect())
+    assert got == want
+    assert any(r[3] == "http://[bad" for r in got)
+
+
+def test_url_spelling_groups(spark, tables):
+    per = defaultdict(int)
+    for e in _edges():
+        if e[4] is not None and e[5] is not None:
+            per[(e[4], e[5])] += 1
+    n_spellings = defaultdict(int)
+    for _, key in per:
+        n_spellings[key] += 1
+    want = sorted((sp, k, n_spellings[k], n) for (sp, k), n in per.items() if n_spellings[k] >= 2)
+    got = _rows(web_jobs.url_spelling_groups(spark, tables))
+    assert got == want
+    assert ("HTTPS://A.EXAMPLE:443/x", A + "/x", 3, 1) in got
+
+
+def test_fragment_variants(spark, tables):
+    forms = defaultdict(set)
+    links = defaultdict(int)
+    for e in _edges():
+        if e[4] is not None and e[5] is not None:
+            forms[e[5]].add(urltext.normalize(e[4]))
+            links[e[5]] += 1
+    want = sorted((k, len(f), links[k]) for k, f in forms.items() if len(f) >= 2)
+    got = _rows(web_jobs.fragment_variants(spark, tables))
+    assert got == want
+    assert (A + "/x", 2, 4) in got
+
+
+def _decode_part(s):
+    if re.search(r"%(?![0-9A-Fa-f]{2})", s):
+        return None
+    return urllib.parse.unquote_plus(s)
+
+
+def test_query_param_pages(spark, tables):
+    want = []
+    for url in {r[0] for r in WEB}:
+        q = url.split("?", 1)[1] if "?" in url else ""
+        if q == "":
+            continue
+        pairs = []
+        for pos, part in enumerate(q.split("&")):
+            if part == "" or ";" in part:
+                continue
+            name, _, value = part.partition("=")
+            name, value = _decode_part(name), _decode_part(value)
+            if name is None or value is None:
+                continue
+            pairs.append((name.encode(), pos, name, value))
+        for rank, (_, pos, name, value) in enumerate(sorted(pairs), start=1):
+            want.append((url, pos, name, value, rank))
+    got = _rows(web_jobs.query_param_pages(spark, tables))
+    assert got == sorted(want)
+    assert [(r[2], r[3]) for r in sorted(got, key=lambda r: r[4])] == [
+        ("", "v"), (" x", "y z"), ("a", "1"), ("a", "0"), ("b", "2")
+    ]
+
+
+def test_media_type_mix(spark, tables):
+    groups = defaultdict(lambda: [0, 0])
+    text_types = {"text/html", "text/css", "application/javascript", "text/javascript", "text/plain",
+                  "application/json", "application/xml", "text/xml"}
+    for url, status, ct, _, body in set(WEB):
+        key = urltext.crawl_key(url)
+        site = urltext.site_of(key)
+        g = groups[(site, _media_type(ct) or "", f"{status // 100}xx")]
+        g[0] += 1
+        g[1] += len(body or b"")
+    want = sorted(
+        (s, m, c, n, b, m in text_types and c == "2xx") for (s, m, c), (n, b) in groups.items()
+    )
+    got = sorted(_rows(web_jobs.media_type_mix(spark, tables)), key=lambda r: tuple("" if v is None else v for v in r))
+    assert got == sorted(want, key=lambda r: tuple("" if v is None else v for v in r))
+
+
+def test_approx_inbound_top_is_exact_top(spark, tables):
+    inbound = _rows(web_jobs.inbound_link_counts(spark, tables))
+    want = sorted(((-n, t.encode(), t, n) for t, _, n, _, _ in inbound))[:100]
+    got = _rows(web_jobs.approx_inbound_top(spark, tables))
+    assert got == sorted((t, n) for _, _, t, n in want)
+
+
+def _chain_end(key, by_key, max_requests=10):
+    seen = set()
+    cur = key
+    for _ in range(max_requests):
+        if cur in seen or cur not in by_key:
+            return None
+        seen.add(cur)
+        _, status, _, location, _ = by_key[cur]
+        if status not in (301, 302, 303, 307, 308):
+            return cur
+        nxt = urltext.resolve_text(cur, location) if location is not None else None
+        cur = urltext.crawl_key(nxt) if nxt is not None else None
+        if cur is None:
+            return None
+    return None
+
+
+def test_redirect_off_site(spark, tables):
+    by_key = {}
+    for row in sorted(set(WEB), key=lambda r: r[0].encode()):
+        k = urltext.crawl_key(row[0])
+        if k is not None and k not in by_key:
+            by_key[k] = row
+    want = []
+    for k, row in by_key.items():
+        if row[1] in (301, 302, 303, 307, 308):
+            end = _chain_end(k, by_key)
+            if end is not None and urltext.site_of(end) != urltext.site_of(k):
+                want.append((k, urltext.site_of(k), end, urltext.site_of(end)))
+    got = _rows(web_jobs.redirect_off_site(spark, tables))
+    assert got == sorted(want)
+    assert got == [(A + "/away", "a.example", B + "/", "b.example")]
+
+
+def test_non_ascii_urls(spark, tables):
+    want = set()
+    for e in _edges():
+        if e[4] is None:
+            continue
+        n = urltext.normalize(e[4])
+        if n is None:
+            continue
+        path = urllib.parse.urlsplit(n).path
+        decoded = urllib.parse.unquote(path, errors="strict")
+        if any(ord(c) > 127 for c in decoded):
+            want.add((e[4], n, decoded))
+    got = _rows(web_jobs.non_ascii_urls(spark, tables))
+    assert got == sorted(want)
+    assert {r[2] for r in got} == {"/café"}
