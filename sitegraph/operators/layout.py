@@ -7,7 +7,7 @@ paths that collide, clash with directories or would escape the mirror.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitegraph.functions import media, urls
@@ -68,25 +68,38 @@ def stored_documents(classified: DataFrame) -> DataFrame:
     )
 
 
-def _path_window() -> Window:
-    return Window.partitionBy("site_folder", "dir", "file_name").orderBy("depth", "url")
+PATH_COLUMNS = ["site_folder", "dir", "file_name"]
+
+
+def _path_claims(stored: DataFrame) -> DataFrame:
+    """Per output path: how many documents claim it and the winner's URL
+    (lowest depth, then smallest URL).
+
+    An aggregate over the narrow columns, combined map-side, so a path
+    claimed by very many URLs never gathers its rows in one task and bodies
+    never take part.
+    """
+    narrow = stored.select(*PATH_COLUMNS, "depth", "url")
+    return narrow.groupBy(*PATH_COLUMNS).agg(
+        F.count(F.lit(1)).alias("n_claims"),
+        F.min(F.struct("depth", "url"))["url"].alias("_winner"),
+    )
 
 
 def dedupe_paths(stored: DataFrame) -> DataFrame:
     """One document per output path: the lowest depth, then smallest URL."""
-    ranked = stored.withColumn("_rn", F.row_number().over(_path_window()))
-    return ranked.filter(F.col("_rn") == 1).drop("_rn")
+    winners = _path_claims(stored).select(*PATH_COLUMNS, F.col("_winner").alias("url"))
+    return stored.join(winners, [*PATH_COLUMNS, "url"], "left_semi")
 
 
 def path_collisions(stored: DataFrame) -> DataFrame:
     """Every URL whose path is claimed by two or more stored documents,
     with the winner flagged."""
-    narrow = stored.select("site_folder", "dir", "file_name", "url", "depth")
-    ranked = narrow.withColumn("_rn", F.row_number().over(_path_window())).withColumn(
-        "n_claims", F.count(F.lit(1)).over(Window.partitionBy("site_folder", "dir", "file_name"))
-    )
-    return ranked.filter(F.col("n_claims") >= 2).select(
-        "site_folder", "dir", "file_name", "url", (F.col("_rn") == 1).alias("winner"), "n_claims"
+    claims = _path_claims(stored).filter(F.col("n_claims") >= 2)
+    narrow = stored.select(*PATH_COLUMNS, "url")
+    joined = narrow.join(claims, PATH_COLUMNS, "inner")
+    return joined.select(
+        *PATH_COLUMNS, "url", (F.col("url") == F.col("_winner")).alias("winner"), "n_claims"
     )
 
 
