@@ -37,16 +37,31 @@ def _cached(fn, series: pd.Series) -> pd.Series:
     return pd.Series(out, dtype=object)
 
 
+def _evaluated_once(udf):
+    """Mark a URL function so Catalyst evaluates it exactly where it is
+    written.
+
+    Catalyst treats a deterministic Python UDF as free to copy: a filter on
+    its result is pushed below a repartition with the call inlined, so the
+    Python pass runs twice, once before the rows are spread over the
+    cores.  The functions here are pure; the mark only stops that rewrite.
+    """
+    return udf.asNondeterministic()
+
+
+@_evaluated_once
 @pandas_udf(StringType())
 def _normalize_keep_fragment(s: pd.Series) -> pd.Series:
     return _cached(urltext.normalize, s)
 
 
+@_evaluated_once
 @pandas_udf(StringType())
 def _crawl_key(s: pd.Series) -> pd.Series:
     return _cached(urltext.crawl_key, s)
 
 
+@_evaluated_once
 @pandas_udf(StringType())
 def _resolve(base: pd.Series, href: pd.Series) -> pd.Series:
     cache: dict = {}
@@ -67,6 +82,7 @@ def _key_and_site(v: str) -> tuple[str | None, str | None]:
     return k, urltext.site_of(k)
 
 
+@_evaluated_once
 @pandas_udf(_KEY_SITE)
 def _key_site(s: pd.Series) -> pd.DataFrame:
     pairs = _cached(_key_and_site, s)
@@ -95,6 +111,7 @@ def _parse_reason(v: str) -> str | None:
     return None
 
 
+@_evaluated_once
 @pandas_udf(StringType())
 def _seed_problem(s: pd.Series) -> pd.Series:
     out = _cached(_parse_reason, s)
@@ -115,6 +132,7 @@ def _unicode_host(host: str) -> str | None:
     return ".".join(out)
 
 
+@_evaluated_once
 @pandas_udf(StringType())
 def _punycode_to_unicode(s: pd.Series) -> pd.Series:
     return _cached(_unicode_host, s)

@@ -7,7 +7,7 @@ lookup (one per crawl round) shuffles only the requesting side.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitegraph.functions import media, urls
@@ -41,22 +41,32 @@ def ingest_responses(web: DataFrame) -> DataFrame:
     Exact repeats count once; rows that cannot be keyed are left out (see
     :func:`responses_quarantine`).  ``n_spellings`` counts the distinct URL
     spellings of the key.  The result is hash-partitioned by ``key``.
+
+    The winner is the smallest ``struct(url, ...)`` of the key, in one
+    aggregate combined map-side: repeated captures of one URL collapse in
+    each task before the shuffle, so a URL captured very many times never
+    gathers its copies in one task, and the URL keys are computed once.
+    The spelling count keeps the set of distinct spellings of a key, which
+    stays small (case, default port and escape variants of one URL).
     """
     keyed = with_keys(web).filter(F.col("key").isNotNull() & (F.col("key_host") != ""))
-    by_url = Window.partitionBy("key").orderBy("url")
-    ranked = keyed.withColumn("_rn", F.row_number().over(by_url)).withColumn(
-        "_dr", F.dense_rank().over(by_url)
+    cols = ["url", "status", "content_type", "location", "body", "fetched_at"]
+    # Grouped by the key alone (its site is a function of it), so the
+    # result is hash-partitioned by key for the lookups that follow.
+    best = keyed.groupBy("key").agg(
+        F.min("key_site").alias("site"),
+        F.min(F.struct(*cols)).alias("_w"),
+        F.size(F.collect_set("url")).cast("long").alias("n_spellings"),
     )
-    ranked = ranked.withColumn("n_spellings", F.max("_dr").over(Window.partitionBy("key")).cast("long"))
-    return ranked.filter(F.col("_rn") == 1).select(
+    return best.select(
         "key",
-        "url",
-        F.col("key_site").alias("site"),
-        "status",
-        "content_type",
-        "location",
-        "body",
-        "fetched_at",
+        "_w.url",
+        "site",
+        "_w.status",
+        "_w.content_type",
+        "_w.location",
+        "_w.body",
+        "_w.fetched_at",
         "n_spellings",
     )
 
