@@ -27,9 +27,14 @@ def with_site_folder(df: DataFrame, site_col: str = "site") -> DataFrame:
     return df.withColumn("site_folder", urls.site_folder_of(site_col))
 
 
-def with_storage_path(df: DataFrame, col: str = "url") -> DataFrame:
-    """Add ``dir`` and ``base_name`` of the URL in the mirror."""
+def with_storage_path(df: DataFrame, col: str = "url", parseable_only: bool = False) -> DataFrame:
+    """Add ``dir`` and ``base_name`` of the URL in the mirror.
+
+    With ``parseable_only`` rows whose URL has no crawl key are dropped,
+    using the same key (one Python pass)."""
     keyed = df.withColumn("_path_key", urls.crawl_key(col))
+    if parseable_only:
+        keyed = keyed.filter(F.col("_path_key").isNotNull())
     sp = urls.storage_path("_path_key")
     return keyed.withColumn("dir", sp["dir"]).withColumn("base_name", sp["base_name"]).drop("_path_key")
 

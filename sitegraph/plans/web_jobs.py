@@ -96,14 +96,14 @@ def with_site_folder(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def with_storage_path(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Directory and base file name in the mirror of every parseable URL."""
-    parsed = _distinct_urls(spark, tables_dir).filter(urls.crawl_key("url").isNotNull())
-    return layout.with_storage_path(parsed).select("url", "dir", "base_name")
+    pathed = layout.with_storage_path(_distinct_urls(spark, tables_dir), parseable_only=True)
+    return pathed.select("url", "dir", "base_name")
 
 
 def with_file_name(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final file name and marker flag of every captured text document."""
     exts = responses.filter_text_documents(_web(spark, tables_dir)).select("url", "ext").distinct()
-    pathed = layout.with_storage_path(exts.filter(urls.crawl_key("url").isNotNull()))
+    pathed = layout.with_storage_path(exts, parseable_only=True)
     return layout.with_file_name(pathed).select("url", "dir", "base_name", "ext", "file_name", "has_marker")
 
 
