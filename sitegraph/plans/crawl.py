@@ -297,8 +297,10 @@ def resume_inputs(
         )
         kept = outcomes.join(failed.select("url"), "url", "left_anti")
         done_urls = processed.select("url").unionByName(kept.select("url"))
-        pend = fr.dedupe_urls(pend.unionByName(retry))
-    pend = pend.join(done_urls, "url", "left_anti")
+        # A failed URL is pending again even if the processed set names it.
+        pend = fr.dedupe_urls(pend.join(done_urls, "url", "left_anti").unionByName(retry))
+    else:
+        pend = pend.join(done_urls, "url", "left_anti")
     known = done_urls.unionByName(pend.select("url")).unionByName(frontier.select("url"))
     return pend.select(*fr.FRONTIER_COLUMNS), known, kept.select(*OUTCOME_COLUMNS)
 

@@ -156,3 +156,29 @@ def test_seeds(spark):
     rej = sorted((r["url"] or "", r["reason"]) for r in fr.seed_rejections(seeds).collect())
     assert rej == sorted([("", "null"), ("", "blank"), ("  ", "blank"), ("not a url", "relative"),
                           ("https://", "no_host"), ("mailto:a@b.test", "no_host"), ("http://h.test:x/", "unparseable")])
+
+
+def test_retry_queues_failed_urls_even_when_processed(spark):
+    from sitegraph.plans import crawl as cr
+
+    frontier = spark.createDataFrame(
+        [("https://a.example/p", "a.example", 2, "https://a.example/", 3)],
+        "url string, site string, depth int, parent_url string, pos int",
+    )
+    processed = spark.createDataFrame([("https://a.example/",), ("https://a.example/f",)], "url string")
+    outcomes = spark.createDataFrame(
+        [
+            ("https://a.example/", "a.example", 0, "stored", 200, "text/html"),
+            ("https://a.example/f", "a.example", 1, "fetch_error", None, None),
+            ("https://a.example/s", "a.example", 1, "bad_status", 500, None),
+        ],
+        "url string, site string, depth int, outcome string, status int, media_type string",
+    )
+    pend, known, kept = cr.resume_inputs(frontier, processed, outcomes, retry_failed=True)
+    assert sorted((r["url"], r["depth"]) for r in pend.collect()) == [
+        ("https://a.example/f", 1), ("https://a.example/p", 2), ("https://a.example/s", 1)
+    ]
+    assert [r["url"] for r in kept.collect()] == ["https://a.example/"]
+    pend, _, kept = cr.resume_inputs(frontier, processed, outcomes, retry_failed=False)
+    assert [r["url"] for r in pend.collect()] == ["https://a.example/p"]
+    assert kept.count() == 3
