@@ -10,6 +10,8 @@ written here from scratch.
 """
 
 import os
+import re
+import urllib.parse
 
 import pyarrow.parquet as pq
 import pytest
@@ -178,3 +180,104 @@ def test_resume_matches_walk(spark, retry_failed):
     want = _resume_walk(retry_failed)
     assert rows == want
     assert sum(1 for v in want.values() if v[2] == "stored") > 100
+
+
+def _decode(s, plus_is_space):
+    if re.search(r"%(?![0-9A-Fa-f]{2})", s):
+        return None
+    return urllib.parse.unquote_plus(s) if plus_is_space else urllib.parse.unquote(s)
+
+
+def _storage_path(key):
+    """(site_folder, dir, base_name) of a crawl key, from the layout rules."""
+    site = urltext.site_of(key)
+    folder = None
+    if site is not None:
+        host, _, port = site.rpartition(":") if re.search(r":\d+$", site) else (site, "", "")
+        folder = host.replace(".", "_").replace(":", "_") + (f"_{port}" if port not in ("", "80", "443") else "")
+    parts = urllib.parse.urlsplit(key)
+    path = _decode(parts.path, plus_is_space=False)
+    path = path[:-1] if path.endswith("/") else path
+    path = path[1:] if path.startswith("/") else path
+    segs = path.split("/")
+    name = (segs[-1] or "_index").replace("*", "_")
+    directory = "/".join(segs[:-1]).replace("*", "_")
+    pairs = []
+    for pos, part in enumerate(parts.query.split("&") if parts.query else []):
+        if part == "" or ";" in part:
+            continue
+        n, _, v = part.partition("=")
+        n, v = _decode(n, True), _decode(v, True)
+        if n is not None and v is not None:
+            pairs.append((n.encode(), pos, n, v))
+    groups = []
+    for _, _, n, v in sorted(pairs):
+        if groups and groups[-1][0] == n:
+            groups[-1][1].append(v)
+        else:
+            groups.append((n, [v]))
+    if groups:
+        name += "__" + "_".join(n + "".join("-" + v for v in vs) for n, vs in groups)
+    return folder, directory, name
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
+def test_storage_paths_of_every_captured_url(spark, scale):
+    from sitegraph.plans import web_jobs
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    got = {r["url"]: (r["dir"], r["base_name"]) for r in web_jobs.with_storage_path(spark, folder).collect()}
+    urls = set(pq.read_table(os.path.join(folder, "web_responses.parquet")).column("url").to_pylist())
+    want = {}
+    for u in urls:
+        k = urltext.crawl_key(u)
+        if k is not None:
+            want[u] = _storage_path(k)[1:]
+    assert got == want
+    assert any("__" in b for _, b in want.values())
+
+
+def test_crawl_with_existing_mirror_matches_walk(spark):
+    listing = pq.read_table(os.path.join(_tables(), "mirror_files.parquet")).to_pylist()
+    on_disk = {(r["site_folder"], r["dir"], r["name"]) for r in listing}
+    by_key = _web()
+    seeds = pq.read_table(os.path.join(_tables(), "crawl_seeds.parquet")).column("url").to_pylist()
+    level = set()
+    for s in seeds:
+        if s is not None and s.strip(" \t\n\r\f\v") != "":
+            k = urltext.crawl_key(s)
+            if k is not None and urltext.site_of(k) is not None:
+                level.add(k)
+    seen, want, depth = set(level), {}, 0
+    while level:
+        nxt = set()
+        for key in sorted(level):
+            site = urltext.site_of(key)
+            if _storage_path(key) in on_disk:
+                want[key] = (site, depth, "already_stored", None, None)
+                continue
+            got = _fetch(key, by_key)
+            if got is None:
+                want[key] = (site, depth, "fetch_error", None, None)
+                continue
+            status, ct, body = got
+            mt = _media_type(ct)
+            if not 200 <= status <= 299:
+                want[key] = (site, depth, "bad_status", status, None)
+            elif mt not in TEXT_TYPES:
+                want[key] = (site, depth, "bad_type", status, None)
+            else:
+                want[key] = (site, depth, "stored", status, mt)
+                if mt == "text/html" and body is not None:
+                    for _, href in htmltags.extract_links(body):
+                        r = urltext.resolve_text(key, href)
+                        t = urltext.crawl_key(r) if r is not None else None
+                        if t is not None and urltext.site_of(t) == site and t not in seen:
+                            seen.add(t)
+                            nxt.add(t)
+        level, depth = nxt, depth + 1
+    got = crawl_jobs.crawl_with_existing_mirror(spark, _tables())
+    rows = _crawl_rows(got)
+    assert got.count() == len(rows)
+    assert rows == want
+    assert any(v[2] == "already_stored" for v in want.values())
