@@ -281,3 +281,43 @@ def test_crawl_with_existing_mirror_matches_walk(spark):
     assert got.count() == len(rows)
     assert rows == want
     assert any(v[2] == "already_stored" for v in want.values())
+
+
+EXTENSIONS = {"text/html": "html", "text/css": "css", "application/javascript": "js", "text/javascript": "js",
+              "text/plain": "txt", "application/json": "json", "application/xml": "xml", "text/xml": "xml"}
+
+
+def test_orphan_pages(spark):
+    walk = _walk()
+    seed_sites = {v[0] for v in walk.values() if v[1] == 0}
+    want = sorted(
+        (k, urltext.site_of(k), r["status"])
+        for k, r in _web().items()
+        if urltext.site_of(k) in seed_sites and k not in walk
+    )
+    got = sorted(tuple(r) for r in crawl_jobs.orphan_pages(spark, _tables()).collect())
+    assert got == want
+    assert len(want) > 0
+
+
+def test_stale_mirror_files(spark):
+    from sitegraph.plans import frontier_jobs
+
+    t = _tables()
+    expected = set()
+    for r in pq.read_table(os.path.join(t, "crawl_outcomes.parquet")).to_pylist():
+        if r["outcome"] != "stored":
+            continue
+        folder, d, base = _storage_path(r["url"])
+        name = base if "." in base else f"{base}.{EXTENSIONS[r['media_type']]}"
+        expected.add((folder, d, name))
+        if base == "_index":
+            expected.add((folder, d, "_index"))
+    listing = pq.read_table(os.path.join(t, "mirror_files.parquet")).to_pylist()
+    want = sorted(
+        (r["site_folder"], r["dir"], r["name"])
+        for r in listing
+        if (r["site_folder"], r["dir"], r["name"]) not in expected and not r["name"].endswith(".temp")
+    )
+    got = sorted(tuple(r) for r in frontier_jobs.stale_mirror_files(spark, t).collect())
+    assert got == want
