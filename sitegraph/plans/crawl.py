@@ -64,8 +64,12 @@ def captured_web(web_responses: DataFrame) -> DataFrame:
     keyed = responses.ingest_responses(web_responses)
     keyed = keyed.persist(StorageLevel.MEMORY_AND_DISK)
     chains = responses.redirect_chains(keyed)
-    web = responses.fetchable_by_key(keyed, chains)
-    return web.persist(StorageLevel.MEMORY_AND_DISK)
+    web = responses.fetchable_by_key(keyed, chains).persist(StorageLevel.MEMORY_AND_DISK)
+    # Fill the cache of the answers, then drop the keyed copy: only one
+    # copy of the bodies stays cached for the rest of the crawl.
+    web.count()
+    keyed.unpersist()
+    return web
 
 
 def lookup_fetch(web: DataFrame) -> Fetch:

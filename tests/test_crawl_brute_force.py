@@ -321,3 +321,39 @@ def test_stale_mirror_files(spark):
     )
     got = sorted(tuple(r) for r in frontier_jobs.stale_mirror_files(spark, t).collect())
     assert got == want
+
+
+def _seed_rows():
+    t = _tables()
+    pending_sites = set(pq.read_table(os.path.join(t, "crawl_frontier.parquet")).column("site").to_pylist())
+    out = set()
+    for s in pq.read_table(os.path.join(t, "crawl_seeds.parquet")).column("url").to_pylist():
+        if s is None or s.strip(" \t\n\r\f\v") == "":
+            continue
+        k = urltext.crawl_key(s)
+        site = urltext.site_of(k) if k is not None else None
+        if site is not None and site not in pending_sites:
+            out.add((k, site, 0, None, 0))
+    return out
+
+
+def test_seed_frontier(spark):
+    from sitegraph.plans import frontier_jobs
+
+    got = {tuple(r) for r in frontier_jobs.seed_frontier(spark, _tables()).collect()}
+    assert got == _seed_rows()
+
+
+def test_seed_and_plan(spark):
+    from sitegraph.plans import frontier_jobs
+
+    frontier = [tuple(r.values()) for r in pq.read_table(os.path.join(_tables(), "crawl_frontier.parquet")).to_pylist()]
+    rows = set(frontier) | _seed_rows()
+
+    def order(r):
+        url, _, depth, parent, pos = r
+        return (depth, parent is not None, (parent or "").encode(), pos, url.encode())
+
+    want = sorted(rows, key=order)[:100]
+    got = [tuple(r) for r in frontier_jobs.seed_and_plan(spark, _tables()).collect()]
+    assert sorted(got, key=order) == want
