@@ -357,3 +357,29 @@ def test_seed_and_plan(spark):
     want = sorted(rows, key=order)[:100]
     got = [tuple(r) for r in frontier_jobs.seed_and_plan(spark, _tables()).collect()]
     assert sorted(got, key=order) == want
+
+
+def test_stream_new_urls(spark):
+    from sitegraph.streaming import stream_jobs
+
+    t = _tables()
+    processed = set(pq.read_table(os.path.join(t, "processed_urls.parquet")).column("url").to_pylist())
+    found = {}
+    for r in pq.read_table(os.path.join(t, "fetch_stream.parquet")).to_pylist():
+        if r["error"] is not None or r["status"] is None or not 200 <= r["status"] <= 299:
+            continue
+        if _media_type(r["content_type"]) != "text/html" or r["body"] is None:
+            continue
+        page_key = urltext.crawl_key(r["url"])
+        site = urltext.site_of(page_key) if page_key is not None else None
+        for pos, (_, href) in enumerate(htmltags.extract_links(r["body"])):
+            resolved = urltext.resolve_text(r["url"], href)
+            k = urltext.crawl_key(resolved) if resolved is not None else None
+            if k is not None and site is not None and urltext.site_of(k) == site and k not in processed:
+                found.setdefault(k, set()).add((site, r["depth"] + 1, r["url"], pos))
+    got = [tuple(r) for r in stream_jobs.stream_new_urls(spark, t).collect()]
+    assert len(got) == len({g[0] for g in got})
+    assert {g[0] for g in got} == set(found)
+    for url, site, depth, parent, pos in got:
+        assert (site, depth, parent, pos) in found[url]
+    assert len(got) > 100
