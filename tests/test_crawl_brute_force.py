@@ -383,3 +383,46 @@ def test_stream_new_urls(spark):
     for url, site, depth, parent, pos in got:
         assert (site, depth, parent, pos) in found[url]
     assert len(got) > 100
+
+
+def _captured_edges():
+    """(page url, pos, target key, page site, target site) of every captured
+    HTML page at sf0.01, repeated captures counted once."""
+    rows = pq.read_table(os.path.join(_tables(), "web_responses.parquet")).to_pylist()
+    pages = {(r["url"], r["body"]) for r in rows
+             if 200 <= r["status"] <= 299 and _media_type(r["content_type"]) == "text/html" and r["body"] is not None}
+    out = []
+    for url, body in sorted(pages):
+        page_key = urltext.crawl_key(url)
+        site = urltext.site_of(page_key) if page_key is not None else None
+        for pos, (_, href) in enumerate(htmltags.extract_links(body)):
+            resolved = urltext.resolve_text(url, href)
+            k = urltext.crawl_key(resolved) if resolved is not None else None
+            if k is not None:
+                out.append((url, pos, k, site, urltext.site_of(k)))
+    return out, rows
+
+
+def test_new_same_site_targets_and_inbound_counts(spark):
+    from sitegraph.plans import frontier_jobs, web_jobs
+
+    edges, rows = _captured_edges()
+    captured = {urltext.crawl_key(r["url"]) for r in rows} - {None}
+    same = [e for e in edges if e[3] is not None and e[3] == e[4]]
+    first = {}
+    for url, pos, k, site, _ in same:
+        if k not in captured:
+            cand = (url.encode(), pos, url, site)
+            first[k] = min(first.get(k, cand), cand)
+    want = sorted((k, v[3], 1, v[2], v[1]) for k, v in first.items())
+    got = sorted(tuple(r) for r in frontier_jobs.new_same_site_targets(spark, _tables()).collect())
+    assert got == want
+    assert len(want) > 500
+
+    per = {}
+    for url, pos, k, site, _ in same:
+        n_links, pages_ = per.get(k, (0, set()))
+        per[k] = (n_links + 1, pages_ | {url})
+    want_in = sorted((k, urltext.site_of(k), n, len(p), k in captured) for k, (n, p) in per.items())
+    got_in = sorted(tuple(r) for r in web_jobs.inbound_link_counts(spark, _tables()).collect())
+    assert got_in == want_in
