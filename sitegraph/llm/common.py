@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitegraph.session import checkpoint_root, ship_package
@@ -33,3 +33,11 @@ def broadcast_within(df: DataFrame, rows: int, max_rows: int) -> DataFrame:
     """``df`` marked for broadcast if its counted ``rows`` are within
     ``max_rows``; beyond that Spark picks the join by its own statistics."""
     return F.broadcast(df) if rows <= max_rows else df
+
+
+def ascii_lower(text: Column) -> Column:
+    """``text`` with A-Z in lower case and every other character as it is."""
+    plain = F.length(text) == F.octet_length(text)
+    return F.when(plain, F.lower(text)).otherwise(
+        F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    )
