@@ -116,23 +116,28 @@ def revealing_terms(docs: DataFrame, mentions: DataFrame, n_words: int, max_disc
     ``mentions`` has ``value`` and its ``beside`` terms, one row per mention in ``docs``.
     """
     context = F.xxhash64(F.transform("beside", lambda t: t["term"]))
-    pairs = mentions.select("value", context.alias("context"), F.explode("beside.term").alias("term"))
-    contexts = pairs.groupBy("value", "term", "context").agg(F.count("*").alias("n"))
+    near = mentions.select("value", context.alias("context"), F.explode("beside.term").alias("term"))
+    contexts = saved(near.groupBy("value", "term", "context").agg(F.count("*").alias("n")), "term-contexts")
     pairs = contexts.groupBy("value", "term").agg(F.sum("n").alias("together"), F.count("*").alias("contexts"))
-    pairs = saved(pairs.where(F.col("contexts") >= MIN_CONTEXTS), "term-pairs")
-    terms = saved(pairs.select("term").distinct(), "terms")
+    named = mentions.groupBy("value").agg(F.count("*").alias("mentions"))
+    bits = F.log2(F.lit(float(max(n_words, 1))) / F.col("mentions"))
+
+    def reveals(uses: str) -> Column:
+        share = F.least(F.col("together") / F.col(uses), F.lit(1.0))
+        return bits + F.log2(share) >= max_disclosed * bits
+
+    # A term is used at least as often as it stands beside any entity.  Most
+    # terms reveal too little by that count alone and need no search.
+    beside_any = contexts.groupBy("term").agg(F.sum("n").alias("beside_any"))
+    likely = pairs.where(F.col("contexts") >= MIN_CONTEXTS).join(named, "value").join(beside_any, "term")
+    likely = saved(likely.where(reveals("beside_any")), "term-pairs")
+    terms = saved(likely.select("term").distinct(), "terms")
     uses = docs.select(F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("term"))
     if terms.count() <= TERMS_TO_BROADCAST:
         uses = uses.join(F.broadcast(terms), "term").groupBy("term").agg(F.count("*").alias("uses"))
     else:
         uses = uses.groupBy("term").agg(F.count("*").alias("uses")).join(terms, "term")
-    named = mentions.groupBy("value").agg(F.count("*").alias("mentions"))
-    bits = F.log2(F.lit(float(max(n_words, 1))) / F.col("mentions"))
-    share = F.least(F.col("together") / F.col("uses"), F.lit(1.0))
-    return (
-        pairs.join(uses, "term").join(named, "value")
-        .where(bits + F.log2(share) >= max_disclosed * bits).select("value", "term")
-    )
+    return likely.join(uses, "term").where(reveals("uses")).select("value", "term")
 
 
 def find_personal_data(docs: DataFrame, max_disclosed: float = MAX_DISCLOSED) -> DataFrame:
