@@ -41,3 +41,18 @@ def ascii_lower(text: Column) -> Column:
     return F.when(plain, F.lower(text)).otherwise(
         F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     )
+
+
+def replace_spans(text: Column, spans: Column) -> Column:
+    """``text`` with each span (``start, end, label``; code points, end exclusive)
+    replaced by its label.  Of overlapping spans the first names the label."""
+    begin = F.struct(F.lit(0).cast("long").alias("end"), F.lit("").alias("text"))
+
+    def step(done: Column, s: Column) -> Column:
+        gap = F.substring(text, (done["end"] + 1).cast("int"), (s["start"] - done["end"]).cast("int"))
+        more = F.when(s["start"] >= done["end"], F.concat(gap, s["label"])).otherwise("")
+        end = F.greatest(done["end"], s["end"]).cast("long")
+        return F.struct(end.alias("end"), F.concat(done["text"], more).alias("text"))
+
+    return F.aggregate(F.array_sort(spans), begin, step, lambda done: F.concat(
+        done["text"], F.substring(text, (done["end"] + 1).cast("int"), F.length(text))))

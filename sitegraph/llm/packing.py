@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitegraph.llm.common import read, saved
-from sitegraph.llm.tokens import encoding, read_ranks
+from sitegraph.llm.tokens import RANKS, encoding, read_file
 
 OPEN_WINDOWS = 32
 # A window with at most this many free places leaves as it is; a larger gap is
@@ -175,4 +175,4 @@ def pack_documents(
 def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of every document lies in sequences of 1024 tokens."""
     docs = read(spark, tables_dir, "documents")
-    return pack_documents(docs, read_ranks(spark, tokenizer_dir), with_ids=False).drop("ids")
+    return pack_documents(docs, read_file(spark, RANKS, tokenizer_dir), with_ids=False).drop("ids")

@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitegraph.llm.common import read, saved
+from sitegraph.llm.common import read, replace_spans, saved
 
 # The forms, in the order of the kinds.  Possessive quantifiers and the look
 # behind keep the search linear: a match can only begin where its run begins.
@@ -176,15 +176,8 @@ def sanitized(text: Column, spans: Column) -> Column:
     """``text`` with each span replaced by its kind, like ``[EMAIL]``; of
     overlapping spans the first names the kind."""
     labels = F.array(*(F.lit(f"[{kind.upper()}]") for kind in [*KINDS, TERM]))
-    begin = F.struct(F.lit(0).cast("long").alias("end"), F.lit("").alias("text"))
-
-    def step(done: Column, s: Column) -> Column:
-        gap = F.substring(text, (done["end"] + 1).cast("int"), (s["start"] - done["end"]).cast("int"))
-        more = F.when(s["start"] >= done["end"], F.concat(gap, F.element_at(labels, s["rank"] + 1))).otherwise("")
-        return F.struct(F.greatest(done["end"], s["end"]).alias("end"), F.concat(done["text"], more).alias("text"))
-
-    return F.aggregate(F.array_sort(spans), begin, step, lambda done: F.concat(
-        done["text"], F.substring(text, (done["end"] + 1).cast("int"), F.length(text))))
+    return replace_spans(text, F.transform(spans, lambda s: F.struct(
+        s["start"].alias("start"), s["end"].alias("end"), F.element_at(labels, s["rank"] + 1).alias("label"))))
 
 
 def _listed(spans: Column) -> Column:

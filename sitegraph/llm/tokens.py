@@ -7,6 +7,7 @@ import functools
 import os
 
 import tiktoken
+import tokenizers
 from pyspark.sql import SparkSession
 
 # How byte-level BPE vocabularies of this family cut a text into pieces.
@@ -14,15 +15,16 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 
 
 RANKS = "byte_bpe_50k.tiktoken"
+TOKENIZER = "byte_bpe_50k.json"
 
 
-def read_ranks(spark: SparkSession, tokenizer_dir: str | None = None) -> bytes:
-    """The rank file (about a megabyte) of ``tokenizer_dir``, for :func:`encoding`.
+def read_file(spark: SparkSession, name: str, tokenizer_dir: str | None = None) -> bytes:
+    """A vocabulary file (one or two megabytes) of ``tokenizer_dir``.
 
     The folder may lie wherever Spark can read, or on the driver's machine;
     by default it is the one that ``TOKENIZER_DIR`` names.
     """
-    path = f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/{RANKS}"
+    path = f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/{name}"
     if "://" in path:
         return bytes(spark.read.format("binaryFile").load(path).first()["content"])
     with open(path, "rb") as file:
@@ -42,3 +44,11 @@ def encoding(ranks: bytes) -> tiktoken.Encoding:
         mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs},
         special_tokens={},
     )
+
+
+@functools.lru_cache(maxsize=4)
+def tokenizer(file: bytes, control: tuple[str, ...] = ()) -> tokenizers.Tokenizer:
+    """The tokenizer of a JSON file, with ``control`` strings as tokens of their own."""
+    made = tokenizers.Tokenizer.from_str(file.decode())
+    made.add_special_tokens([tokenizers.AddedToken(c, special=True, normalized=False) for c in control])
+    return made
