@@ -167,15 +167,26 @@ def in_known_language(docs: DataFrame) -> DataFrame:
 MARKUP = re.compile(r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>|&#?\w+;")
 
 
-def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The language of every web page; the text model learns from the documents."""
-    model = train(read(spark, tables_dir, "documents"))
+def text_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document (``doc_id``) and web page (``page_id``).
+
+    A document declares its ``lang`` and comes from a ``source``; a page declares the
+    language of its markup and has a host and its suffix.
+    """
+    docs = read(spark, tables_dir, "documents")
+    model = train(docs)
     host, _ = host_and_path(F.col("url"))
     name = F.regexp_replace(host, ":[0-9]*$", "")
+    declared = F.regexp_extract("html", r"""(?i)<html[^>]*\slang\s*=\s*["']?([a-z]+)""", 1)
     pages = read(spark, tables_dir, "pages").select(
-        "page_id", "html", F.lower(F.regexp_extract("html", r"""(?i)<html[^>]*\slang\s*=\s*["']?([a-z]+)""", 1)).alias("declared"),
-        F.substring_index(name, ".", -1).alias("suffix"), name.alias("host"),
+        "page_id", "html", F.lower(declared).alias("declared"), F.substring_index(name, ".", -1).alias("suffix"),
+        name.alias("host"),
+    )
+    docs = docs.select("doc_id", "text", F.col("lang").alias("declared"), F.lit("").alias("suffix"),
+                       F.col("source").alias("host"))
+    evidence = with_likelihoods(docs, "text", model).drop("text").unionByName(
+        with_likelihoods(pages, "html", model, MARKUP).drop("html"), allowMissingColumns=True)
+    return fuse(saved(evidence, "likelihoods")).select(
+        "doc_id", "page_id", "host", "declared", "language", "confidence",
+        (F.col("confidence") >= LEAST_CONFIDENCE).alias("accepted"),
     )
-    texts = saved(with_likelihoods(pages, "html", model, MARKUP).drop("html"), "page-likelihoods")
-    return fuse(texts).select("page_id", "host", "declared", "language", "confidence",
-                              (F.col("confidence") >= LEAST_CONFIDENCE).alias("accepted"))
