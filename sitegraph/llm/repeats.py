@@ -23,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +34,11 @@ LENGTH, MARK = 50, 16
 BUCKET_BYTES = 16 << 20
 # Documents are searched for marks in stretches that fit the processor's cache.
 STRETCH_BYTES = 1 << 18
+# Text that a task gathers before it sends it on.
+PACKET_BYTES = 32 << 20
+# Text whose suffixes are sorted at once, unless more has the same mark.
+BYTES_AT_ONCE = 1 << 21
+HOME = "home long, packet binary"
 LAST = 2**63 - 1
 
 
@@ -99,8 +105,47 @@ def _sorted_groups(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.append(True, values[1:] != values[:-1])) if len(values) else np.empty(0, np.int64)
 
 
+def _sent_home(place: np.ndarray, digest: np.ndarray, doc: np.ndarray, values: np.ndarray, homes: int) -> pa.Table:
+    """``values`` of documents, packed by the home at which each document gathers its own.
+
+    ``doc`` tells the document of each value by its position in ``place`` and ``digest``.
+    """
+    mixed = (place.view("<u8") ^ digest.view("<u8")) * np.uint64(0x9E3779B97F4A7C15)
+    home = _bucket(mixed, homes)[doc]
+    order = np.argsort(home, kind="stable")
+    starts = _sorted_groups(home[order])
+    names, packets = [], []
+    for part in np.split(order, starts[1:]) if len(order) else ():
+        used, at = np.unique(doc[part], return_inverse=True)
+        fields = (np.array([len(used), len(part)], "<i8"), place[used], digest[used], at.astype("<i8"), values[part])
+        names.append(int(home[part[0]]))
+        packets.append(zstandard.compress(b"".join(f.astype("<i8").tobytes() for f in fields)))
+    return pa.table({"home": pa.array(names, pa.int64()), "packet": pa.array(packets, pa.binary())})
+
+
+def _gathered(packets: DataFrame) -> DataFrame:
+    """``place, digest, found``: one row per document with all values sent to it."""
+
+    def gather(rows: pa.Table) -> pa.Table:
+        columns = []
+        for packet in rows["packet"].to_pylist():
+            data = np.frombuffer(zstandard.decompress(packet), "<i8")
+            docs, n = data[:2]
+            place, digest, at, values = np.split(data[2:], np.cumsum([docs, docs, n]))
+            columns.append((place[at], digest[at], values))
+        place, digest, values = map(np.concatenate, zip(*columns))
+        order = np.lexsort([digest, place])
+        place, digest, values = place[order], digest[order], values[order]
+        new = np.append(True, (place[1:] != place[:-1]) | (digest[1:] != digest[:-1]))
+        starts = np.flatnonzero(new)
+        found = [values[a:b].tobytes() for a, b in zip(starts, np.append(starts[1:], len(values)))]
+        return pa.table({"place": place[starts], "digest": digest[starts], "found": pa.array(found, pa.binary())})
+
+    return packets.groupBy("home").applyInArrow(gather, "place long, digest long, found binary")
+
+
 def _shared_marks(docs: DataFrame, buckets: int) -> DataFrame:
-    """``place, digest, marks``: each document's marks that other documents hold too."""
+    """``place, digest, found``: each document's marks that other documents hold too."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -140,17 +185,11 @@ def _shared_marks(docs: DataFrame, buckets: int) -> DataFrame:
         starts = _sorted_groups(low)
         least, most = (f.reduceat(place[doc], starts) for f in (np.minimum, np.maximum))
         shared = np.repeat(least != most, np.diff(np.append(starts, len(low))))
-        low, doc = low[shared], doc[shared]
-        order = np.argsort(doc, kind="stable")
-        low, doc = low[order], doc[order]
-        starts = _sorted_groups(doc)
-        marks = (np.uint64(key[0].as_py()) << np.uint64(32)) + low
-        ends = np.append(starts[1:], len(doc))
-        return pa.table({"place": place[doc[starts]], "digest": digest[doc[starts]],
-                         "marks": pa.array([marks[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary())})
+        marks = (np.int64(key[0].as_py()) << np.int64(32)) + low[shared]
+        return _sent_home(place, digest, doc[shared], marks, buckets)
 
     dealt = docs.mapInArrow(deal, "bucket long, low binary, at binary, place binary, digest binary")
-    return dealt.groupBy("bucket").applyInArrow(share, "place long, digest long, marks binary")
+    return _gathered(dealt.groupBy("bucket").applyInArrow(share, HOME))
 
 
 def earlier_strings(pieces: list[bytes], docs: np.ndarray) -> list[np.ndarray]:
@@ -179,71 +218,107 @@ def earlier_strings(pieces: list[bytes], docs: np.ndarray) -> list[np.ndarray]:
     return np.split(found, np.cumsum(counts)[:-1])
 
 
+def _packed(docs: list[tuple]) -> pa.RecordBatch:
+    """One compressed packet for each bucket: near copies in it hardly take space."""
+    places, digests, marks, starts, lengths, pieces = zip(*docs) if docs else [()] * 6
+    doc = np.repeat(np.arange(len(docs)), [len(m) for m in marks]).astype("<u4")
+    mark, start, length = (np.concatenate([np.empty(0, np.int64), *x]).astype("<i8") for x in (marks, starts, lengths))
+    texts = [piece for own in pieces for piece in own]
+    order = np.argsort(mark >> 32, kind="stable")
+    bucket = mark[order] >> 32
+    edges = _sorted_groups(bucket)
+    buckets, packets = [], []
+    for part in np.split(order, edges[1:]) if len(order) else ():
+        used, at = np.unique(doc[part], return_inverse=True)
+        head = np.array([len(used), len(part)], "<i8")
+        fields = (head, np.array(places, "<i8")[used], np.array(digests, "<i8")[used], at.astype("<u4"),
+                  mark[part].astype("<u4"), start[part].astype("<i8"), length[part].astype("<i8"))
+        packet = b"".join([*(f.tobytes() for f in fields), *(texts[i] for i in part.tolist())])
+        packets.append(zstandard.compress(packet))
+        buckets.append(int(mark[part[0]] >> 32))
+    return pa.RecordBatch.from_arrays([pa.array(buckets, pa.int64()), pa.array(packets, pa.binary())],
+                                      names=["bucket", "pieces"])
+
+
+def _unpacked(packet: bytes) -> tuple:
+    """What :func:`_packed` put in: places and digests of the documents, then for each
+    piece its document, mark, start and length, and the text of all pieces."""
+    data = zstandard.decompress(packet)
+    docs, pieces = np.frombuffer(data, "<i8", 2).tolist()
+    fields, at = [], 16
+    for kind, n in (("<i8", docs), ("<i8", docs), ("<u4", pieces), ("<u4", pieces), ("<i8", pieces), ("<i8", pieces)):
+        fields.append(np.frombuffer(data, kind, n, at))
+        at += fields[-1].nbytes
+    return *fields, data[at:]
+
+
 def _repeated_places(marked: DataFrame, buckets: int) -> DataFrame:
-    """``place, digest, spans``: bytes of each document that stand in an earlier one."""
+    """``place, digest, found``: starts and ends of what stands in an earlier document."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for place, digest, text, lists in zip(*(batch[c].to_pylist() for c in ("place", "digest", "text", "marks"))):
+            own, size = [], 0
+            for place, digest, text, found in zip(*(batch[c].to_pylist() for c in ("place", "digest", "text", "found"))):
                 mark, start, length = marked_runs(np.frombuffer(text, np.uint8), np.array([len(text)]))
-                bucket = _bucket(mark, buckets)
-                wanted = np.frombuffer(b"".join(lists), "<u8")
-                own = (bucket.astype(np.uint64) << np.uint64(32)) + (mark & np.uint64(0xFFFFFFFF))
-                chosen = np.flatnonzero(np.isin(own, wanted))
-                chosen = chosen[np.argsort(bucket[chosen], kind="stable")]
-                starts = _sorted_groups(bucket[chosen])
-                for part in np.split(chosen, starts[1:]) if len(chosen) else ():
-                    pieces = b"".join(text[s : s + n + LENGTH - 1] for s, n in zip(start[part], length[part]))
-                    rows.append((bucket[part[0]], place, digest, own[part].tobytes(), start[part].tobytes(),
-                                 length[part].tobytes(), pieces))
-            if rows:
-                names = ["bucket", "place", "digest", "marks", "starts", "lengths", "pieces"]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=names)
+                mark = (_bucket(mark, buckets).astype(np.uint64) << np.uint64(32)) + (mark & np.uint64(0xFFFFFFFF))
+                chosen = np.isin(mark, np.frombuffer(found, "<u8"))
+                start, length = start[chosen], length[chosen]
+                pieces = [text[a:b] for a, b in zip(start.tolist(), (start + length + LENGTH - 1).tolist())]
+                own.append((place, digest, mark[chosen].astype("<i8"), start, length, pieces))
+                size += sum(map(len, pieces))
+                if size > PACKET_BYTES:
+                    yield _packed(own)
+                    own, size = [], 0
+            yield _packed(own)
 
     def match(rows: pa.Table) -> pa.Table:
-        place, digest = rows["place"].to_numpy(), rows["digest"].to_numpy()
         first: dict[bytes, int] = {}
         contents: dict[int, list[bytes]] = {}
-        found = []
-        for row, (marks, starts, lengths, text) in enumerate(
-            zip(*(rows[c].to_pylist() for c in ("marks", "starts", "lengths", "pieces")))
-        ):
-            at = 0
-            for mark, start, length in zip(*(np.frombuffer(x, "<i8").tolist() for x in (marks, starts, lengths))):
+        found, places, digests = [], [], []
+        for packet in rows["pieces"].to_pylist():
+            place, digest, doc, marks, starts, lengths, text = _unpacked(packet)
+            at, shift = 0, len(places)
+            places.extend(place.tolist())
+            digests.extend(digest.tolist())
+            for row, mark, start, length in zip(*(x.tolist() for x in (doc + shift, marks, starts, lengths))):
                 piece = text[at : at + length + LENGTH - 1]
                 at += length + LENGTH - 1
                 if piece not in first:
                     contents.setdefault(mark, []).append(piece)
-                first[piece] = min(first.get(piece, LAST), int(place[row]))
+                first[piece] = min(first.get(piece, LAST), places[row])
                 found.append((row, start, length, piece))
         # A stretch that stands whole in an earlier document needs no search, nor does
         # the only one with its mark.
-        differing = [p for pieces in contents.values() if len(pieces) > 1 for p in pieces]
         partly: dict[bytes, np.ndarray] = {}
-        if differing:
-            flags = earlier_strings(differing, np.array([first[p] for p in differing]))
-            partly = {p: f for p, f in zip(differing, flags) if f.any()}
+        differing: list[bytes] = []
+        size = 0
+        groups = [pieces for pieces in contents.values() if len(pieces) > 1]
+        for n, pieces in enumerate(groups, 1):
+            differing += pieces
+            size += sum(map(len, pieces))
+            if n == len(groups) or size > BYTES_AT_ONCE:
+                flags = earlier_strings(differing, np.array([first[p] for p in differing]))
+                partly.update((p, f) for p, f in zip(differing, flags) if f.any())
+                differing, size = [], 0
         spans: dict[int, list[int]] = {}
         for row, start, length, piece in found:
-            if place[row] > first[piece]:
+            if places[row] > first[piece]:
                 spans.setdefault(row, []).extend((start, start + length + LENGTH - 1))
             elif piece in partly:
                 edges = np.flatnonzero(np.diff(partly[piece], prepend=False, append=False)).reshape(-1, 2)
                 edges = edges + [start, start + LENGTH - 1]
                 spans.setdefault(row, []).extend(edges.ravel().tolist())
-        used = np.array(list(spans), np.int64)
-        return pa.table({"place": place[used], "digest": digest[used],
-                         "spans": pa.array([np.array(s, "<i8").tobytes() for s in spans.values()], pa.binary())})
+        doc = np.repeat(np.array(list(spans), np.int64), [len(x) for x in spans.values()])
+        values = np.array([edge for x in spans.values() for edge in x], np.int64)
+        return _sent_home(np.array(places, np.int64), np.array(digests, np.int64), doc, values, buckets)
 
-    pieces = marked.mapInArrow(
-        cut, "bucket long, place long, digest long, marks binary, starts binary, lengths binary, pieces binary")
-    return pieces.groupBy("bucket").applyInArrow(match, "place long, digest long, spans binary")
+    pieces = marked.mapInArrow(cut, "bucket long, pieces binary")
+    return _gathered(pieces.groupBy("bucket").applyInArrow(match, HOME))
 
 
-def merged_spans(lists: list[bytes] | None) -> np.ndarray:
+def merged_spans(found: bytes | None) -> np.ndarray:
     """Starts and ends of the maximal runs that the spans cover, in order."""
-    spans = np.frombuffer(b"".join(lists or ()), "<i8").reshape(-1, 2)
+    spans = np.frombuffer(found or b"", "<i8").reshape(-1, 2)
     spans = spans[np.argsort(spans[:, 0], kind="stable")]
     reach = np.maximum.accumulate(spans[:, 1]) if len(spans) else spans[:, 1]
     new = np.append(True, spans[1:, 0] > reach[:-1])[: len(spans)]
@@ -265,14 +340,14 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     rows = docs.select("doc_id", F.coalesce("doc_id", F.lit(LAST)).alias("place"), F.xxhash64(text).alias("digest"),
                        text.cast("binary").alias("text"))
     keys = ["place", "digest"]
-    marks = _shared_marks(rows.select(*keys, "text"), buckets).groupBy(keys).agg(F.collect_list("marks").alias("marks"))
-    spans = _repeated_places(rows.join(marks, keys), buckets).groupBy(keys).agg(F.collect_list("spans").alias("spans"))
+    marks = _shared_marks(rows.select(*keys, "text"), buckets)
+    spans = _repeated_places(rows.join(marks, keys), buckets)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, removed = [], []
-            for text, lists in zip(batch["text"], batch["spans"].to_pylist()):
-                text, runs = text.as_py(), merged_spans(lists)
+            for text, found in zip(batch["text"], batch["found"].to_pylist()):
+                text, runs = text.as_py(), merged_spans(found)
                 edges = [0, *runs.ravel().tolist(), len(text)]
                 kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
                 removed.append([{"start": a, "end": b} for a, b in runs.tolist()])
