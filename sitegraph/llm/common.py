@@ -35,6 +35,21 @@ def broadcast_within(df: DataFrame, rows: int, max_rows: int) -> DataFrame:
     return F.broadcast(df) if rows <= max_rows else df
 
 
+LAST = 2**63 - 1
+
+
+def with_key(docs: DataFrame, *columns: str) -> DataFrame:
+    """``docs`` with :data:`KEY`: the id, null last, and a digest of ``columns``.
+
+    Rows with the same key hold the same, so what is found for one holds for all of
+    them, and no copy of the texts is needed to number the rows.
+    """
+    return docs.withColumns({KEY[0]: F.coalesce("doc_id", F.lit(LAST)), KEY[1]: F.xxhash64(*columns)})
+
+
+KEY = ["__place", "__digest"]
+
+
 def ascii_lower(text: Column) -> Column:
     """``text`` with A-Z in lower case and every other character as it is."""
     plain = F.length(text) == F.octet_length(text)

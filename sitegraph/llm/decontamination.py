@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitegraph.llm.common import ascii_lower, broadcast_within, read, saved
+from sitegraph.llm.common import KEY, ascii_lower, broadcast_within, read, saved, with_key
 
 WINDOW_WORDS = 10
 # Windows that one pass over the corpus looks for; each takes about 300 bytes in
@@ -95,10 +95,10 @@ def find_benchmark_text(docs: DataFrame, items: DataFrame, window: int = WINDOW_
 
 def without_benchmark_text(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The rows of ``docs`` that hold no window of ``items``; other columns stay."""
-    rows = saved(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered")
-    found = find_benchmark_text(rows.select(F.col("__row").alias("doc_id"), "text"), items)
-    dirty = saved(found.where(F.size("windows") > 0).select(F.col("doc_id").alias("__row")), "contaminated")
-    return rows.join(dirty, "__row", "left_anti").drop("__row")
+    keyed = with_key(docs, "text")
+    found = find_benchmark_text(keyed.select(F.struct(*KEY).alias("doc_id"), "text"), items)
+    dirty = saved(found.where(F.size("windows") > 0).select("doc_id.*").distinct(), "contaminated")
+    return keyed.join(dirty, KEY, "left_anti").drop(*KEY)
 
 
 def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:

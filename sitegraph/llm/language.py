@@ -110,17 +110,18 @@ def _smoothed(n: Column, prior: Column) -> Column:
     return F.zip_with(n, prior, lambda x, p: (x + p * PRIOR_TEXTS) / (total + PRIOR_TEXTS))
 
 
-def fuse(texts: DataFrame) -> DataFrame:
-    """Add ``language`` and ``confidence`` to a written table of evidence.
+def fuse(texts: DataFrame, evidence: DataFrame) -> DataFrame:
+    """Add ``language`` and ``confidence`` to ``texts``.
 
-    ``texts`` has ``likelihoods`` and the strings ``declared``, ``suffix`` and ``host``.  A
+    ``evidence`` is a written table with the same evidence, from which the priors are
+    counted.  Both have ``likelihoods`` and the strings ``declared``, ``suffix`` and ``host``.  A
     null one is a value of its own, so missing evidence says what it usually says.
     Without letters ``language`` is null and ``confidence`` 0.  Equal probabilities
     go to the first language.
     """
     keys = ["declared", "suffix", "host"]
-    texts = texts.fillna("", keys)
-    known = texts.where("likelihoods is not null").withColumn("shares", _shares(F.col("likelihoods")))
+    texts, evidence = texts.fillna("", keys), evidence.fillna("", keys)
+    known = evidence.where("likelihoods is not null").withColumn("shares", _shares(F.col("likelihoods")))
     by_host = saved(_counts(known, "suffix", "host"), "hosts")
     everywhere = known.agg(*(F.avg(F.col("shares")[i]) for i in range(len(LANGUAGES)))).first()
     overall = F.array(*(F.lit(p if p is not None else 1.0 / len(LANGUAGES)) for p in everywhere))
@@ -132,7 +133,7 @@ def fuse(texts: DataFrame) -> DataFrame:
     declared = saved(_counts(known, "declared").select("declared", F.zip_with(
         _smoothed(F.col("n"), overall), overall, lambda share, all_texts: share / F.greatest(all_texts, F.lit(1e-9))
     ).alias("trust")), "declared")
-    evidence = texts.join(hosts, ["suffix", "host"], "left").join(declared, "declared", "left")
+    texts = texts.join(hosts, ["suffix", "host"], "left").join(declared, "declared", "left")
     log = [
         F.col("likelihoods")[i] + F.log(F.greatest(F.col("prior")[i], F.lit(1e-9)))
         + F.log(F.greatest(F.col("trust")[i], F.lit(1e-9)))
@@ -140,7 +141,7 @@ def fuse(texts: DataFrame) -> DataFrame:
     ]
     posterior = F.when(F.col("likelihoods").isNotNull(), _shares(F.array(*log)))
     best = F.array_max("posterior")
-    return evidence.withColumn("posterior", posterior).withColumns({
+    return texts.withColumn("posterior", posterior).withColumns({
         "language": F.when(best.isNotNull(), F.element_at(
             F.array(*map(F.lit, LANGUAGES)), F.array_position("posterior", best).cast("int"))),
         "confidence": F.coalesce(best, F.lit(0.0)),
@@ -154,13 +155,13 @@ def in_known_language(docs: DataFrame) -> DataFrame:
     has no letters or no language reaches :data:`LEAST_CONFIDENCE`.
     """
     model = train(docs)
-    rows = docs.withColumns({"__row": F.monotonically_increasing_id()})
-    rows = saved(with_likelihoods(rows, "text", model), "likelihoods")
-    evidence = rows.select("__row", "likelihoods", F.col("lang").alias("declared"), F.lit("").alias("suffix"),
-                           F.col("source").alias("host"))
-    found = fuse(evidence).where(F.col("confidence") >= LEAST_CONFIDENCE).select("__row", "language")
-    kept = rows.drop("likelihoods").join(saved(found, "languages"), "__row")
-    return kept.withColumn("lang", F.col("language")).select(*docs.columns)
+    own = F.struct(*docs.columns).alias("own")
+    texts = with_likelihoods(docs.select(
+        own, "text", F.col("lang").alias("declared"), F.lit("").alias("suffix"), F.col("source").alias("host")
+    ), "text", model).drop("text")
+    evidence = saved(texts.drop("own"), "evidence")
+    known = fuse(texts, evidence).where(F.col("confidence") >= LEAST_CONFIDENCE)
+    return known.select(F.col("own").withField("lang", F.col("language")).alias("own")).select("own.*")
 
 
 # Scripts, styles, comments and tags.
@@ -186,7 +187,8 @@ def text_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
                        F.col("source").alias("host"))
     evidence = with_likelihoods(docs, "text", model).drop("text").unionByName(
         with_likelihoods(pages, "html", model, MARKUP).drop("html"), allowMissingColumns=True)
-    return fuse(saved(evidence, "likelihoods")).select(
+    evidence = saved(evidence, "likelihoods")
+    return fuse(evidence, evidence).select(
         "doc_id", "page_id", "host", "declared", "language", "confidence",
         (F.col("confidence") >= LEAST_CONFIDENCE).alias("accepted"),
     )

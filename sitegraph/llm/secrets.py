@@ -20,7 +20,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitegraph.llm.common import read, replace_spans, saved
+from sitegraph.llm.common import KEY, read, replace_spans, saved, with_key
 
 # Strings with a digit, and long ones in capitals.
 FINDING = re.compile(
@@ -40,7 +40,7 @@ LABELLED_FINDINGS = 20_000
 DICTIONARY_WORDS = 5_000
 TREES, DEPTH, SEED = 30, 6, 17
 
-FINDINGS = "row long, doc_id long, path string, start long, end long, value string, before string, after string, label int"
+FINDINGS = "place long, digest long, doc_id long, path string, start long, end long, value string, before string, after string, label int"
 FEATURES = ("length", "changes", "entropy", "digits", "capitals", "dictionary", "sample_path", "named", "hinted", "quoted")
 
 
@@ -54,29 +54,30 @@ def label_by_form(value: str, before: str) -> int | None:
 
 
 def scan(docs: DataFrame) -> DataFrame:
-    """All findings in ``docs`` (``row, doc_id, path, text``), places in code points.
+    """All findings in ``docs`` (``doc_id, path, text``), places in code points.
 
-    Each document also has one row without a ``value``, so that those without
+    ``place`` and ``digest`` are the document's key.  Each document also has one row without a ``value``, so that those without
     findings can be told.
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = [c.split()[0] for c in FINDINGS.split(", ")]
-        kinds = [pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.int64(), *[pa.string()] * 3, pa.int32()]
+        kinds = [*[pa.int64()] * 3, pa.string(), pa.int64(), pa.int64(), *[pa.string()] * 3, pa.int32()]
         for batch in batches:
             found = []
-            for row, doc_id, path, text in zip(*(batch[c].to_pylist() for c in ("row", "doc_id", "path", "text"))):
+            for *own, text in zip(*(batch[c].to_pylist() for c in (*KEY, "doc_id", "path", "text"))):
                 text = text or ""
-                found.append((row, doc_id, path, *[None] * 6))
+                found.append((*own, *[None] * 6))
                 words = (m for m in LONG_WORD.finditer(text) if zlib.crc32(m[0].encode()) % WORDS_PER_EXAMPLE == 0)
                 for match in (*FINDING.finditer(text), *words):
                     before = text[max(0, match.start() - BESIDE) : match.start()]
-                    found.append((row, doc_id, path, match.start(), match.end(), match[0], before,
+                    found.append((*own, match.start(), match.end(), match[0], before,
                                   text[match.end() : match.end() + BESIDE], label_by_form(match[0], before)))
             columns = zip(*found) if found else [[]] * len(names)
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
 
-    return docs.select("row", "doc_id", "path", "text").mapInArrow(find, FINDINGS)
+    keyed = with_key(docs, "text", "path")
+    return keyed.select(*KEY, "doc_id", "path", "text").mapInArrow(find, FINDINGS)
 
 
 def dictionary(docs: DataFrame) -> frozenset[str]:
@@ -142,7 +143,7 @@ def train(labelled: DataFrame) -> RandomForestClassificationModel | None:
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
-    """The findings in ``docs`` (``row, doc_id, path, text``) with ``secret``, true or false.
+    """The findings in ``docs`` (``doc_id, path, text``) with ``secret``, true or false.
 
     A finding whose form leaves no doubt keeps that verdict, the forest decides
     on the others.  If there is nothing to learn from, they are no secrets.  Null
@@ -165,11 +166,10 @@ def without_secrets(docs: DataFrame) -> DataFrame:
 
     No row goes; ``source`` is taken as the path, ``n_chars`` follows the text.
     """
-    rows = saved(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered")
-    found = find_secrets(rows.select(F.col("__row").alias("row"), "doc_id", F.col("source").alias("path"), "text"))
-    spans = found.where("secret").groupBy(F.col("row").alias("__row")).agg(
-        F.collect_list(F.struct("start", "end", F.lit("[SECRET]").alias("label"))).alias("__spans"))
-    marked = rows.join(saved(spans, "secrets"), "__row", "left")
+    found = find_secrets(docs.select("doc_id", F.col("source").alias("path"), "text"))
+    spans = found.where("secret").groupBy(F.col("place").alias(KEY[0]), F.col("digest").alias(KEY[1])).agg(
+        F.collect_set(F.struct("start", "end", F.lit("[SECRET]").alias("label"))).alias("__spans"))
+    marked = with_key(docs, "text", "source").join(saved(spans, "secrets"), KEY, "left")
     text = F.when(F.col("__spans").isNull(), F.col("text")).otherwise(replace_spans(F.col("text"), F.col("__spans")))
     n_chars = F.when(F.col("__spans").isNull(), F.col("n_chars")).otherwise(F.length("text"))
     return marked.withColumn("text", text).withColumn("n_chars", n_chars).select(*docs.columns)
@@ -177,12 +177,13 @@ def without_secrets(docs: DataFrame) -> DataFrame:
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Findings and secrets of every document; ``secrets`` lists their places."""
-    docs = read(spark, tables_dir, "documents").select(
-        F.monotonically_increasing_id().alias("row"), "doc_id", F.col("source").alias("path"), "text")
-    found = find_secrets(docs).groupBy("row", "doc_id").agg(
-        F.count(F.when(F.col("value").rlike("[^a-z]"), 1)).alias("n_findings"),
-        F.array_sort(F.collect_list(F.when(F.col("secret"), F.struct("start", "end")))).alias("places"),
+    docs = read(spark, tables_dir, "documents").select("doc_id", F.col("source").alias("path"), "text")
+    found = find_secrets(docs).groupBy("place", "digest", "doc_id").agg(
+        F.count(F.when(F.col("value").isNull(), 1)).alias("rows"),
+        F.size(F.collect_set(F.when(F.col("value").rlike("[^a-z]"), F.struct("start", "end")))).alias("n_findings"),
+        F.array_sort(F.collect_set(F.when(F.col("secret"), F.struct("start", "end")))).alias("places"),
     )
     listed = F.transform("places", lambda p: F.concat_ws(":", p["start"].cast("string"), p["end"].cast("string")))
-    return found.select("doc_id", "n_findings", F.size("places").cast("long").alias("n_secrets"),
-                        F.array_join(listed, ",").alias("secrets"))
+    return found.withColumn("row", F.explode(F.sequence(F.lit(1), "rows"))).select(
+        "doc_id", F.col("n_findings").cast("long").alias("n_findings"), F.size("places").cast("long").alias("n_secrets"),
+        F.array_join(listed, ",").alias("secrets"))

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitegraph.llm.common import read, saved
+from sitegraph.llm.common import KEY, read, saved, with_key
 from sitegraph.llm.components import Forest, connected_components
 
 QUARTERS = 4
@@ -104,10 +104,11 @@ def fingerprint_links(prints: DataFrame, max_bits: int) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", max_bits: int = 2) -> DataFrame:
-    """Add ``component_id`` to ``docs``, which have a ``fingerprint`` column.
+    """Add ``component`` and ``component_id`` to ``docs``, which have a ``fingerprint``.
 
-    The component is the smallest id that links of at most ``max_bits`` bits
-    reach, the row's own included.  Each row counts, repeated ones too; a
+    ``component_id`` is the smallest id that links of at most ``max_bits`` bits reach, the
+    row's own included; ``component`` is one of the group's fingerprints and tells groups
+    apart even where ids repeat.  Each row counts, repeated ones too; a
     null id never names a component unless no row of it has an id.
     ``docs`` is read twice and should be a written table.
     """
@@ -118,27 +119,22 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", max_bits: int
     )
     by_print = saved(by_print, "components")
     ids = saved(by_print.groupBy("component").agg(F.min("least_id").alias("component_id")), "component-ids")
-    named = saved(by_print.join(ids, "component").select("fingerprint", "component_id"), "named")
+    named = saved(by_print.join(ids, "component").select("fingerprint", "component", "component_id"), "named")
     return docs.join(named, "fingerprint")
 
 
 def keep_one_of_each_group(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
     """``docs`` with one row of each near-duplicate group: the smallest ``doc_id``.
 
-    Rows without an id go last; of rows with the same id one stays.  Other
-    columns are returned as they are.
+    Rows without an id go last; of rows with the same id and text any one stays.
+    Other columns are returned as they are.
     """
-    keys = "__row", "__print"
-    tagged = docs.withColumn("__row", F.monotonically_increasing_id())
-    tagged = saved(with_fingerprint(tagged, "text", shingle, "__print"), "fingerprinted")
-    groups = near_duplicate_groups(
-        tagged.select("doc_id", "__row", F.col("__print").alias("fingerprint")), "doc_id", max_bits
-    )
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "__row")
-    # A component without any id is known by its fingerprint instead.
-    group = F.coalesce(F.col("component_id").cast("string"), F.concat(F.lit("print "), "fingerprint"))
-    kept = groups.groupBy(group).agg(F.min(order)["__row"].alias("__row"))
-    return tagged.join(saved(kept.select("__row"), "kept"), "__row", "left_semi").drop(*keys)
+    keyed = with_key(docs, "text")
+    prints = saved(with_fingerprint(keyed.select("doc_id", "text", *KEY), "text", shingle).drop("text"), "fingerprints")
+    groups = near_duplicate_groups(prints, "doc_id", max_bits)
+    kept = groups.groupBy("component").agg(F.min(F.struct(*KEY)).alias("first"))
+    kept = saved(kept.select("first.*"), "kept")
+    return keyed.join(kept, KEY, "left_semi").dropDuplicates(KEY).drop(*KEY)
 
 
 def simhash_components(spark: SparkSession, tables_dir: str) -> DataFrame:
