@@ -14,6 +14,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,11 +73,13 @@ def train(labelled: DataFrame, languages: Sequence[str] = LANGUAGES) -> np.ndarr
 def with_likelihoods(docs: DataFrame, text: str, model: np.ndarray, clean: re.Pattern | None = None) -> DataFrame:
     """Add ``likelihoods``, one log-likelihood per language; null without letters.
 
-    What ``clean`` matches, such as markup, is no text.
+    ``text`` names a column or a field of one, like ``own.text``.  What ``clean``
+    matches, such as markup, is no text.
     """
     schema = docs.withColumn("likelihoods", F.lit(None).cast("array<double>")).schema
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    position = docs.columns.index(text)
+    name, *fields = text.split(".")
+    position = docs.columns.index(name)
 
     def score(value: str | None) -> list[float] | None:
         grams = trigrams(clean.sub(" ", value or "") if clean else value)
@@ -86,7 +89,8 @@ def with_likelihoods(docs: DataFrame, text: str, model: np.ndarray, clean: re.Pa
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = pa.array([score(t.as_py()) for t in batch.column(position)], pa.list_(pa.float64()))
+            texts = pc.struct_field(batch.column(position), fields) if fields else batch.column(position)
+            scores = pa.array([score(t.as_py()) for t in texts], pa.list_(pa.float64()))
             yield pa.RecordBatch.from_arrays([*batch.columns, scores], names=[*batch.schema.names, "likelihoods"])
 
     return docs.mapInArrow(add, schema)
@@ -157,8 +161,8 @@ def in_known_language(docs: DataFrame) -> DataFrame:
     model = train(docs)
     own = F.struct(*docs.columns).alias("own")
     texts = with_likelihoods(docs.select(
-        own, "text", F.col("lang").alias("declared"), F.lit("").alias("suffix"), F.col("source").alias("host")
-    ), "text", model).drop("text")
+        own, F.col("lang").alias("declared"), F.lit("").alias("suffix"), F.col("source").alias("host")
+    ), "own.text", model)
     evidence = saved(texts.drop("own"), "evidence")
     known = fuse(texts, evidence).where(F.col("confidence") >= LEAST_CONFIDENCE)
     return known.select(F.col("own").withField("lang", F.col("language")).alias("own")).select("own.*")

@@ -26,6 +26,8 @@ OPEN_WINDOWS = 32
 # A window with at most this many free places leaves as it is; a larger gap is
 # filled with the head of the piece that found no room.
 PADDING_ALLOWED = 8
+# Closed windows that a task gathers before it hands them on.
+WINDOWS_AT_ONCE = 1024
 TASKS_PER_MERGE = 64
 MERGED = 1 << 62
 
@@ -147,14 +149,17 @@ def pack_documents(
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, packer = encoding(ranks).encode_ordinary, Packer(size)
         sequence = TaskContext.get().partitionId() << 32
+        done = []
         for batch in batches:
-            done = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 ids = np.array([*encode(text.as_py() or ""), end_id], "<u4")
                 for window in packer.add(Piece(doc_id, 0, ids, len(ids))):
                     done.append((sequence, window))
                     sequence += 1
-            yield _rows(done, False, with_ids)
+                if len(done) > WINDOWS_AT_ONCE:
+                    yield _rows(done, False, with_ids)
+                    done = []
+        yield _rows(done, False, with_ids)
         yield _rows([(sequence + i, w) for i, w in enumerate(packer.open)], True, True)
 
     def merge(key: tuple, pieces: pa.Table) -> pa.Table:
