@@ -41,6 +41,7 @@ _WS = " \t\n\r\f"
 _NAME_END = re.compile(r"[\t\n\r\f />]")
 _ATTR_NAME_END = re.compile(r"[\t\n\r\f />=]")
 _UNQUOTED_END = re.compile(r"[\t\n\r\f >]")
+_COMMENT_END = re.compile("--!?>")
 _MARKUP = re.compile(r"<(?:(!--)|([!?])|(/)|([A-Za-z]))")
 
 
@@ -92,7 +93,8 @@ def _read_start_tag(s: str, i: int) -> tuple[str, list[tuple[str, str]], int]:
                 i = k
             value = unescape_attribute(value)
         attrs.append((key, value))
-    return name, attrs, n
+    # The document ends inside the tag, so it is no start tag.
+    return name, [], n
 
 
 def _end_of_raw_text(s: str, i: int, name: str) -> int:
@@ -122,11 +124,10 @@ def iter_links(markup: str) -> Iterator[tuple[str, str]]:
             if s.startswith("->", k):
                 i = k + 2
                 continue
-            ends = [e for e in (s.find("-->", k), s.find("--!>", k)) if e >= 0]
-            if not ends:
+            end = _COMMENT_END.search(s, k)
+            if end is None:
                 return
-            e = min(ends)
-            i = e + (3 if s.startswith("-->", e) else 4)
+            i = end.end()
         elif m.group(2) or m.group(3):
             # Declarations, processing instructions and end tags run to '>'.
             k = s.find(">", m.end())

@@ -423,6 +423,11 @@ _ENTITY = re.compile(r"&(#[xX][0-9a-fA-F]+;?|#[0-9]+;?|[A-Za-z0-9]+;?)")
 _HTML5 = html.entities.html5
 
 
+def _referenced(digits: str) -> str:
+    """The character of a numeric reference, like ``65`` or ``x41``."""
+    return chr(int(digits[1:], 16) if digits[0] in "xX" else int(digits))
+
+
 def unescape_attribute(value: str) -> str:
     """Decode character references the way an HTML tokenizer does in attributes.
 
@@ -435,7 +440,9 @@ def unescape_attribute(value: str) -> str:
     def repl(m: re.Match) -> str:
         name = m.group(1)
         if name[0] == "#":
-            return html.unescape(m.group(0))
+            # html.unescape drops references to control characters; they stand for
+            # themselves, and make the link invalid later on.
+            return html.unescape(m.group(0)) or _referenced(name[1:].rstrip(";"))
         if name[-1] != ";" and value[m.end() : m.end() + 1] == "=":
             return m.group(0)
         hit = _HTML5.get(name)

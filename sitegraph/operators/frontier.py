@@ -142,12 +142,9 @@ def next_batch(frontier: DataFrame, n: int | None = None) -> tuple[DataFrame, Da
 
 
 def flag_batch(frontier: DataFrame, n: int) -> DataFrame:
-    """The frontier with ``in_batch`` true for the next ``n`` rows.
-
-    The batch holds at most ``n`` URLs, so it is broadcast.
-    """
+    """The frontier with ``in_batch`` true for the next ``n`` rows."""
     batch, _ = next_batch(frontier, n)
-    chosen = F.broadcast(batch.select("url", F.lit(True).alias("in_batch")))
+    chosen = batch.select("url", F.lit(True).alias("in_batch"))
     flagged = frontier.join(chosen, "url", "left")
     return flagged.select(*FRONTIER_COLUMNS, F.coalesce("in_batch", F.lit(False)).alias("in_batch"))
 

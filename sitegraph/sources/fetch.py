@@ -65,7 +65,7 @@ def _fetcher(timeout_s: float, session_factory: Callable[[], object]):
                     err = None
                 except Exception as exc:
                     status = ctype = loc = body = None
-                    err = f"{type(exc).__name__}: {exc}"[:500]
+                    err = f"{type(exc).__name__}: {exc}"
                 out["status"].append(status)
                 out["content_type"].append(ctype)
                 out["location"].append(loc)
