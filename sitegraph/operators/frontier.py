@@ -26,8 +26,10 @@ def batch_order() -> list:
 
 def seed_rejections(seeds: DataFrame) -> DataFrame:
     """Seed rows that cannot start a crawl, with the first reason that
-    applies: null, blank, unparseable, relative or no_host."""
-    checked = seeds.select("url", urls.seed_problem("url").alias("reason"))
+    applies: null, blank, unparseable, relative or no_host.  A host whose Punycode
+    cannot be decoded names no site, so its URL counts as unparseable."""
+    no_site = F.when(urls.key_and_site("url")["site"].isNull(), F.lit("unparseable"))
+    checked = seeds.select("url", F.coalesce(urls.seed_problem("url"), no_site).alias("reason"))
     return checked.filter(F.col("reason").isNotNull())
 
 

@@ -53,8 +53,14 @@ def stored_documents(classified: DataFrame) -> DataFrame:
     ``url`` is the requested key, ``body`` the final response's bytes.
     """
     docs = classified.filter(F.col("outcome") == "stored")
+    return attempts(docs.withColumn("status", F.lit(None).cast("int"))).select(*STORED_COLUMNS)
+
+
+def attempts(classified: DataFrame) -> DataFrame:
+    """Every row of a classified fetch with the columns of the documents table,
+    ``outcome`` and ``status``; only stored rows keep their body."""
     sp = urls.storage_path("url")
-    pathed = docs.select(
+    pathed = classified.select(
         "url",
         "site",
         "depth",
@@ -63,13 +69,17 @@ def stored_documents(classified: DataFrame) -> DataFrame:
         sp["dir"].alias("dir"),
         sp["base_name"].alias("base_name"),
         media.ext_of("media_type").alias("ext"),
-        "body",
+        F.when(F.col("outcome") == "stored", F.col("body")).alias("body"),
+        "outcome",
+        "status",
     )
     return pathed.select(
         *STORED_COLUMNS[:7],
         urls.file_name_of("base_name", "ext").alias("file_name"),
         urls.has_marker_of("base_name").alias("has_marker"),
         "body",
+        "outcome",
+        "status",
     )
 
 

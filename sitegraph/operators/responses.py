@@ -35,40 +35,35 @@ def responses_quarantine(web: DataFrame) -> DataFrame:
     return rows.select("url", "status", reason.alias("reason")).filter(F.col("reason").isNotNull())
 
 
-def ingest_responses(web: DataFrame) -> DataFrame:
+# What jobs need that ask how a URL answers but not what is on the page.
+HEAD_COLUMNS = ["url", "status", "content_type", "location"]
+PAGE_COLUMNS = [*HEAD_COLUMNS, "body"]
+
+
+def ingest_responses(web: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per crawl key: the smallest URL spelling wins.
 
     Exact repeats count once; rows that cannot be keyed are left out (see
-    :func:`responses_quarantine`).  ``n_spellings`` counts the distinct URL
-    spellings of the key.  The result is hash-partitioned by ``key``.
+    :func:`responses_quarantine`).  The result is hash-partitioned by ``key``.
+    ``columns``, which start with ``url``, are all that is read and shuffled:
+    :data:`HEAD_COLUMNS` leave the bodies where they are.  Without them the whole
+    row comes, and ``n_spellings``, the number of distinct URLs with the key.
 
     The winner is the smallest ``struct(url, ...)`` of the key, in one
     aggregate combined map-side: repeated captures of one URL collapse in
     each task before the shuffle, so a URL captured very many times never
     gathers its copies in one task, and the URL keys are computed once.
-    The spelling count keeps the set of distinct spellings of a key, which
-    stays small (case, default port and escape variants of one URL).
     """
-    keyed = with_keys(web).filter(F.col("key").isNotNull() & (F.col("key_host") != ""))
-    cols = ["url", "status", "content_type", "location", "body", "fetched_at"]
+    cols = columns or [*PAGE_COLUMNS, "fetched_at"]
+    keyed = with_keys(web.select(*cols)).filter(F.col("key").isNotNull() & (F.col("key_host") != ""))
     # Grouped by the key alone (its site is a function of it), so the
     # result is hash-partitioned by key for the lookups that follow.
     best = keyed.groupBy("key").agg(
         F.min("key_site").alias("site"),
         F.min(F.struct(*cols)).alias("_w"),
-        F.size(F.collect_set("url")).cast("long").alias("n_spellings"),
-    )
-    return best.select(
-        "key",
-        "_w.url",
-        "site",
-        "_w.status",
-        "_w.content_type",
-        "_w.location",
-        "_w.body",
-        "_w.fetched_at",
-        "n_spellings",
+        *([] if columns else [F.countDistinct("url").alias("n_spellings")]),
     )
+    return best.select("key", "_w.url", "site", *[f"_w.{c}" for c in cols[1:]], *best.columns[3:])
 
 
 def filter_ok_status(df: DataFrame) -> DataFrame:
@@ -191,26 +186,26 @@ _REDIRECT_ERRORS = {
 def fetchable(responses: DataFrame, chains: DataFrame | None = None) -> DataFrame:
     """What a request for each key returns once redirects are followed.
 
+    Only the response columns that ``responses`` has are returned.
+
     One row per key: ``url`` (the key), the final ``status``,
     ``content_type``, ``location`` and ``body``, and ``error`` for a
     broken chain.  Redirects keep their requested key.
     """
     if chains is None:
         chains = redirect_chains(responses)
+    own = [c for c in RESPONSE_COLUMNS if c in responses.columns]
     plain = responses.filter(~media.is_redirect("status")).select(
-        F.col("key").alias("url"), *RESPONSE_COLUMNS, F.lit(None).cast("string").alias("error")
+        F.col("key").alias("url"), *own, F.lit(None).cast("string").alias("error")
     )
     ok = chains.filter(F.col("outcome") == "ok").select("url", F.col("final_url").alias("key"))
-    followed = ok.join(responses.select("key", *RESPONSE_COLUMNS), "key", "inner").select(
-        "url", *RESPONSE_COLUMNS, F.lit(None).cast("string").alias("error")
+    followed = ok.join(responses.select("key", *own), "key", "inner").select(
+        "url", *own, F.lit(None).cast("string").alias("error")
     )
     err = F.create_map(*[F.lit(x) for kv in _REDIRECT_ERRORS.items() for x in kv])
     broken = chains.filter(F.col("outcome") != "ok").select(
         "url",
-        F.lit(None).cast("int").alias("status"),
-        F.lit(None).cast("string").alias("content_type"),
-        F.lit(None).cast("string").alias("location"),
-        F.lit(None).cast("binary").alias("body"),
+        *[F.lit(None).cast(responses.schema[c].dataType).alias(c) for c in own],
         F.element_at(err, F.col("outcome")).alias("error"),
     )
     return plain.unionByName(followed).unionByName(broken)

@@ -29,6 +29,7 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from sitegraph.functions import media, urls
 from sitegraph.operators import frontier as fr
@@ -38,6 +39,8 @@ from sitegraph.sources.tables import FRONTIER, OUTCOMES, STORED
 
 Fetch = Callable[[DataFrame], DataFrame]
 
+# A round's attempted URLs: the documents table's columns, outcome and status.
+ATTEMPTS = StructType([*STORED.fields, StructField("outcome", StringType()), StructField("status", IntegerType())])
 OUTCOME_COLUMNS = ["url", "site", "depth", "outcome", "status", "media_type"]
 
 
@@ -59,9 +62,13 @@ def captured_web(web_responses: DataFrame) -> DataFrame:
 
     One row per crawl key with what a request for it returns.  The table is
     hash-partitioned by ``url`` and persisted, so each round's lookup only
-    shuffles that round's frontier.
+    shuffles that round's frontier.  Bodies that no crawl stores (images,
+    error pages) are dropped before anything moves.  Call ``unpersist`` on the
+    result when the crawl is over.
     """
-    keyed = responses.ingest_responses(web_responses)
+    storable = media.is_ok_status("status") & media.ext_of(media.media_type_of("content_type")).isNotNull()
+    web_responses = web_responses.withColumn("body", F.when(storable, F.col("body")))
+    keyed = responses.ingest_responses(web_responses, responses.PAGE_COLUMNS)
     keyed = keyed.persist(StorageLevel.MEMORY_AND_DISK)
     chains = responses.redirect_chains(keyed)
     web = responses.fetchable_by_key(keyed, chains).persist(StorageLevel.MEMORY_AND_DISK)
@@ -214,22 +221,21 @@ def run_rounds(spark: SparkSession, state_dir: str, fetch: Fetch, max_rounds: in
         if files is not None:
             batch, on_disk = _skip_on_disk(batch, files)
 
-        classified = responses.classify(fetch(batch)).persist(StorageLevel.MEMORY_AND_DISK)
-        outcomes = classified.select(*OUTCOME_COLUMNS)
+        # What the fetch returns is written once and only read from there on, so
+        # no URL is requested again and outcomes and documents always agree.
+        attempts = layout.attempts(responses.classify(fetch(batch)))
         if on_disk is not None:
-            outcomes = outcomes.unionByName(on_disk)
-        stored_path = _p(state_dir, "stored", f"step={step}")
-        _write(layout.stored_documents(classified), stored_path, ["site_folder"])
-        _write(outcomes, _p(state_dir, "outcomes", f"step={step}"))
-        classified.unpersist()
+            attempts = attempts.unionByName(on_disk, allowMissingColumns=True)
+        attempts_path = _p(state_dir, "attempts", f"step={step}")
+        _write(attempts, attempts_path)
 
         if max_depth is None or depth < max_depth:
-            stored = _read(spark, stored_path, STORED)
-            pages = stored.filter(F.col("media_type") == media.HTML).select("url", "site", "depth", "body")
+            attempts = _read(spark, attempts_path, ATTEMPTS)
+            pages = attempts.filter((F.col("outcome") == "stored") & (F.col("media_type") == media.HTML)).select("url", "site", "depth", "body")
             found = fr.dedupe_urls(discover(pages))
             known = (
                 _read(spark, _p(state_dir, "known0"), "url string")
-                .unionByName(_read_steps(spark, _p(state_dir, "outcomes"), OUTCOMES, [*done, step]).select("url"))
+                .unionByName(_read_steps(spark, _p(state_dir, "attempts"), ATTEMPTS, [*done, step]).select("url"))
                 .unionByName(pending.select("url"))
             )
             new = found.join(known, "url", "left_anti")
@@ -249,12 +255,9 @@ def crawl_result(spark: SparkSession, state_dir: str) -> CrawlResult:
     """Outcomes and stored documents of every committed round."""
     steps = committed_steps(spark, state_dir)
     kept = _read(spark, _p(state_dir, "kept_outcomes"), OUTCOMES)
-    outcomes = kept.unionByName(
-        _read_steps(spark, _p(state_dir, "outcomes"), OUTCOMES, steps).select(*OUTCOME_COLUMNS)
-    )
-    stored = _read_steps(
-        spark, _p(state_dir, "stored"), STORED, steps
-    ).select(*layout.STORED_COLUMNS)
+    attempts = _read_steps(spark, _p(state_dir, "attempts"), ATTEMPTS, steps)
+    outcomes = kept.unionByName(attempts.select(*OUTCOME_COLUMNS))
+    stored = attempts.filter(F.col("outcome") == "stored").select(*layout.STORED_COLUMNS)
     return CrawlResult(outcomes=outcomes, stored=stored, state_dir=state_dir)
 
 

@@ -36,7 +36,10 @@ def full_crawl(
     seeds = fr.seed_frontier(read_table(spark, tables_dir, "crawl_seeds"))
     files = read_table(spark, tables_dir, "mirror_files") if with_mirror else None
     state = new_work_dir(spark, "crawl")
-    return cr.crawl(spark, seeds, cr.lookup_fetch(web), state, files=files, max_depth=max_depth)
+    try:
+        return cr.crawl(spark, seeds, cr.lookup_fetch(web), state, files=files, max_depth=max_depth)
+    finally:
+        web.unpersist()
 
 
 def crawl_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,7 +96,7 @@ def orphan_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Captured pages of seeded sites that a crawl from the seeds never
     requests."""
     web = read_table(spark, tables_dir, "web_responses")
-    keyed = responses.ingest_responses(web)
+    keyed = responses.ingest_responses(web, responses.HEAD_COLUMNS)
     seeds = fr.seed_frontier(read_table(spark, tables_dir, "crawl_seeds"))
     attempted = crawl_sites(spark, tables_dir).select("url")
     seeded = keyed.join(seeds.select("site").distinct(), "site", "left_semi")
@@ -143,16 +146,18 @@ def crawl_to_mirror(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _resume(spark: SparkSession, tables_dir: str, retry_failed: bool) -> DataFrame:
     web = cr.captured_web(read_table(spark, tables_dir, "web_responses"))
     state = new_work_dir(spark, "resume")
-    result = cr.resume_crawl(
-        spark,
-        read_table(spark, tables_dir, "crawl_frontier"),
-        read_table(spark, tables_dir, "processed_urls"),
-        read_table(spark, tables_dir, "crawl_outcomes"),
-        cr.lookup_fetch(web),
-        state,
-        retry_failed=retry_failed,
-    )
-    return result.outcomes
+    try:
+        return cr.resume_crawl(
+            spark,
+            read_table(spark, tables_dir, "crawl_frontier"),
+            read_table(spark, tables_dir, "processed_urls"),
+            read_table(spark, tables_dir, "crawl_outcomes"),
+            cr.lookup_fetch(web),
+            state,
+            retry_failed=retry_failed,
+        ).outcomes
+    finally:
+        web.unpersist()
 
 
 def resume_crawl(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -128,7 +128,7 @@ def responses_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scheme_host_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys that collide once scheme and one leading ``www.`` are ignored."""
-    keys = responses.ingest_responses(_web(spark, tables_dir)).select("key")
+    keys = responses.ingest_responses(_web(spark, tables_dir), ["url"]).select("key")
     keys = keys.withColumn("variant_of", F.regexp_replace("key", r"^[a-z][a-z0-9+.\-]*://(www\.)?", ""))
     counts = keys.groupBy("variant_of").agg(F.count(F.lit(1)).alias("n_keys")).filter(F.col("n_keys") >= 2)
     return keys.join(counts, "variant_of").select("key", "variant_of", "n_keys")
@@ -163,12 +163,14 @@ def idn_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def media_type_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Captured responses per site, media type and status class."""
-    rows = _web(spark, tables_dir).dropDuplicates(["url"])
-    rows = rows.select(
+    sizes = _web(spark, tables_dir).select(
+        "url", "status", "content_type", F.coalesce(F.length("body"), F.lit(0)).cast("long").alias("_bytes")
+    )
+    rows = sizes.dropDuplicates(["url"]).select(
         urls.key_and_site("url")["site"].alias("site"),
         F.coalesce(media.media_type_of("content_type"), F.lit("")).alias("media_type"),
         F.concat(F.floor(F.col("status") / 100).cast("int").cast("string"), F.lit("xx")).alias("status_class"),
-        F.coalesce(F.length("body"), F.lit(0)).cast("long").alias("_bytes"),
+        "_bytes",
     )
     agg = rows.groupBy("site", "media_type", "status_class").agg(
         F.count(F.lit(1)).alias("n_urls"), F.sum("_bytes").alias("n_bytes")
@@ -181,18 +183,19 @@ def media_type_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exact_duplicate_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """URLs of one site serving byte-identical non-empty bodies.
 
-    Bodies are grouped by SHA-256 and length, so only digests are shuffled.
+    Bodies are grouped by SHA-256 and length, so only digests are shuffled.  A
+    key captured under several spellings counts with its smallest one.
     """
     keyed = responses.with_keys(_web(spark, tables_dir)).filter(
         F.col("key").isNotNull() & (F.col("key_host") != "")
     )
     ok = keyed.filter(media.is_ok_status("status") & F.col("body").isNotNull() & (F.length("body") > 0))
-    docs = ok.select(
-        F.col("key").alias("url"),
-        F.col("key_site").alias("site"),
-        F.sha2("body", 256).alias("_digest"),
-        F.length("body").cast("long").alias("n_bytes"),
-    ).distinct()
+    digests = ok.select(
+        "key", "key_site", "url", F.sha2("body", 256).alias("_digest"), F.length("body").cast("long").alias("n_bytes")
+    )
+    docs = digests.groupBy("key").agg(
+        F.min("key_site").alias("site"), F.min(F.struct("url", "_digest", "n_bytes")).alias("_w")
+    ).select(F.col("key").alias("url"), "site", "_w._digest", "_w.n_bytes")
     groups = docs.groupBy("site", "_digest", "n_bytes").agg(
         F.countDistinct("url").alias("n_urls"), F.min("url").alias("group_id")
     )
@@ -216,20 +219,20 @@ def unsafe_storage_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lookup_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each saved frontier row with its captured response."""
-    keyed = responses.ingest_responses(_web(spark, tables_dir))
+    keyed = responses.ingest_responses(_web(spark, tables_dir), responses.PAGE_COLUMNS)
     return responses.lookup_responses(read_table(spark, tables_dir, "crawl_frontier"), keyed)
 
 
 def follow_redirects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Frontier lookups with redirects followed to the end of their chain."""
-    keyed = responses.ingest_responses(_web(spark, tables_dir))
+    keyed = responses.ingest_responses(_web(spark, tables_dir), responses.PAGE_COLUMNS)
     fetched = responses.lookup_responses(read_table(spark, tables_dir, "crawl_frontier"), keyed)
     return responses.follow_redirects(fetched, keyed)
 
 
 def redirect_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The end, length and outcome of every captured redirect chain."""
-    return responses.redirect_chains(responses.ingest_responses(_web(spark, tables_dir)))
+    return responses.redirect_chains(responses.ingest_responses(_web(spark, tables_dir), responses.HEAD_COLUMNS))
 
 
 def redirect_off_site(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -245,7 +248,7 @@ def broken_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Same-site links whose target is missing, breaks in a redirect chain,
     or ends with a status outside 200-399."""
     web = _web(spark, tables_dir)
-    keyed = responses.ingest_responses(web)
+    keyed = responses.ingest_responses(web, responses.HEAD_COLUMNS)
     edges = links.link_graph(links.all_links(links.captured_pages(web))).filter(F.col("same_site"))
     pairs = edges.groupBy("parent_url", "target").agg(F.count(F.lit(1)).alias("n_links"))
     final = responses.fetchable(keyed).select(
@@ -395,16 +398,12 @@ def dead_end_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
         .select(F.col("url").alias("parent_url"), urls.crawl_key("url").alias("url"))
         .filter(F.col("url").isNotNull() & (F.coalesce(urls.url_host("url"), F.lit("")) != ""))
     )
-    found = links.all_links(pages)
-    g = links.link_graph(found)
-    lk = found.groupBy("parent_url").agg(F.count(F.lit(1)).alias("n_links"))
-    follow = (
-        g.withColumn("_page", urls.crawl_key("parent_url"))
-        .filter(F.col("same_site") & (F.col("target") != F.col("_page")))
-        .groupBy("parent_url")
-        .agg(F.count(F.lit(1)).alias("_n_follow"))
+    found = links.with_link_sites(links.all_links(pages))
+    leads_on = (F.col("source_site") == F.col("target_site")) & (F.col("target") != F.col("_page"))
+    per_page = found.withColumn("_page", urls.crawl_key("parent_url")).groupBy("parent_url").agg(
+        F.count(F.lit(1)).alias("n_links"), F.count(F.when(leads_on, True)).alias("_n_follow")
     )
-    joined = keyed_pages.join(lk, "parent_url", "left").join(follow, "parent_url", "left")
+    joined = keyed_pages.join(per_page, "parent_url", "left")
     by_key = joined.groupBy("url").agg(
         F.sum(F.coalesce("n_links", F.lit(0))).cast("long").alias("n_links"),
         F.sum(F.coalesce("_n_follow", F.lit(0))).alias("_n_follow"),

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sitegraph.functions.media import TEXT_TYPE_EXTENSIONS
 from sitegraph.sources.tables import FETCHED
 
 READ_CHUNK = 1 << 16
@@ -29,11 +30,22 @@ def _default_session():
     return s
 
 
+def _wanted(status: int, content_type: str | None) -> bool:
+    """Whether a crawl stores such a response."""
+    media_type = (content_type or "").split(";")[0].strip().lower()
+    return 200 <= status <= 299 and media_type in TEXT_TYPE_EXTENSIONS
+
+
 def _get(session, url: str, timeout_s: float):
-    """One GET with a deadline over the whole exchange."""
+    """One GET with a deadline over the whole exchange.
+
+    The body of a response that a crawl would not store is not read.
+    """
     deadline = time.monotonic() + timeout_s
     resp = session.get(url, timeout=timeout_s, stream=True, allow_redirects=True)
     try:
+        if not _wanted(resp.status_code, resp.headers.get("Content-Type")):
+            return resp.status_code, resp.headers.get("Content-Type"), resp.headers.get("Location"), None
         chunks = []
         for chunk in resp.iter_content(READ_CHUNK):
             chunks.append(chunk)
@@ -45,11 +57,12 @@ def _get(session, url: str, timeout_s: float):
         resp.close()
 
 
-def _fetcher(timeout_s: float, session_factory: Callable[[], object]):
+def _fetcher(timeout_s: float, session_factory: Callable[[], object], pause_s: float):
     names = [f.name for f in FETCHED.fields]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sessions: dict[str, object] = {}
+        free_at: dict[str, float] = {}
         for batch in batches:
             cols = batch.to_pydict()
             out = {n: [] for n in names}
@@ -60,6 +73,8 @@ def _fetcher(timeout_s: float, session_factory: Callable[[], object]):
                 sess = sessions.get(site)
                 if sess is None:
                     sess = sessions[site] = session_factory()
+                time.sleep(max(0.0, free_at.get(site, 0.0) - time.monotonic()))
+                free_at[site] = time.monotonic() + pause_s
                 try:
                     status, ctype, loc, body = _get(sess, url, timeout_s)
                     err = None
@@ -92,16 +107,19 @@ def fetch_urls(
     session_factory: Callable[[], object] | None = None,
     salts: int = 4,
     partitions: int | None = None,
+    pause_s: float = 0.2,
 ) -> DataFrame:
     """GET every frontier URL; returns the frontier columns with
     ``status, content_type, location, body, error``.
 
     ``session_factory`` builds a ``requests``-like session (tests pass a
-    fake one); ``salts`` is the most tasks that hit one site at once.
+    fake one); ``salts`` is the most tasks that hit one site at once, and each
+    leaves ``pause_s`` between the starts of two requests to it.  ``body`` is NULL
+    unless the response has a success status and a text media type.
     """
     factory = session_factory or _default_session
     n = partitions or frontier.sparkSession.sparkContext.defaultParallelism
     spread = frontier.select("url", "site", "depth", "parent_url", "pos").repartition(
         n, "site", (F.abs(F.xxhash64("url")) % salts)
     )
-    return spread.mapInArrow(_fetcher(timeout_s, factory), FETCHED)
+    return spread.mapInArrow(_fetcher(timeout_s, factory, pause_s), FETCHED)

@@ -61,22 +61,20 @@ def table_path(tables_dir: str, name: str) -> str:
 
 # Tables whose rows go through Python (URL keys, HTML links) right after the
 # scan; they must reach every core.
+SCAN_PARTITIONS = "spark.sitegraph.scanPartitions"
 WIDE_TABLES = frozenset(["web_responses"])
 
 
 def spread_over_cores(df: DataFrame) -> DataFrame:
-    """``df`` with at least one partition per core.
+    """``df`` dealt round-robin over :data:`SCAN_PARTITIONS` partitions, if set.
 
     A table stored as a few large row groups scans as a few partitions, and
     the per-row Python steps that follow would run on that many cores only.
-    Such a scan is dealt round-robin over the cores; a scan that already
-    has enough partitions (the usual case for a large table of many files)
-    is returned as it is, without a shuffle.
+    A session for small inputs sets the number; for tables of many files,
+    where dealing would move the whole capture, it stays unset.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+    partitions = df.sparkSession.conf.get(SCAN_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

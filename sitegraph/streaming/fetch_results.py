@@ -69,7 +69,7 @@ def ok_html(stream: DataFrame) -> DataFrame:
 def stream_links(stream: DataFrame) -> DataFrame:
     """Link edges of streamed HTML pages: ``parent_url, fetched_at, pos,
     tag, href, url, target``."""
-    pages = ok_html(dedupe_fetched(stream)).select(F.col("url").alias("parent_url"), "fetched_at", "body")
+    pages = dedupe_fetched(ok_html(stream)).select(F.col("url").alias("parent_url"), "fetched_at", "body")
     return links.page_links(pages, "parent_url", "body", keep=["parent_url", "fetched_at"])
 
 

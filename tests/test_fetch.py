@@ -11,6 +11,7 @@ import sys
 from pyspark import cloudpickle
 
 from sitegraph.operators import frontier as fr
+from sitegraph.plans import crawl
 from sitegraph.sources import fetch
 
 # The fake session lives in this test module, which the Python workers
@@ -96,3 +97,46 @@ def test_one_session_per_site_and_task(spark):
     got = fetch.fetch_urls(seeds, timeout_s=1.0, session_factory=_fake_session_factory, salts=1, partitions=3)
     calls = sorted(int(bytes(r["body"]).decode()[:-4].rsplit(" ", 1)[1]) for r in got.collect())
     assert calls == [1, 2, 3, 4, 5, 6]
+
+
+def _fake_site_factory():
+    """A made-up site: two pages, an image and a missing page."""
+
+    class Answer:
+        def __init__(self, status, ctype, body):
+            self.status_code, self.headers, self._body = status, {"Content-Type": ctype}, body
+
+        def iter_content(self, n):
+            if self._body is None:
+                raise AssertionError("the body of a rejected response was read")
+            yield self._body
+
+        def close(self):
+            pass
+
+    class Site:
+        def get(self, url, timeout, stream, allow_redirects):
+            pages = {
+                "https://live.example/": Answer(200, "text/html", b'<a href="/b">b</a><a href="/no">n</a><link href="/i.png">'),
+                "https://live.example/b": Answer(200, "text/html", b'<a href="/">home</a><a href="https://other.example/">o</a>'),
+                "https://live.example/i.png": Answer(200, "image/png", None),
+            }
+            return pages.get(url, Answer(404, "text/html", None))
+
+    return Site()
+
+
+def test_live_crawl_requests_links_and_reads_only_documents(spark, work_dir):
+    seeds = fr.seed_frontier(spark.createDataFrame([("https://live.example",)], "url string"))
+
+    def live(batch):
+        return fetch.fetch_urls(batch, session_factory=_fake_site_factory, partitions=2, pause_s=0.0)
+
+    result = crawl.crawl(spark, seeds, live, work_dir)
+    assert {(r["url"], r["depth"], r["outcome"]) for r in result.outcomes.collect()} == {
+        ("https://live.example/", 0, "stored"),
+        ("https://live.example/b", 1, "stored"),
+        ("https://live.example/no", 1, "bad_status"),
+        ("https://live.example/i.png", 1, "bad_type"),
+    }
+    assert {r["url"] for r in result.stored.collect()} == {"https://live.example/", "https://live.example/b"}
