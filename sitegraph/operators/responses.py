@@ -66,6 +66,37 @@ def ingest_responses(web: DataFrame, columns: list[str] | None = None) -> DataFr
     return best.select("key", "_w.url", "site", *[f"_w.{c}" for c in cols[1:]], *best.columns[3:])
 
 
+def refresh(captured: DataFrame, fetched: DataFrame) -> DataFrame:
+    """Captured responses with newer fetch results in their place.
+
+    ``captured`` is the keyed table, ``fetched`` raw fetch results; failed ones are
+    ignored.  Per key the latest result counts, then the smallest URL.  ``change`` is
+    ``new``, ``kept`` (the captured row is as late), ``unchanged`` or ``changed``.
+    """
+    rest = ["status", "content_type", "location", "body", "fetched_at"]
+    answered = with_keys(fetched.filter(F.col("error").isNull() & F.col("status").isNotNull()).select("url", *rest))
+    latest_first = (-F.unix_micros("fetched_at")).alias("order")
+    latest = answered.filter(F.col("key").isNotNull() & (F.col("key_host") != "")).groupBy("key").agg(
+        F.min("key_site").alias("site"), F.min(F.struct(latest_first, "url", *rest)).alias("new"))
+    both = captured.select("key", F.col("site").alias("old_site"), F.struct("url", *rest).alias("old")).join(
+        latest, "key", "full")
+    taken = F.col("new").isNotNull() & (F.col("old").isNull() | F.coalesce(
+        F.col("new.fetched_at") > F.col("old.fetched_at"), F.col("old.fetched_at").isNull()))
+
+    def body(row: str) -> Column:
+        return F.coalesce(F.col(f"{row}.body"), F.lit(b""))
+
+    same = (
+        F.col("new.status").eqNullSafe(F.col("old.status")) & F.col("new.location").eqNullSafe(F.col("old.location"))
+        & (body("new") == body("old"))
+    )
+    change = (
+        F.when(F.col("old").isNull(), "new").when(~taken, "kept").when(same, "unchanged").otherwise("changed")
+    )
+    own = [F.when(taken, F.col(f"new.{c}")).otherwise(F.col(f"old.{c}")).alias(c) for c in ("url", *rest)]
+    return both.select("key", own[0], F.coalesce("old_site", "site").alias("site"), *own[1:], change.alias("change"))
+
+
 def filter_ok_status(df: DataFrame) -> DataFrame:
     """Rows with a success status (200 to 299)."""
     return df.filter(media.is_ok_status("status"))

@@ -44,6 +44,8 @@ STORED = _schema(
     ("base_name", S), ("file_name", S), ("has_marker", B), ("body", BIN),
 )
 
+STORED_XML = _schema(("url", S), ("media_type", S), ("body", BIN))
+
 SCHEMAS = {
     "web_responses": WEB_RESPONSES,
     "crawl_seeds": CRAWL_SEEDS,
@@ -52,6 +54,7 @@ SCHEMAS = {
     "crawl_outcomes": OUTCOMES,
     "mirror_files": MIRROR_FILES,
     "fetch_stream": FETCH_STREAM,
+    "stored_xml": STORED_XML,
 }
 
 
