@@ -14,7 +14,6 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,13 +72,10 @@ def train(labelled: DataFrame, languages: Sequence[str] = LANGUAGES) -> np.ndarr
 def with_likelihoods(docs: DataFrame, text: str, model: np.ndarray, clean: re.Pattern | None = None) -> DataFrame:
     """Add ``likelihoods``, one log-likelihood per language; null without letters.
 
-    ``text`` names a column or a field of one, like ``own.text``.  What ``clean``
-    matches, such as markup, is no text.
+    What ``clean`` matches, such as markup, is no text.  Only ``text`` goes to
+    Python and only the numbers come back.
     """
-    schema = docs.withColumn("likelihoods", F.lit(None).cast("array<double>")).schema
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    name, *fields = text.split(".")
-    position = docs.columns.index(name)
 
     def score(value: str | None) -> list[float] | None:
         grams = trigrams(clean.sub(" ", value or "") if clean else value)
@@ -87,13 +83,11 @@ def with_likelihoods(docs: DataFrame, text: str, model: np.ndarray, clean: re.Pa
             return None
         return (shared.value[grams].mean(0, dtype=np.float64) * min(len(grams), MOST_EVIDENCE)).tolist()
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = pc.struct_field(batch.column(position), fields) if fields else batch.column(position)
-            scores = pa.array([score(t.as_py()) for t in texts], pa.list_(pa.float64()))
-            yield pa.RecordBatch.from_arrays([*batch.columns, scores], names=[*batch.schema.names, "likelihoods"])
+    @F.arrow_udf("array<double>")
+    def scores(texts: pa.Array) -> pa.Array:
+        return pa.array([score(t.as_py()) for t in texts], pa.list_(pa.float64()))
 
-    return docs.mapInArrow(add, schema)
+    return docs.withColumn("likelihoods", scores.asNondeterministic()(F.col(text)))
 
 
 def _shares(likelihoods: Column) -> Column:
@@ -163,8 +157,10 @@ def in_known_language(docs: DataFrame) -> DataFrame:
     texts = with_likelihoods(docs.select(
         own, F.col("lang").alias("declared"), F.lit("").alias("suffix"), F.col("source").alias("host")
     ), "own.text", model)
-    evidence = saved(texts.drop("own"), "evidence")
-    known = fuse(texts, evidence).where(F.col("confidence") >= LEAST_CONFIDENCE)
+    evidence = with_likelihoods(docs.select(
+        "text", F.col("lang").alias("declared"), F.lit("").alias("suffix"), F.col("source").alias("host")
+    ), "text", model).drop("text")
+    known = fuse(texts, saved(evidence, "evidence")).where(F.col("confidence") >= LEAST_CONFIDENCE)
     return known.select(F.col("own").withField("lang", F.col("language")).alias("own")).select("own.*")
 
 

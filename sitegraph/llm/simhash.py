@@ -12,7 +12,6 @@ pairs of tiles are skipped without losing a link.
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -48,17 +47,12 @@ def fingerprint(text: str | None, shingle: int) -> int:
 
 def with_fingerprint(docs: DataFrame, text: str, shingle: int, name: str = "fingerprint") -> DataFrame:
     """``docs`` with the fingerprint of column ``text`` in the new column ``name``."""
-    schema = docs.select("*", F.lit(0).cast("long").alias(name)).schema
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [fingerprint(t.as_py(), shingle) for t in batch.column(position)]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(found, pa.int64())], names=[*batch.schema.names, name]
-            )
+    @F.arrow_udf("long")
+    def fingerprints(texts: pa.Array) -> pa.Array:
+        return pa.array([fingerprint(t.as_py(), shingle) for t in texts], pa.int64())
 
-    position = docs.columns.index(text)
-    return docs.mapInArrow(add, schema)
+    return docs.withColumn(name, fingerprints.asNondeterministic()(F.col(text)))
 
 
 def _neighbours(max_bits: int) -> list[list[int]]:
