@@ -6,7 +6,8 @@ compared exactly, tile against tile, with numpy's exclusive-or and bit
 counts.  A tile holds the fingerprints with the same bit counts in each of
 four quarters: two fingerprints that differ in ``r`` bits differ by at most
 ``r`` in the sum of these counts, so only neighbouring tiles meet and all other
-pairs of tiles are skipped without losing a link.
+pairs of tiles are skipped without losing a link.  Large tiles are cut into parts,
+and every two parts meet in a task of their own.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from sitegraph.llm.components import Forest, connected_components
 QUARTERS = 4
 HASH_SEED = 42
 PAIRS_AT_ONCE = 1 << 22
+# Fingerprints in one part of a tile; two parts meet in a task.
+PART_ROWS = 1 << 16
 
 
 def fingerprint(text: str | None, shingle: int) -> int:
@@ -66,8 +69,8 @@ def fingerprint_links(prints: DataFrame, max_bits: int) -> DataFrame:
     """Links ``a, b`` that join all fingerprints within ``max_bits`` bits.
 
     ``prints`` has one row per distinct ``fingerprint``.  Of the links within
-    a tile only a spanning forest is returned: enough for the components, and
-    never more rows than the tile has fingerprints.
+    a task only a spanning forest is returned: enough for the components, and
+    never more rows than the task has fingerprints.
     """
     counts = F.array(*(
         F.bit_count(F.shiftrightunsigned("fingerprint", 64 // QUARTERS * i).bitwiseAND((1 << 64 // QUARTERS) - 1))
@@ -79,6 +82,13 @@ def fingerprint_links(prints: DataFrame, max_bits: int) -> DataFrame:
         F.zip_with("counts", "offset", lambda c, o: (c + o).cast("string")).alias("tile"),
         F.forall("offset", lambda o: o == 0).alias("home"),
     ).withColumn("tile", F.array_join("tile", "."))
+    # At most 21 ** 4 tiles.  Those without fingerprints of their own compare nothing.
+    tiles = dealt.groupBy("tile").agg(
+        F.ceil(F.count("*") / PART_ROWS).alias("parts"), (F.bool_or("home") & (F.count("*") > 1)).alias("needed")
+    ).where("needed").drop("needed")
+    part, other = F.pmod(F.xxhash64("fingerprint"), F.col("parts")), F.col("other")
+    parted = dealt.join(F.broadcast(tiles), "tile").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    parted = parted.select("fingerprint", "home", "tile", F.least(part, other).alias("a"), F.greatest(part, other).alias("b"))
 
     def compare(tile: pa.Table) -> pa.Table:
         home = tile["home"].to_numpy()
@@ -94,7 +104,7 @@ def fingerprint_links(prints: DataFrame, max_bits: int) -> DataFrame:
         rows, roots = forest.links()
         return pa.table({"a": prints[rows].view("i8"), "b": prints[roots].view("i8")})
 
-    return dealt.groupBy("tile").applyInArrow(compare, "a long, b long")
+    return parted.groupBy("tile", "a", "b").applyInArrow(compare, "a long, b long")
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", max_bits: int = 2) -> DataFrame:

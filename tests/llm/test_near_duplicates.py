@@ -1,6 +1,7 @@
 from collections import Counter
 
 import numpy as np
+import pytest
 import xxhash
 
 from sitegraph.llm import embeddings, simhash
@@ -43,7 +44,9 @@ def test_fingerprint_groups_equal_brute_force(docs, rows):
     assert got == want
 
 
-def test_links_reach_across_tiles(spark):
+@pytest.mark.parametrize("part_rows", [simhash.PART_ROWS, 3])
+def test_links_reach_across_tiles_and_their_parts(spark, monkeypatch, part_rows):
+    monkeypatch.setattr(simhash, "PART_ROWS", part_rows)
     rng = np.random.default_rng(1)
     base = rng.integers(0, 2**63, 40, dtype=np.int64)
     chain = np.concatenate([base, base ^ 3, base ^ 15, base ^ (1 << 40), base ^ (7 << 20)])
