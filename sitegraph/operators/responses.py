@@ -15,6 +15,8 @@ from sitegraph.session import checkpoint_root
 
 # Redirect chains stop after this many requests, the first one included.
 MAX_REQUESTS = 10
+# Redirects to one page that a single task answers.
+REDIRECTS_PER_SHARE = 1000
 
 RESPONSE_COLUMNS = ["status", "content_type", "location", "body"]
 FRONTIER_COLUMNS = ["url", "site", "depth", "parent_url", "pos"]
@@ -214,6 +216,24 @@ _REDIRECT_ERRORS = {
 }
 
 
+def _redirect_answers(responses: DataFrame, chains: DataFrame, columns: list[str]) -> DataFrame:
+    """``url`` of every redirect that ends well, with the response it ends on.
+
+    A login page may answer for millions of URLs.  Each such URL gets its copy of the
+    body, so the URLs are dealt into shares of :data:`REDIRECTS_PER_SHARE` that
+    different tasks can answer.
+    """
+    ok = chains.filter(F.col("outcome") == "ok").select("url", "final_url")
+    shares = ok.groupBy("final_url").agg(F.ceil(F.count("*") / REDIRECTS_PER_SHARE).alias("_shares"))
+    asked = ok.join(shares, "final_url").select(
+        "url", "final_url", F.pmod(F.xxhash64("url"), F.col("_shares")).alias("_share")
+    )
+    answers = responses.select(F.col("key").alias("final_url"), *columns).join(shares, "final_url").select(
+        "final_url", *columns, F.explode(F.sequence(F.lit(0).cast("long"), F.col("_shares") - 1)).alias("_share")
+    )
+    return asked.join(answers, ["final_url", "_share"]).select("url", *columns)
+
+
 def fetchable(responses: DataFrame, chains: DataFrame | None = None) -> DataFrame:
     """What a request for each key returns once redirects are followed.
 
@@ -229,10 +249,7 @@ def fetchable(responses: DataFrame, chains: DataFrame | None = None) -> DataFram
     plain = responses.filter(~media.is_redirect("status")).select(
         F.col("key").alias("url"), *own, F.lit(None).cast("string").alias("error")
     )
-    ok = chains.filter(F.col("outcome") == "ok").select("url", F.col("final_url").alias("key"))
-    followed = ok.join(responses.select("key", *own), "key", "inner").select(
-        "url", *own, F.lit(None).cast("string").alias("error")
-    )
+    followed = _redirect_answers(responses, chains, own).withColumn("error", F.lit(None).cast("string"))
     err = F.create_map(*[F.lit(x) for kv in _REDIRECT_ERRORS.items() for x in kv])
     broken = chains.filter(F.col("outcome") != "ok").select(
         "url",
@@ -246,14 +263,11 @@ def fetchable_by_key(responses: DataFrame, chains: DataFrame) -> DataFrame:
     """Like :func:`fetchable`, built as one left join on ``key`` so the
     result keeps the hash partitioning of ``responses``; only the redirect
     rows move."""
-    ok = chains.filter(F.col("outcome") == "ok").select(F.col("url").alias("key"), "final_url")
-    finals = ok.join(
-        responses.select(
-            F.col("key").alias("final_url"), *[F.col(c).alias("_f_" + c) for c in RESPONSE_COLUMNS]
-        ),
-        "final_url",
-        "inner",
-    ).select("key", *["_f_" + c for c in RESPONSE_COLUMNS], F.lit(None).cast("string").alias("_f_error"))
+    finals = _redirect_answers(responses, chains, RESPONSE_COLUMNS).select(
+        F.col("url").alias("key"),
+        *[F.col(c).alias("_f_" + c) for c in RESPONSE_COLUMNS],
+        F.lit(None).cast("string").alias("_f_error"),
+    )
     err = F.create_map(*[F.lit(x) for kv in _REDIRECT_ERRORS.items() for x in kv])
     broken = chains.filter(F.col("outcome") != "ok").select(
         F.col("url").alias("key"),

@@ -2,7 +2,7 @@
 
 Rows are spread by ``(site, salt)``: each task keeps one HTTP session (and
 its cookies) per site, and the number of salts caps how many tasks request
-from one site at a time.  A failed request becomes a row with ``error``
+from one site at a time.  A task requests from several sites at once.  A failed request becomes a row with ``error``
 set; it never fails the job.  Spark may run a task again, so requests are
 at-least-once: callers that use the result twice should save it first.
 """
@@ -10,16 +10,21 @@ at-least-once: callers that use the result twice should save it first.
 from __future__ import annotations
 
 import time
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from sitegraph.functions.media import TEXT_TYPE_EXTENSIONS
 from sitegraph.sources.tables import FETCHED
 
 READ_CHUNK = 1 << 16
+# Bodies that a task gathers before it hands them on.
+BYTES_AT_ONCE = 16 << 20
 
 
 def _default_session():
@@ -57,46 +62,53 @@ def _get(session, url: str, timeout_s: float):
         resp.close()
 
 
-def _fetcher(timeout_s: float, session_factory: Callable[[], object], pause_s: float):
-    names = [f.name for f in FETCHED.fields]
+def _answer(session, row: dict, timeout_s: float, start_at: float) -> dict:
+    """``row`` with the response to its URL, requested no earlier than ``start_at``."""
+    time.sleep(max(0.0, start_at - time.monotonic()))
+    answer = dict.fromkeys(("status", "content_type", "location", "body", "error"))
+    try:
+        answer["status"], answer["content_type"], answer["location"], answer["body"] = _get(session, row["url"], timeout_s)
+    except Exception as exc:
+        answer["error"] = f"{type(exc).__name__}: {exc}"
+    return row | answer
+
+
+def _fetcher(timeout_s: float, session_factory: Callable[[], object], pause_s: float, requests_at_once: int):
+    schema = to_arrow_schema(FETCHED)
+
+    def answers(rows: list[dict], pool: ThreadPoolExecutor, sessions: dict, free_at: dict) -> Iterator[dict]:
+        """Request sites side by side, but the URLs of one site one after the other."""
+        queues: dict[str, deque[dict]] = {}
+        for row in rows:
+            queues.setdefault(row["site"], deque()).append(row)
+        idle, running = deque(queues), {}
+        while idle or running:
+            while idle and len(running) < requests_at_once:
+                site = idle.popleft()
+                if site not in sessions:
+                    sessions[site] = session_factory()
+                start_at = max(time.monotonic(), free_at.get(site, 0.0))
+                free_at[site] = start_at + pause_s
+                running[pool.submit(_answer, sessions[site], queues[site].popleft(), timeout_s, start_at)] = site
+            for finished in wait(running, return_when=FIRST_COMPLETED).done:
+                site = running.pop(finished)
+                if queues[site]:
+                    idle.append(site)
+                yield finished.result()
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sessions: dict[str, object] = {}
         free_at: dict[str, float] = {}
-        for batch in batches:
-            cols = batch.to_pydict()
-            out = {n: [] for n in names}
-            for i in range(batch.num_rows):
-                url, site = cols["url"][i], cols["site"][i]
-                for c in ("url", "site", "depth", "parent_url", "pos"):
-                    out[c].append(cols[c][i])
-                sess = sessions.get(site)
-                if sess is None:
-                    sess = sessions[site] = session_factory()
-                time.sleep(max(0.0, free_at.get(site, 0.0) - time.monotonic()))
-                free_at[site] = time.monotonic() + pause_s
-                try:
-                    status, ctype, loc, body = _get(sess, url, timeout_s)
-                    err = None
-                except Exception as exc:
-                    status = ctype = loc = body = None
-                    err = f"{type(exc).__name__}: {exc}"
-                out["status"].append(status)
-                out["content_type"].append(ctype)
-                out["location"].append(loc)
-                out["body"].append(body)
-                out["error"].append(err)
-            yield pa.RecordBatch.from_pydict(
-                out,
-                schema=pa.schema(
-                    [
-                        ("url", pa.string()), ("site", pa.string()), ("depth", pa.int32()),
-                        ("parent_url", pa.string()), ("pos", pa.int32()), ("status", pa.int32()),
-                        ("content_type", pa.string()), ("location", pa.string()), ("body", pa.binary()),
-                        ("error", pa.string()),
-                    ]
-                ),
-            )
+        with ThreadPoolExecutor(requests_at_once) as pool:
+            for batch in batches:
+                done, size = [], 0
+                for row in answers(batch.to_pylist(), pool, sessions, free_at):
+                    done.append(row)
+                    size += len(row["body"] or b"")
+                    if size > BYTES_AT_ONCE:
+                        yield pa.RecordBatch.from_pylist(done, schema)
+                        done, size = [], 0
+                yield pa.RecordBatch.from_pylist(done, schema)
 
     return run
 
@@ -108,13 +120,15 @@ def fetch_urls(
     salts: int = 4,
     partitions: int | None = None,
     pause_s: float = 0.2,
+    requests_at_once: int = 16,
 ) -> DataFrame:
     """GET every frontier URL; returns the frontier columns with
     ``status, content_type, location, body, error``.
 
     ``session_factory`` builds a ``requests``-like session (tests pass a
     fake one); ``salts`` is the most tasks that hit one site at once, and each
-    leaves ``pause_s`` between the starts of two requests to it.  ``body`` is NULL
+    leaves ``pause_s`` between the starts of two requests to it.  A task has up to
+    ``requests_at_once`` requests under way, each to another site.  ``body`` is NULL
     unless the response has a success status and a text media type.
     """
     factory = session_factory or _default_session
@@ -122,4 +136,4 @@ def fetch_urls(
     spread = frontier.select("url", "site", "depth", "parent_url", "pos").repartition(
         n, "site", (F.abs(F.xxhash64("url")) % salts)
     )
-    return spread.mapInArrow(_fetcher(timeout_s, factory, pause_s), FETCHED)
+    return spread.mapInArrow(_fetcher(timeout_s, factory, pause_s, requests_at_once), FETCHED)

@@ -1,57 +1,53 @@
 """List the documents already in a mirror on a shared file system.
 
 Spark's file sources skip names that start with ``_`` or ``.``, which would
-hide ``_index`` markers and temporary files, so the walk is done by hand on
-the executors.  The driver lists only the site folders; executors list each
-site's top level and then walk every sub-directory as its own task, so a
-site with most of the files is still spread over many tasks.
+hide ``_index`` markers and temporary files, so the executors list the
+directories themselves.  They go down one level at a time: the directories
+found on a level are dealt over all tasks before the next, so neither a site
+with most of the files nor one deep directory is left to a single task.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Iterator
+from functools import reduce
+from itertools import batched
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from sitegraph.session import ship_package
+from sitegraph.session import checkpoint_root, ship_package
 
-FILES_SCHEMA = "site_folder string, dir string, name string"
-_ITEM_SCHEMA = "site_folder string, dir string, name string, is_dir boolean"
+# ``name`` is NULL for a directory still to be listed, ``site_folder`` for the mirror's root.
+ENTRIES = "site_folder string, dir string, name string"
+ENTRIES_AT_ONCE = 10_000
 
 
-def _top_level(root: str):
-    def run(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            rows = []
-            for folder in frame["site_folder"]:
-                base = os.path.join(root, folder, "crawled")
-                if not os.path.isdir(base):
-                    continue
-                with os.scandir(base) as it:
-                    for e in it:
-                        if e.is_dir(follow_symlinks=False):
-                            rows.append((folder, e.name, "", True))
-                        elif e.is_file(follow_symlinks=False):
-                            rows.append((folder, "", e.name, False))
-            yield pd.DataFrame(rows, columns=["site_folder", "dir", "name", "is_dir"])
-
-    return run
+def _entries(root: str, site_folder: str | None, directory: str) -> Iterator[tuple[str, str, str | None]]:
+    """The files and directories right in one directory; links are neither."""
+    path = root if site_folder is None else os.path.join(root, site_folder, "crawled", directory)
+    if not os.path.isdir(path):
+        return
+    with os.scandir(path) as found:
+        for entry in found:
+            if entry.is_dir(follow_symlinks=False):
+                if site_folder is None:
+                    yield entry.name, "", None
+                else:
+                    yield site_folder, f"{directory}/{entry.name}".lstrip("/"), None
+            elif site_folder is not None and entry.is_file(follow_symlinks=False):
+                yield site_folder, directory, entry.name
 
 
-def _walk(root: str):
-    def run(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            rows = []
-            for folder, top in zip(frame["site_folder"], frame["dir"]):
-                base = os.path.join(root, folder, "crawled")
-                for dirpath, _dirs, names in os.walk(os.path.join(base, top)):
-                    rel = os.path.relpath(dirpath, base).replace(os.sep, "/")
-                    for n in names:
-                        if os.path.isfile(os.path.join(dirpath, n)):
-                            rows.append((folder, rel, n))
-            yield pd.DataFrame(rows, columns=["site_folder", "dir", "name"])
+def _lister(root: str):
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = zip(batch["site_folder"].to_pylist(), batch["dir"].to_pylist())
+            found = (entry for place in places for entry in _entries(root, *place))
+            for part in batched(found, ENTRIES_AT_ONCE):
+                columns = [pa.array(column, pa.string()) for column in zip(*part)]
+                yield pa.RecordBatch.from_arrays(columns, names=["site_folder", "dir", "name"])
 
     return run
 
@@ -61,15 +57,13 @@ def scan_mirror(spark: SparkSession, root: str, parallelism: int | None = None)
     folder, the ``/``-separated directory inside ``crawled`` (empty at the
     top) and its name, markers and temporary files included."""
     ship_package(spark)
-    folders = sorted(
-        e.name for e in os.scandir(root) if e.is_dir() and os.path.isdir(os.path.join(root, e.name, "crawled"))
-    ) if os.path.isdir(root) else []
-    n = parallelism or spark.sparkContext.defaultParallelism
-    sites = spark.createDataFrame([(f,) for f in folders], "site_folder string").repartition(
-        max(1, min(n, len(folders) or 1))
-    )
-    items = sites.mapInPandas(_top_level(root), _ITEM_SCHEMA)
-    top_files = items.filter("NOT is_dir").select("site_folder", "dir", "name")
-    dirs = items.filter("is_dir").select("site_folder", "dir").repartition(n)
-    deep = dirs.mapInPandas(_walk(root), FILES_SCHEMA)
-    return top_files.unionByName(deep)
+    checkpoint_root(spark)
+    tasks = parallelism or spark.sparkContext.defaultParallelism
+    level = spark.createDataFrame([(None, "", None)], ENTRIES)
+    levels = []
+    while not levels or not level.isEmpty():
+        # Each level is listed once, whatever is read from it later.
+        found = level.repartition(tasks).mapInArrow(_lister(root), ENTRIES).checkpoint()
+        levels.append(found.filter("name IS NOT NULL"))
+        level = found.filter("name IS NULL")
+    return reduce(DataFrame.unionByName, levels)

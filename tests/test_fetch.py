@@ -140,3 +140,39 @@ def test_live_crawl_requests_links_and_reads_only_documents(spark, work_dir):
         ("https://live.example/i.png", 1, "bad_type"),
     }
     assert {r["url"] for r in result.stored.collect()} == {"https://live.example/", "https://live.example/b"}
+
+
+def _timed_site_factory():
+    """A made-up site that takes a while and says from when to when it was busy."""
+    import time
+
+    class Answer:
+        status_code, headers = 200, {"Content-Type": "text/plain"}
+
+        def __init__(self, text):
+            self._text = text
+
+        def iter_content(self, n):
+            yield self._text.encode()
+
+        def close(self):
+            pass
+
+    class Site:
+        def get(self, url, timeout, stream, allow_redirects):
+            start = time.monotonic()
+            time.sleep(0.3)
+            return Answer(f"{start} {time.monotonic()}")
+
+    return Site()
+
+
+def test_sites_are_requested_side_by_side_and_each_in_turn(spark):
+    urls = [f"https://s{i}.example/{page}" for i in range(4) for page in ("", "b")]
+    seeds = fr.seed_frontier(spark.createDataFrame([(u,) for u in urls], "url string"))
+    got = fetch.fetch_urls(seeds, session_factory=_timed_site_factory, salts=1, partitions=1, pause_s=0.4).collect()
+    busy = {r["url"]: tuple(map(float, bytes(r["body"]).decode().split())) for r in got}
+    assert set(busy) == set(urls)
+    per_site = [sorted(busy[u] for u in urls[i : i + 2]) for i in range(0, 8, 2)]
+    assert all(second[0] - first[0] >= 0.39 for first, second in per_site)
+    assert max(first[0] for first, _ in per_site) < min(first[1] for first, _ in per_site)

@@ -89,3 +89,16 @@ def test_seeds_without_a_site_are_reported(spark):
     kept = {r["url"] for r in frontier.seed_frontier(seeds).collect()}
     assert len(rejected) + len(kept) == 3
     assert kept == {"http://ok.test/"}
+
+
+@pytest.mark.parametrize("redirects_per_share", [1000, 3])
+def test_a_popular_redirect_target_answers_every_url(spark, monkeypatch, redirects_per_share):
+    monkeypatch.setattr(responses, "REDIRECTS_PER_SHARE", redirects_per_share)
+    pages = [("http://s.test/login", 200, "text/html", None, b"log in"), ("http://s.test/a", 200, "text/html", None, b"a")]
+    moved = [(f"http://s.test/{i}", 302, None, "/login", None) for i in range(20)] + [("http://s.test/b", 301, None, "/a", None)]
+    keyed = responses.ingest_responses(spark.createDataFrame(
+        pages + moved, "url string, status int, content_type string, location string, body binary"), responses.PAGE_COLUMNS)
+    want = sorted([(url, b"a" if url[-1] in "ab" else b"log in") for url, *_ in pages + moved])
+    chains = responses.redirect_chains(keyed)
+    for answered in (responses.fetchable(keyed, chains), responses.fetchable_by_key(keyed, chains)):
+        assert sorted((r["url"], bytes(r["body"])) for r in answered.collect()) == want
