@@ -5,7 +5,8 @@ key, the output folder and the mirror path are string, array and
 higher-order functions that stay in the JVM.  Parsing, RFC 3986 resolution
 and percent-escape normalization need a real URL parser, so those three are
 Arrow-batched pandas UDFs over :mod:`sitegraph.functions.urltext`; each
-caches repeated values within a batch.
+caches repeated values within a batch.  Columns of URLs that are plainly
+canonical already pass without the parser.
 """
 
 from __future__ import annotations
@@ -91,11 +92,27 @@ def _key_site(s: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"key": pd.Series(keys, dtype=object), "site": pd.Series(sites, dtype=object)})
 
 
+def _is_canonical(c: Column) -> Column:
+    """Whether ``c`` is surely its own crawl key: plain characters only, no port,
+    no query.  Such URLs, most of a crawl's, need no parser."""
+    return F.coalesce(c.rlike(r"\Ahttps?://[a-z0-9.-]+/[A-Za-z0-9/_.~-]*\z") & ~c.contains("xn--"), F.lit(False))
+
+
+def _unless_canonical(udf, column: str) -> Column:
+    """A URL function of ``column`` that leaves canonical URLs as they are."""
+    c = F.col(column)
+    return F.when(_is_canonical(c), c).otherwise(udf(F.when(~_is_canonical(c), c)))
+
+
 def key_and_site(col: Column | str) -> Column:
-    """``struct(key, site)`` of a raw URL in one Python pass: the crawl key
+    """``struct(key, site)`` of a raw URL in one pass: the crawl key
     and the site key (NULL when there is no host)."""
-    c = F.col(col) if isinstance(col, str) else col
-    return _key_site(c)
+    if not isinstance(col, str):
+        return _key_site(col)
+    c = F.col(col)
+    site = F.regexp_replace(F.regexp_extract(c, "://([^/]*)", 1), r"^www\.", "")
+    own = F.struct(c.alias("key"), site.alias("site"))
+    return F.when(_is_canonical(c), own).otherwise(_key_site(F.when(~_is_canonical(c), c)))
 
 
 def _parse_reason(v: str) -> str | None:
@@ -144,8 +161,8 @@ def normalize_url(col: Column | str, drop_fragment: bool = False) -> Column:
     With ``drop_fragment`` this is the crawl key: fragment removed and an
     empty path read as ``/``.
     """
-    c = F.col(col) if isinstance(col, str) else col
-    return _crawl_key(c) if drop_fragment else _normalize_keep_fragment(c)
+    udf = _crawl_key if drop_fragment else _normalize_keep_fragment
+    return _unless_canonical(udf, col) if isinstance(col, str) else udf(col)
 
 
 def crawl_key(col: Column | str) -> Column:

@@ -30,11 +30,6 @@ _UNRESERVED_MARK = frozenset(b"-_.~")
 
 # Characters a host may carry besides alphanumerics and -_.~
 _HOST_EXTRA = frozenset(b"!$&'()*+,;=:[]<>\"")
-# Characters left unescaped in a path by the re-encoding of the parser
-# (reserved characters other than '?').
-_PATH_RESERVED_OK = frozenset(b"$&+,/:;=@")
-# Characters accepted as already encoded in a raw path.
-_VALID_ENCODED_EXTRA = frozenset(b"!$&'()*+,;=:@[]%")
 # Characters left unescaped in a normalized path, and in a normalized fragment.
 _NORM_PATH_OK = frozenset(b":/[]@!$&'()*+,;=")
 _NORM_FRAGMENT_OK = frozenset(b":/?[]@!$&'()*+,;=")
@@ -52,11 +47,8 @@ class Url:
     user: str | None = None
     host: str = ""
     path: str = ""
-    raw_path: str = ""
-    force_query: bool = False
     raw_query: str = ""
     fragment: str = ""
-    has_fragment: bool = False
 
 
 def _has_ctl(s: str) -> bool:
@@ -104,19 +96,6 @@ def _escape(s: str, allowed) -> str:
     return "".join(out)
 
 
-def _escape_path(path: str) -> str:
-    """Escape a decoded path the way the parser re-encodes it."""
-    return _escape(path, _PATH_RESERVED_OK)
-
-
-def _valid_encoded(s: str) -> bool:
-    for c in s.encode("utf-8", "surrogateescape"):
-        if c in _ALNUM or c in _UNRESERVED_MARK or c in _VALID_ENCODED_EXTRA or c in _PATH_RESERVED_OK:
-            continue
-        return False
-    return True
-
-
 def _split_scheme(raw: str) -> tuple[str, str] | None:
     for i, ch in enumerate(raw):
         if ch.isascii() and ch.isalpha():
@@ -159,7 +138,7 @@ def parse(raw: str | None) -> Url | None:
     """Parse a URL or reference; ``None`` when it does not parse."""
     if raw is None:
         return None
-    before, sep, frag = raw.partition("#")
+    before, _, frag = raw.partition("#")
     if _has_ctl(before):
         return None
     if before == "*":
@@ -170,17 +149,10 @@ def parse(raw: str | None) -> Url | None:
             return None
         scheme, rest = split
         scheme = scheme.lower()
-        force_query = False
-        raw_query = ""
-        if rest.endswith("?") and rest.count("?") == 1:
-            force_query = True
-            rest = rest[:-1]
-        else:
-            rest, _, raw_query = rest.partition("?")
+        rest, _, raw_query = rest.partition("?")
         if not rest.startswith("/"):
             if scheme:
-                u = Url(scheme=scheme, opaque=rest, force_query=force_query, raw_query=raw_query)
-                return _with_fragment(u, sep, frag)
+                return _with_fragment(Url(scheme=scheme, opaque=rest, raw_query=raw_query), frag)
             if ":" in rest.partition("/")[0]:
                 return None
         user = None
@@ -203,38 +175,13 @@ def parse(raw: str | None) -> Url | None:
         path = _unescape(rest, "path")
         if path is None:
             return None
-        raw_path = "" if _escape_path(path) == rest else rest
-        u = Url(
-            scheme=scheme,
-            user=user,
-            host=host,
-            path=path,
-            raw_path=raw_path,
-            force_query=force_query,
-            raw_query=raw_query,
-        )
-    return _with_fragment(u, sep, frag)
-
-
-def _with_fragment(u: Url, sep: str, frag: str) -> Url | None:
-    if not sep:
-        return u
-    if frag == "":
-        return replace(u, has_fragment=True)
-    decoded = _unescape(frag, "fragment")
-    if decoded is None:
-        return None
-    return replace(u, fragment=decoded, has_fragment=True)
+        u = Url(scheme=scheme, user=user, host=host, path=path, raw_query=raw_query)
+    return _with_fragment(u, frag)
 
 
-def escaped_path(u: Url) -> str:
-    if u.raw_path and _valid_encoded(u.raw_path):
-        p = _unescape(u.raw_path, "path")
-        if p is not None and p == u.path:
-            return u.raw_path
-    if u.path == "*":
-        return "*"
-    return _escape_path(u.path)
+def _with_fragment(u: Url, frag: str) -> Url | None:
+    decoded = _unescape(frag, "fragment")
+    return None if decoded is None else replace(u, fragment=decoded)
 
 
 def remove_dots(base: str, ref: str) -> str:
@@ -275,31 +222,6 @@ def remove_dots(base: str, ref: str) -> str:
     return out
 
 
-def _set_path(u: Url, p: str) -> Url:
-    path = _unescape(p, "path")
-    if path is None:
-        path = p
-    raw_path = "" if _escape_path(path) == p else p
-    return replace(u, path=path, raw_path=raw_path)
-
-
-def resolve(base: Url, ref: Url) -> Url:
-    """Resolve ``ref`` against ``base`` (RFC 3986 section 5.2)."""
-    url = ref
-    if ref.scheme == "":
-        url = replace(url, scheme=base.scheme)
-    if ref.scheme or ref.host or ref.user is not None:
-        return _set_path(url, remove_dots(escaped_path(ref), ""))
-    if ref.opaque:
-        return replace(url, user=None, host="", path="", raw_path="")
-    if ref.path == "" and not ref.force_query and ref.raw_query == "":
-        url = replace(url, raw_query=base.raw_query)
-        if not ref.has_fragment:
-            url = replace(url, fragment=base.fragment, has_fragment=base.has_fragment)
-    url = replace(url, host=base.host, user=base.user)
-    return _set_path(url, remove_dots(escaped_path(base), escaped_path(ref)))
-
-
 # ---------------------------------------------------------------------------
 # Resolution on the written form.  The parser decides whether a reference is
 # usable; the result keeps every component as it was spelled, so that
@@ -408,14 +330,6 @@ def crawl_key(raw: str | None) -> str | None:
     return normalize(raw, drop_fragment=True, root_path=True)
 
 
-def host_of(raw: str | None) -> str | None:
-    """Lower-cased host (with port) of a parsed URL; ``None`` without one."""
-    u = parse(raw)
-    if u is None or not u.host:
-        return None
-    return u.host.lower()
-
-
 # ---------------------------------------------------------------------------
 # Entity decoding inside attribute values.
 

@@ -76,3 +76,17 @@ def test_python_and_column_sites_agree(spark, data_dir):
     assert rows
     for r in rows:
         assert urltext.site_of(r["key"]) == r["site"], r["key"]
+
+
+def test_canonical_urls_skip_the_parser_without_a_difference(spark):
+    hosts = ["a.test", "www.a.test", "www.", "-", "..", "1.2.3.4", "A.test", "xn--bcher-kva.test", "a.test:80", "a.test:81", ""]
+    paths = ["", "/", "//", "/a/../b/./c", "/a//b/", "/..", "/~x_y-z.html", "/%41", "/a b", "/a?b", "/a?", "/a#b", "/a\n", "/é", "/*"]
+    texts = [f"{scheme}://{h}{p}" for scheme in ("http", "https", "HTTP", "ftp") for h in hosts for p in paths] + [None, ""]
+    rows = spark.createDataFrame([(t,) for t in texts], "url string").select(
+        "url", urls.crawl_key("url").alias("key"), urls.normalize_url("url").alias("normal"),
+        urls.key_and_site("url").alias("both"), urls._is_canonical(F.col("url")).alias("skips")).collect()
+    for r in rows:
+        key = urltext.crawl_key(r["url"])
+        assert (r["key"], r["normal"]) == (key, urltext.normalize(r["url"])), r["url"]
+        assert (r["both"] and tuple(r["both"])) in ((key, urltext.site_of(key)), None if r["url"] is None else ()), r["url"]
+    assert 50 < sum(r["skips"] for r in rows) < len(rows) / 2
