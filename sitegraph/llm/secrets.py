@@ -1,6 +1,7 @@
 """Secrets in texts: a scanner, and a random forest that removes its false alarms.
 
-The scanner reports every long string that could be a key, a token or a password.
+The scanner reports every long string that could be a key, a token or a password,
+and whatever a text assigns to one of these, however short or plain.
 A random forest then judges each finding by its length, the changes between kinds
 of characters, the share of dictionary words in it, where the document comes from
 and the words beside it.  It learns from findings whose form leaves no doubt.
@@ -17,20 +18,35 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitegraph.llm.common import KEY, read, replace_spans, saved, with_key
 
-# Strings with a digit, and long ones in capitals.
+# Strings with a digit or a capital after a small letter, and long ones in capitals.
 FINDING = re.compile(
-    r"(?<![A-Za-z0-9+/_-])(?:(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{12,}={0,2}|[A-Z]{16,}(?![A-Za-z0-9+/_-]))"
+    r"(?<![A-Za-z0-9+/_-])(?:(?=[A-Za-z+/_-]*(?:[0-9]|[a-z][A-Z]))[A-Za-z0-9+/_-]{12,}={0,2}"
+    r"|[A-Z]{16,}(?![A-Za-z0-9+/_-]))"
 )
-# Plain words are no findings; one in so many is kept as an example of a false alarm.
+# Names joined from words, such as camelCase ones and paths of them.
+JOINED_WORDS = re.compile(r"[+/_-]*(?:[A-Z]*[a-z]{3,}[+/_-]*)++")
+# Plain words are no findings; one in so many is an example of a false alarm to learn from.
 LONG_WORD, WORDS_PER_EXAMPLE = re.compile(r"\b[a-z]{12,}\b"), 500
 # Key ids whose prefix and length are published by those who issue them.
 ISSUED = re.compile(r"(?:AKIA|ASIA)[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abpr]-[A-Za-z0-9-]{20,}")
-NAMED = re.compile(r"(?i)(?:password|passwd|pwd|secret|token|api[_-]?key|credential)s?[\"']?\s*[:=]\s*[\"']?$")
+SECRET_NAME = r"(?:password|passwd|passphrase|pwd|secret|token|(?:api|access|secret|private)[_-]?key|credential)s?"
+NAMED = re.compile(rf"(?i){SECRET_NAME}[\"']?\s*(?:=>|:=|[:=])\s*[\"']?$")
+# An assignment is found by its sign, which texts hold less often than letters.
+SIGN, NAME_CHARS = re.compile(r"=>|:=|[:=]"), 64
+NAME = re.compile(rf"(?i)(?:{SECRET_NAME}|keys?)[\"']?\s*$")
+# A value is what its quotes enclose, or else reaches to the next space, quote or
+# parameter of an address, without the punctuation that follows it.  On the next
+# line it is a value only if it is not itself a name that something is assigned to.
+VALUE = re.compile(
+    r"""(?:[^\S\n]*+|\s*+(?![\w.-]++["']?\s*[:=]))(?:"(?P<double>[^"\n]+)"|'(?P<single>[^'\n]+)'"""
+    r"""|["']?(?P<bare>(?:(?!&[\w.-]+=)[^\s"'<>])*(?!&[\w.-]+=)[^\s"'<>,;.)\]}]))"""
+)
 HINTS = re.compile(r"(?i)passw|pwd|secret|token|key|credential|auth|bearer")
 SAMPLES = re.compile(r"(?i)test|example|sample|fixture|mock|docs?/")
 BESIDE = 24
@@ -40,7 +56,7 @@ LABELLED_FINDINGS = 20_000
 DICTIONARY_WORDS = 5_000
 TREES, DEPTH, SEED = 30, 6, 17
 
-FINDINGS = "place long, digest long, doc_id long, path string, start long, end long, value string, before string, after string, label int"
+FINDINGS = "place long, digest long, doc_id long, path string, start long, end long, value string, before string, after string, label int, example boolean"
 FEATURES = ("length", "changes", "entropy", "digits", "capitals", "dictionary", "sample_path", "named", "hinted", "quoted")
 
 
@@ -48,31 +64,60 @@ def label_by_form(value: str, before: str) -> int | None:
     """1 for a secret beyond doubt, 0 for a false alarm beyond doubt, else None."""
     if ISSUED.fullmatch(value) or (NAMED.search(before) and len(set(value)) >= 8):
         return 1
-    if value.isdigit() or value.isalpha() and value.islower() or re.fullmatch(r"[\d/_-]+", value):
+    if NAMED.search(before):
+        return None
+    if value.isdigit() or JOINED_WORDS.fullmatch(value) or re.fullmatch(r"[\d/_-]+", value):
         return 0
     return None
 
 
+def candidates(text: str) -> Iterator[tuple[int, int, int | None, bool]]:
+    """``start, end, label, example`` of each finding in ``text``, and of the plain
+    words that are only examples to learn from."""
+    # A value may hold signs; only a password or token within that of a mere key is one of its own.
+    assigned, reach = {}, {True: 0, False: 0}
+    for sign in SIGN.finditer(text):
+        name = NAME.search(text[max(0, sign.start() - NAME_CHARS) : sign.start()])
+        if not name or sign.start() < reach[True]:
+            continue
+        before = name[0] + sign[0]
+        named = bool(NAMED.search(before))
+        if (named or sign.start() >= reach[False]) and (value := VALUE.match(text, sign.end())):
+            start, end = value.span(value.lastgroup)
+            assigned[start, end] = label_by_form(text[start:end], before)
+            reach[named] = end
+    yield from ((*span, label, False) for span, label in assigned.items())
+    # What lies in a secret is no finding of its own.
+    secret = [span for span, label in assigned.items() if label == 1]
+    for pattern in (FINDING, LONG_WORD):
+        for match in pattern.finditer(text):
+            start, end = match.span()
+            example = pattern is LONG_WORD
+            if example and zlib.crc32(match[0].encode()) % WORDS_PER_EXAMPLE:
+                continue
+            around = assigned if example else secret
+            if (start, end) not in assigned and not any(a <= start and end <= b for a, b in around):
+                yield start, end, label_by_form(match[0], text[max(0, start - BESIDE) : start]), example
+
+
 def scan(docs: DataFrame) -> DataFrame:
     """All findings in ``docs`` (``doc_id, path, text``), places in code points.
 
     ``place`` and ``digest`` are the document's key.  Each document also has one row without a ``value``, so that those without
-    findings can be told.
+    findings can be told.  An ``example`` is a plain word to learn from and no finding.
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = [c.split()[0] for c in FINDINGS.split(", ")]
-        kinds = [*[pa.int64()] * 3, pa.string(), pa.int64(), pa.int64(), *[pa.string()] * 3, pa.int32()]
+        kinds = [*[pa.int64()] * 3, pa.string(), pa.int64(), pa.int64(), *[pa.string()] * 3, pa.int32(), pa.bool_()]
         for batch in batches:
             found = []
             for *own, text in zip(*(batch[c].to_pylist() for c in (*KEY, "doc_id", "path", "text"))):
                 text = text or ""
-                found.append((*own, *[None] * 6))
-                words = (m for m in LONG_WORD.finditer(text) if zlib.crc32(m[0].encode()) % WORDS_PER_EXAMPLE == 0)
-                for match in (*FINDING.finditer(text), *words):
-                    before = text[max(0, match.start() - BESIDE) : match.start()]
-                    found.append((*own, match.start(), match.end(), match[0], before,
-                                  text[match.end() : match.end() + BESIDE], label_by_form(match[0], before)))
+                found.append((*own, *[None] * 7))
+                for start, end, label, example in candidates(text):
+                    found.append((*own, start, end, text[start:end], text[max(0, start - BESIDE) : start],
+                                  text[end : end + BESIDE], label, example))
             columns = zip(*found) if found else [[]] * len(names)
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
 
@@ -146,7 +191,8 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     """The findings in ``docs`` (``doc_id, path, text``) with ``secret``, true or false.
 
     A finding whose form leaves no doubt keeps that verdict, the forest decides
-    on the others.  If there is nothing to learn from, they are no secrets.  Null
+    on the others.  If there is nothing to learn from, those
+    assigned to a password or token are secrets and the others are not.  Null
     texts are empty, a null path says nothing.  As in :func:`scan`, each document
     has one row without a ``value``, where ``secret`` is null.
     """
@@ -155,9 +201,12 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     findings = scanned.where("value is not null")
     judged = with_features(findings, dictionary(docs))
     model = train(judged.where("label is not null"))
+    judged = judged.where("not example")
     if model is None:
-        return bare.unionByName(findings.withColumn("secret", F.coalesce(F.col("label") == 1, F.lit(False))))
-    judged = model.transform(judged).withColumn("secret", F.coalesce("label", "prediction") == 1)
+        named = F.element_at(vector_to_array("features"), FEATURES.index("named") + 1)
+        judged = judged.withColumn("secret", F.coalesce("label", named) == 1)
+    else:
+        judged = model.transform(judged).withColumn("secret", F.coalesce("label", "prediction") == 1)
     return bare.unionByName(judged.select(bare.columns))
 
 
@@ -180,7 +229,7 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read(spark, tables_dir, "documents").select("doc_id", F.col("source").alias("path"), "text")
     found = find_secrets(docs).groupBy("place", "digest", "doc_id").agg(
         F.count(F.when(F.col("value").isNull(), 1)).alias("rows"),
-        F.size(F.collect_set(F.when(F.col("value").rlike("[^a-z]"), F.struct("start", "end")))).alias("n_findings"),
+        F.size(F.collect_set(F.when(F.col("value").isNotNull(), F.struct("start", "end")))).alias("n_findings"),
         F.array_sort(F.collect_set(F.when(F.col("secret"), F.struct("start", "end")))).alias("places"),
     )
     listed = F.transform("places", lambda p: F.concat_ws(":", p["start"].cast("string"), p["end"].cast("string")))
