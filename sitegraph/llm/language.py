@@ -4,7 +4,8 @@ What the text looks like is combined with what its markup declares, the suffix o
 its address and its host.  The text's likelihoods come from letter trigrams.  How
 far a declaration can be trusted, and which languages a suffix and a host tend to,
 is counted over the whole input; a host seen rarely leans on its suffix, and a
-suffix on all pages.
+suffix on all pages.  A text whose letters are far from those of every language
+is in none of them, whatever is declared.
 """
 
 from __future__ import annotations
@@ -26,6 +27,11 @@ MOST_EVIDENCE = 40.0
 # Texts that a host or suffix must have before its own counts outweigh the prior.
 PRIOR_TEXTS = 10.0
 LEAST_CONFIDENCE = 0.5
+# How far a text's mean log-likelihood may lie below that of its language's own texts,
+# in standard deviations of one trigram, and how much further if it were a single trigram.
+FARTHEST, FARTHER_IF_SHORT = 2.0, 4.0
+# Addresses, keys and the like, which are in no language and say nothing against one.
+CODE = re.compile(r"\S*[\d@/_=&#|]\S*")
 
 # Letters are symbols 1 to 26, bytes of other letters 27 to 63, all else is a gap.
 SYMBOLS = bytes(
@@ -69,18 +75,43 @@ def train(labelled: DataFrame, languages: Sequence[str] = LANGUAGES) -> np.ndarr
     return np.log(table / table.sum(0)).astype(np.float32)
 
 
+def own_level(model: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Mean and standard deviation of a trigram's log-probability in each language,
+    over all texts that the model has counted; a language without texts has no reachable mean."""
+    p = np.exp(model.astype(np.float64))
+    # What every trigram has was added to the counts.
+    counted = p - p.min(0)
+    total = counted.sum(0)
+    share = counted / np.where(total > 0, total, 1.0)
+    mean = (share * model).sum(0)
+    spread = np.sqrt((share * (model - mean) ** 2).sum(0))
+    return np.where(total > 0, mean, np.inf), spread
+
+
 def with_likelihoods(docs: DataFrame, text: str, model: np.ndarray, clean: re.Pattern | None = None) -> DataFrame:
-    """Add ``likelihoods``, one log-likelihood per language; null without letters.
+    """Add ``likelihoods``, one log-likelihood per language; null without letters
+    and for texts in none of the languages.
 
     What ``clean`` matches, such as markup, is no text.  Only ``text`` goes to
     Python and only the numbers come back.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    level, spread = own_level(model)
+
+    def strange(grams: np.ndarray) -> bool:
+        means = shared.value[grams].mean(0, dtype=np.float64)
+        best = means.argmax()
+        return means[best] < level[best] - spread[best] * (FARTHEST + FARTHER_IF_SHORT / len(grams) ** 0.5)
 
     def score(value: str | None) -> list[float] | None:
-        grams = trigrams(clean.sub(" ", value or "") if clean else value)
+        value = clean.sub(" ", value or "") if clean else value
+        grams = trigrams(value)
         if not len(grams):
             return None
+        if strange(grams):
+            words = trigrams(CODE.sub(" ", value))
+            if not len(words) or strange(words):
+                return None
         return (shared.value[grams].mean(0, dtype=np.float64) * min(len(grams), MOST_EVIDENCE)).tolist()
 
     @F.arrow_udf("array<double>")
@@ -114,7 +145,7 @@ def fuse(texts: DataFrame, evidence: DataFrame) -> DataFrame:
     ``evidence`` is a written table with the same evidence, from which the priors are
     counted.  Both have ``likelihoods`` and the strings ``declared``, ``suffix`` and ``host``.  A
     null one is a value of its own, so missing evidence says what it usually says.
-    Without letters ``language`` is null and ``confidence`` 0.  Equal probabilities
+    Without likelihoods ``language`` is null and ``confidence`` 0.  Equal probabilities
     go to the first language.
     """
     keys = ["declared", "suffix", "host"]
@@ -150,7 +181,7 @@ def in_known_language(docs: DataFrame) -> DataFrame:
     """``docs`` whose language is clear, with ``lang`` set to it; the others go.
 
     ``lang`` is taken as declared and ``source`` as the host.  A document goes if it
-    has no letters or no language reaches :data:`LEAST_CONFIDENCE`.
+    has no letters, is in none of the languages or no language reaches :data:`LEAST_CONFIDENCE`.
     """
     model = train(docs)
     own = F.struct(*docs.columns).alias("own")
