@@ -15,7 +15,7 @@ from sitegraph.llm.language import in_known_language
 from sitegraph.llm.packing import pack_documents
 from sitegraph.llm.secrets import without_secrets
 from sitegraph.llm.simhash import keep_one_of_each_group
-from sitegraph.llm.tokens import RANKS, read_file
+from sitegraph.llm.tokens import RANKS, TOKENIZER, read_file
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize and pack into sequences of 1024 tokens."""
-    return pack_documents(docs, read_file(spark, RANKS))
+    return pack_documents(docs, read_file(spark, RANKS), read_file(spark, TOKENIZER))
 
 
 STAGES = [

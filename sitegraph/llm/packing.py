@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitegraph.llm.common import read, saved
-from sitegraph.llm.tokens import RANKS, encoding, read_file
+from sitegraph.llm.tokens import RANKS, TOKENIZER, encoder, read_file
 
 OPEN_WINDOWS = 32
 # A window with at most this many free places leaves as it is; a larger gap is
@@ -133,10 +133,11 @@ def _rows(windows: list[tuple[int, Window]], still_open: bool, with_ids: bool) -
 
 
 def pack_documents(
-    docs: DataFrame, ranks: bytes, size: int = 1024, end_id: int = 0, with_ids: bool = True
+    docs: DataFrame, ranks: bytes, tokenizer: bytes, size: int = 1024, end_id: int = 0, with_ids: bool = True
 ) -> DataFrame:
     """One row per piece of a document: its place in the document and in a sequence.
 
+    ``ranks`` and ``tokenizer`` are the rank file and the JSON file of one vocabulary.
     ``docs`` needs ``doc_id`` and ``text``; each text's ids are followed by
     ``end_id``.  Every id lies in exactly one piece.  Within a sequence the
     pieces follow each other from offset 0 without gaps; the rest of the
@@ -147,7 +148,7 @@ def pack_documents(
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, packer = encoding(ranks).encode_ordinary, Packer(size)
+        encode, packer = encoder(ranks, tokenizer), Packer(size)
         sequence = TaskContext.get().partitionId() << 32
         done = []
         for batch in batches:
@@ -180,4 +181,5 @@ def pack_documents(
 def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of every document lies in sequences of 1024 tokens."""
     docs = read(spark, tables_dir, "documents")
-    return pack_documents(docs, read_file(spark, RANKS, tokenizer_dir), with_ids=False).drop("ids")
+    files = (read_file(spark, name, tokenizer_dir) for name in (RANKS, TOKENIZER))
+    return pack_documents(docs, *files, with_ids=False).drop("ids")

@@ -5,6 +5,8 @@ from __future__ import annotations
 import base64
 import functools
 import os
+import re
+from collections.abc import Callable
 
 import tiktoken
 import tokenizers
@@ -12,7 +14,8 @@ from pyspark.sql import SparkSession
 
 # How byte-level BPE vocabularies of this family cut a text into pieces.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-
+# The splitter of ``tiktoken`` overflows its stack on white space of about a million characters.
+LONG_SPACE = re.compile(r"(?<!\s)\s{100000}")
 
 RANKS = "byte_bpe_50k.tiktoken"
 TOKENIZER = "byte_bpe_50k.json"
@@ -52,3 +55,21 @@ def tokenizer(file: bytes, control: tuple[str, ...] = ()) -> tokenizers.Tokenize
     made = tokenizers.Tokenizer.from_str(file.decode())
     made.add_special_tokens([tokenizers.AddedToken(c, special=True, normalized=False) for c in control])
     return made
+
+
+def encoder(ranks: bytes, file: bytes) -> Callable[[str], list[int]]:
+    """Text to ids, with the rank file and the JSON file of one vocabulary.
+
+    ``tiktoken`` is the faster one; ``tokenizers`` takes the texts with very long
+    white space.  Strings of special tokens are ordinary text to both.
+    """
+    fast = encoding(ranks).encode_ordinary
+
+    def encode(text: str) -> list[int]:
+        if len(text) < 100_000 or not LONG_SPACE.search(text):
+            return fast(text)
+        exact = tokenizer(file)
+        exact.encode_special_tokens = True
+        return exact.encode(text, add_special_tokens=False).ids
+
+    return encode

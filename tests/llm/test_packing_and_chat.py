@@ -7,12 +7,12 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from sitegraph.llm import chat, packing
-from sitegraph.llm.tokens import RANKS, TOKENIZER, read_file
+from sitegraph.llm.tokens import RANKS, TOKENIZER, encoder, encoding, read_file
 
 
 def test_every_id_lies_in_one_piece(spark, docs, rows, no_docs):
-    ranks = read_file(spark, RANKS)
-    pieces = packing.pack_documents(docs, ranks).toPandas()
+    files = read_file(spark, RANKS), read_file(spark, TOKENIZER)
+    pieces = packing.pack_documents(docs, *files).toPandas()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
     want = sorted(tokenizer.encode(t or "", add_special_tokens=False).ids + [0] for _, t, *_ in rows)
     documents, open_docs = [], {}
@@ -28,7 +28,19 @@ def test_every_id_lies_in_one_piece(spark, docs, rows, no_docs):
     for _, own in pieces.sort_values("offset").groupby("sequence_id"):
         assert own.offset.tolist() == [0, *own.length.cumsum()[:-1]]
         assert own.length.sum() <= 1024
-    assert packing.pack_documents(no_docs, ranks).count() == 0
+    assert packing.pack_documents(no_docs, *files).count() == 0
+
+
+def test_very_long_white_space_is_packed(spark):
+    text = "a <|endoftext|>" + " " * 1_100_000 + "b"
+    files = read_file(spark, RANKS), read_file(spark, TOKENIZER)
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    pieces = packing.pack_documents(docs, *files).orderBy("start").collect()
+    ids = np.concatenate([np.frombuffer(p["ids"], "<u4") for p in pieces]).tolist()
+    assert ids.pop() == 0
+    assert encoding(files[0]).decode(ids) == text
+    short = "a <|endoftext|>" + " " * 100_000 + "b"
+    assert encoder(*files)(short) == encoding(files[0]).encode_ordinary(short)
 
 
 @given(st.lists(st.integers(1, 250), max_size=80))
