@@ -1,9 +1,9 @@
 """Personal data: direct identifiers, and the words that give them away.
 
 Emails, IP addresses, card numbers and phone numbers are found by their form.
-Removing them is not enough when a word beside them is hardly used elsewhere: it
-still tells who is meant.  How much a term reveals about an entity is estimated
-from the whole corpus.  If ``p`` is the share of the term's uses that stand beside
+Removing them is not enough when a word of the same text is hardly used elsewhere:
+it still tells who is meant.  How much a term reveals about an entity is estimated
+from the whole corpus.  If ``p`` is the share of the term's documents that mention
 the entity, the term gives away ``-log2 P(entity) + log2 p`` of the
 ``-log2 P(entity)`` bits that name it.  Terms beyond a share of these bits are
 removed as well.  All steps are DataFrame operations.
@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitegraph.llm.common import read, replace_spans, saved
+from sitegraph.llm.common import KEY, read, replace_spans, saved, with_key
 
 # The forms, in the order of the kinds.  Possessive quantifiers and the look
 # behind keep the search linear: a match can only begin where its run begins.
@@ -27,18 +27,19 @@ PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 KINDS = {"email": EMAIL, "ip": IP, "card": CARD, "phone": PHONE}
 TERM = "term"
 
-# Letters in a term, and characters on either side of an entity that are its context.
-TERM_LETTERS, CONTEXT_CHARS = 4, 60
-# A term is judged if it stands beside an entity in this many different contexts;
-# copies of one text are one context.
-MIN_CONTEXTS = 3
+# Letters in a term.
+TERM_LETTERS = 4
+# A term is judged if this many different texts hold it and the entity: every word
+# that only one text uses would seem to reveal whomever that text mentions.
+MIN_TEXTS = 3
 MAX_DISCLOSED = 0.9
 TERMS_TO_BROADCAST = 1_000_000
 
 
-def find_all(text: Column, pattern: str) -> Column:
+def find_all(text: Column, pattern: str | Column) -> Column:
     """Matches of ``pattern`` as ``start, end, value`` (code points, end exclusive)."""
-    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    pattern = F.lit(pattern) if isinstance(pattern, str) else pattern
+    values = F.regexp_extract_all(text, pattern, F.lit(0))
     between = F.split(text, pattern, -1)
     none = F.array().cast("array<struct<start:bigint,end:bigint,value:string>>")
 
@@ -88,56 +89,47 @@ def identifiers(text: Column) -> Column:
     return F.array_sort(F.concat(*found))
 
 
-def _terms_beside(text: Column, span: Column) -> Column:
-    """Whole words of letters near ``span``, lower case, with their places."""
-    first = F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0))
-    # A space stands for the start of the text, so that its first word is whole.
-    lead = F.when(first == 0, " ").otherwise("")
-    before = F.concat(lead, F.substring(text, (first + 1).cast("int"), (span["start"] - first).cast("int")))
-    after = F.concat(F.substring(text, (span["end"] + 1).cast("int"), F.lit(CONTEXT_CHARS)),
-                     F.when(span["end"] + CONTEXT_CHARS >= F.length(text), " ").otherwise(""))
-    letters = rf"\p{{L}}{{{TERM_LETTERS},}}+"
-    sides = (
-        (before, rf"(?<=[^\p{{L}}]){letters}", first - F.length(lead)),
-        (after, rf"(?<!\p{{L}}){letters}(?!$)", span["end"]),
-    )
-
-    def placed(at: Column) -> Callable[[Column], Column]:
-        return lambda t: F.struct(
-            (t["start"] + at).alias("start"), (t["end"] + at).alias("end"), F.lower(t["value"]).alias("term")
-        )
+def _words(text: Column) -> Column:
+    """The different words of ``text``, in lower case."""
+    return F.array_distinct(F.split(F.lower(text), r"[^\p{L}]+"))
 
-    return F.concat(*(F.transform(find_all(side, pattern), placed(at)) for side, pattern, at in sides))
 
+def revealing_terms(docs: DataFrame, mentions: DataFrame, n_docs: int, max_disclosed: float) -> DataFrame:
+    """The document's key and ``term`` for its words that give away too much of an entity in it.
 
-def revealing_terms(docs: DataFrame, mentions: DataFrame, n_words: int, max_disclosed: float) -> DataFrame:
-    """``value, term`` for the terms that give away too much of an entity.
-
-    ``mentions`` has ``value`` and its ``beside`` terms, one row per mention in ``docs``.
+    ``docs`` has :data:`KEY` and ``text``, ``mentions`` the key and ``value``, one row
+    per document and entity.
     """
-    context = F.xxhash64(F.transform("beside", lambda t: t["term"]))
-    near = mentions.select("value", context.alias("context"), F.explode("beside.term").alias("term"))
-    contexts = saved(near.groupBy("value", "term", "context").agg(F.count("*").alias("n")), "term-contexts")
-    pairs = contexts.groupBy("value", "term").agg(F.sum("n").alias("together"), F.count("*").alias("contexts"))
-    named = mentions.groupBy("value").agg(F.count("*").alias("mentions"))
-    bits = F.log2(F.lit(float(max(n_words, 1))) / F.col("mentions"))
+    by_text = mentions.groupBy("value", KEY[1]).agg(F.count("*").alias("n"))
+    named = by_text.groupBy("value").agg(F.sum("n").alias("mentions"), F.count("*").alias("texts"))
+    named = saved(named.where(F.col("texts") >= MIN_TEXTS).drop("texts"), "entities")
+    # Rows with the same key are one text, so they count together.
+    mentions = saved(mentions.join(named, "value").groupBy(*KEY, "value", "mentions").agg(F.count("*").alias("n")), "mentions")
+    held = docs.join(mentions.select(*KEY).distinct(), KEY, "left_semi")
+    held = held.select(*KEY, F.explode(_words(F.col("text"))).alias("term")).where(F.length("term") >= TERM_LETTERS)
+    words = saved(held.distinct(), "words")
+    pairs = mentions.join(words, KEY).groupBy("value", "mentions", "term", KEY[1]).agg(F.sum("n").alias("n"))
+    pairs = pairs.groupBy("value", "mentions", "term").agg(F.sum("n").alias("together"), F.count("*").alias("texts"))
+    bits = F.log2(F.lit(float(max(n_docs, 1))) / F.col("mentions"))
 
     def reveals(uses: str) -> Column:
         share = F.least(F.col("together") / F.col(uses), F.lit(1.0))
-        return bits + F.log2(share) >= max_disclosed * bits
+        return (bits > 0) & (bits + F.log2(share) >= max_disclosed * bits)
 
-    # A term is used at least as often as it stands beside any entity.  Most
+    # At least as many documents use a term as do so and mention any entity.  Most
     # terms reveal too little by that count alone and need no search.
-    beside_any = contexts.groupBy("term").agg(F.sum("n").alias("beside_any"))
-    likely = pairs.where(F.col("contexts") >= MIN_CONTEXTS).join(named, "value").join(beside_any, "term")
-    likely = saved(likely.where(reveals("beside_any")), "term-pairs")
+    with_any = words.groupBy("term").agg(F.count("*").alias("with_any"))
+    likely = pairs.where(F.col("texts") >= MIN_TEXTS).join(with_any, "term")
+    likely = saved(likely.where(reveals("with_any")), "term-pairs")
     terms = saved(likely.select("term").distinct(), "terms")
-    uses = docs.select(F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("term"))
+    uses = docs.select(F.explode(_words(F.col("text"))).alias("term"))
     if terms.count() <= TERMS_TO_BROADCAST:
         uses = uses.join(F.broadcast(terms), "term").groupBy("term").agg(F.count("*").alias("uses"))
     else:
         uses = uses.groupBy("term").agg(F.count("*").alias("uses")).join(terms, "term")
-    return likely.join(uses, "term").where(reveals("uses")).select("value", "term")
+    revealing = saved(likely.join(uses, "term").where(reveals("uses")).select("value", "term"), "revealing-terms")
+    of_entities = words.join(revealing, "term").join(mentions.select(*KEY, "value"), [*KEY, "value"], "left_semi")
+    return of_entities.select(*KEY, "term").distinct()
 
 
 def find_personal_data(docs: DataFrame, max_disclosed: float = MAX_DISCLOSED) -> DataFrame:
@@ -148,26 +140,23 @@ def find_personal_data(docs: DataFrame, max_disclosed: float = MAX_DISCLOSED) ->
     A term's rank follows those of :data:`KINDS`; terms never overlap an
     identifier.  Null texts are empty; repeated rows count each.
     """
-    text = F.coalesce("text", F.lit(""))
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", text.alias("text"))
-    spans = rows.withColumn("identifiers", identifiers(F.col("text")))
-    beside = F.transform("identifiers", lambda s: F.struct(
-        s["value"].alias("value"), _terms_beside(F.col("text"), s).alias("beside")))
-    spans = saved(
-        spans.select("row", "doc_id", "identifiers", beside.alias("mentions"),
-                     F.size(F.split("text", " ")).alias("n_words")),
-        "identifiers",
-    )
-    mentions = spans.select("row", F.explode("mentions").alias("m")).select("row", "m.value", "m.beside")
-    n_words = spans.agg(F.sum("n_words")).first()[0] or 0
-    revealing = saved(revealing_terms(docs, mentions, n_words, max_disclosed), "revealing-terms")
-    near = mentions.select("row", "value", F.explode("beside").alias("t")).select("row", "value", "t.*")
-    terms = near.join(revealing, ["value", "term"]).groupBy("row").agg(F.collect_set(F.struct(
-        "start", F.lit(len(KINDS)).alias("rank"), "end", F.col("term").alias("value"))).alias("terms"))
+    keyed = with_key(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")), "text")
+    spans = saved(keyed.select(
+        F.monotonically_increasing_id().alias("row"), *KEY, "doc_id", identifiers(F.col("text")).alias("identifiers")
+    ), "identifiers")
+    mentions = spans.select(*KEY, F.explode(F.array_distinct("identifiers.value")).alias("value"))
+    revealing = revealing_terms(keyed, mentions, spans.count(), max_disclosed)
+    # Terms are letters only, so they stand for themselves in a pattern.
+    patterns = saved(revealing.groupBy(*KEY).agg(F.concat(
+        F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join(F.collect_set("term"), "|"), F.lit(r")(?!\p{L})")
+    ).alias("pattern")), "patterns")
+    placed = F.transform(find_all(F.col("text"), F.col("pattern")), lambda t: F.struct(
+        t["start"].alias("start"), F.lit(len(KINDS)).alias("rank"), t["end"].alias("end"), F.lower(t["value"]).alias("value")))
+    terms = saved(keyed.join(patterns, KEY).select(*KEY, placed.alias("terms")).dropDuplicates(KEY), "placed-terms")
     clear = F.filter("terms", lambda t: ~F.exists(
         "identifiers", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
     none = F.array().cast("array<struct<start:bigint,rank:int,end:bigint,value:string>>")
-    return spans.join(terms, "row", "left").select(
+    return spans.join(terms, KEY, "left").select(
         "row", "doc_id", "identifiers", F.array_sort(F.coalesce(clear, none)).alias("terms")
     )
 
