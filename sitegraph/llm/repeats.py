@@ -1,10 +1,8 @@
 """Removal of passages that an earlier document already holds.
 
 A byte goes if it lies in a 50-byte string that also starts in a document with a
-smaller id; the first document keeps it.  The longest previous factor of a place
-tells how much of what follows stands earlier.  It comes from the order of all
-suffixes: the longest earlier match of a suffix is beside it, at the previous or the
-next suffix with a smaller position.
+smaller id; the first document keeps it.  How long a match is beyond 50 bytes does not
+matter, so suffixes are compared by their first 50 bytes only.
 
 No task could sort the suffixes of a whole corpus.  But equal strings of 50 bytes
 hold the same *mark*, the 16-byte piece with the smallest hash, so suffixes only need
@@ -196,10 +194,8 @@ def earlier_strings(pieces: list[bytes], docs: np.ndarray) -> list[np.ndarray]:
     """For each place of each piece that starts a 50-byte string: does that string
     start in a piece of a smaller document?
 
-    The longest previous factor, as far as it matters here: suffixes are sorted by
-    their first 50 bytes, equal ones by document.  The previous smaller position of
-    a suffix with an earlier match is then the first of its equals, and the next
-    smaller one is never among them.
+    Suffixes are sorted by their first 50 bytes, equal ones by document, and each is
+    held against the first of its equals.
     """
     sizes = np.array([len(p) for p in pieces])
     text = np.frombuffer(b"".join(pieces), np.uint8)
