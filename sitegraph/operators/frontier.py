@@ -6,13 +6,19 @@ per URL.  Membership tests are anti joins on ``url``; nothing is collected.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitegraph.functions import urls
 
 FRONTIER_COLUMNS = ["url", "site", "depth", "parent_url", "pos"]
 
+# Partial top-k: rows are first ranked within (group, salt) buckets so that
+# no single task sorts a whole hot group.
+TOP_K_SALTS = 64
+# URLs that are sent to every task, about 100 bytes each.
+URLS_TO_BROADCAST = 500_000
+
 # Order in which pending URLs are taken: shallowest first, then by where
 # they were found.
 def batch_order() -> list:
@@ -127,6 +133,34 @@ def drop_stored(frontier: DataFrame, files: DataFrame) -> DataFrame:
     return kept.select(*frontier.columns)
 
 
+def top_k_per_group(df: DataFrame, group: str, order: list, k: int, salt_col: str) -> DataFrame:
+    """The first ``k`` rows of each group in ``order`` (rank 1..k).
+
+    Rows are ranked first inside ``(group, hash(salt_col) % TOP_K_SALTS)``
+    buckets and only each bucket's top ``k`` reach the per-group ranking,
+    so a group holding a third of all rows is still spread over many tasks.
+    """
+    bucket = F.abs(F.hash(F.col(salt_col))) % TOP_K_SALTS
+    pre = df.withColumn("_bucket", bucket).withColumn(
+        "_r", F.row_number().over(Window.partitionBy(group, "_bucket").orderBy(*order))
+    )
+    pre = pre.filter(F.col("_r") <= k).drop("_r", "_bucket")
+    ranked = pre.withColumn("rank", F.row_number().over(Window.partitionBy(group).orderBy(*order)))
+    return ranked.filter(F.col("rank") <= k)
+
+
+def rows_of(table: DataFrame, wanted: DataFrame, n_wanted: int) -> DataFrame:
+    """The rows of ``table`` whose ``url`` is in ``wanted``.
+
+    A few wanted URLs go to every task that reads ``table``, which itself stays where it
+    is; only as many as :data:`URLS_TO_BROADCAST` or more are worth a shuffle of both.
+    """
+    urls_wanted = wanted.select("url")
+    if n_wanted <= URLS_TO_BROADCAST:
+        urls_wanted = F.broadcast(urls_wanted)
+    return table.join(urls_wanted, "url", "left_semi")
+
+
 def next_batch(frontier: DataFrame, n: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Split the frontier into the next batch and the rest.
 

@@ -216,7 +216,7 @@ _REDIRECT_ERRORS = {
 }
 
 
-def _redirect_answers(responses: DataFrame, chains: DataFrame, columns: list[str]) -> DataFrame:
+def redirect_answers(responses: DataFrame, chains: DataFrame, columns: list[str]) -> DataFrame:
     """``url`` of every redirect that ends well, with the response it ends on.
 
     A login page may answer for millions of URLs.  Each such URL gets its copy of the
@@ -249,7 +249,7 @@ def fetchable(responses: DataFrame, chains: DataFrame | None = None) -> DataFram
     plain = responses.filter(~media.is_redirect("status")).select(
         F.col("key").alias("url"), *own, F.lit(None).cast("string").alias("error")
     )
-    followed = _redirect_answers(responses, chains, own).withColumn("error", F.lit(None).cast("string"))
+    followed = redirect_answers(responses, chains, own).withColumn("error", F.lit(None).cast("string"))
     err = F.create_map(*[F.lit(x) for kv in _REDIRECT_ERRORS.items() for x in kv])
     broken = chains.filter(F.col("outcome") != "ok").select(
         "url",
@@ -259,34 +259,6 @@ def fetchable(responses: DataFrame, chains: DataFrame | None = None) -> DataFram
     return plain.unionByName(followed).unionByName(broken)
 
 
-def fetchable_by_key(responses: DataFrame, chains: DataFrame) -> DataFrame:
-    """Like :func:`fetchable`, built as one left join on ``key`` so the
-    result keeps the hash partitioning of ``responses``; only the redirect
-    rows move."""
-    finals = _redirect_answers(responses, chains, RESPONSE_COLUMNS).select(
-        F.col("url").alias("key"),
-        *[F.col(c).alias("_f_" + c) for c in RESPONSE_COLUMNS],
-        F.lit(None).cast("string").alias("_f_error"),
-    )
-    err = F.create_map(*[F.lit(x) for kv in _REDIRECT_ERRORS.items() for x in kv])
-    broken = chains.filter(F.col("outcome") != "ok").select(
-        F.col("url").alias("key"),
-        F.lit(None).cast("int").alias("_f_status"),
-        F.lit(None).cast("string").alias("_f_content_type"),
-        F.lit(None).cast("string").alias("_f_location"),
-        F.lit(None).cast("binary").alias("_f_body"),
-        F.element_at(err, F.col("outcome")).alias("_f_error"),
-    )
-    fix = finals.unionByName(broken).withColumn("_red", F.lit(True))
-    joined = responses.join(fix, "key", "left")
-    red = F.col("_red").isNotNull()
-    return joined.select(
-        F.col("key").alias("url"),
-        *[F.when(red, F.col("_f_" + c)).otherwise(F.col(c)).alias(c) for c in RESPONSE_COLUMNS],
-        F.when(red, F.col("_f_error")).alias("error"),
-    )
-
-
 def follow_redirects(fetched: DataFrame, responses: DataFrame, chains: DataFrame | None = None) -> DataFrame:
     """Replace redirect rows of a lookup with the end of their chain.
 

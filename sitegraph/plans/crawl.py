@@ -3,21 +3,24 @@
 A crawl starts from a frontier of pending URLs and repeats, until nothing
 is pending:
 
-1. take every pending URL of the shallowest depth (one round);
+1. take every pending URL of the shallowest depth, or only so many of each site
+   (one round);
 2. skip URLs whose file is already in a given mirror listing;
-3. fetch the rest (a lookup in captured responses, or real HTTP);
-4. classify each response and write the round's outcomes and stored
-   documents (partitioned by site folder);
-5. extract the links of the stored HTML pages, keep same-site targets,
-   keep the first discovery of each, and drop every URL already known
-   (attempted, pending, or processed by an earlier crawl);
-6. write the new pending set, then a commit marker for the round.
+3. ask the web for the rest (captured responses, or real HTTP) and write how each
+   URL answered;
+4. find the same-site links of the stored HTML pages, keep the first discovery of
+   each, and drop every URL already known (attempted, pending, or processed by an
+   earlier crawl);
+5. write the new pending set, then a commit marker for the round.
 
 Everything a round needs is read back from the state folder, so lineage
 never grows across rounds and a lost executor only re-runs the current
 round.  Rounds without a marker are ignored and overwritten, so a crawl
 stopped at any point and resumed gives the same tables as one that ran
-through.
+through.  The stored documents are written when nothing is left to request.
+
+What a round moves follows the URLs that it handles.  Tables that grow with the whole
+crawl are read past a round's URLs, not shuffled.
 """
 
 from __future__ import annotations
@@ -25,9 +28,9 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Protocol
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
@@ -39,59 +42,111 @@ from sitegraph.sources.tables import FRONTIER, OUTCOMES, STORED
 
 Fetch = Callable[[DataFrame], DataFrame]
 
-# A round's attempted URLs: the documents table's columns, outcome and status.
-ATTEMPTS = StructType([*STORED.fields, StructField("outcome", StringType()), StructField("status", IntegerType())])
+# ``since`` is the round from which a URL was pending.
+SINCE = StructField("since", IntegerType())
+PENDING = StructType([*FRONTIER.fields, SINCE])
+# A round's attempted URLs: the documents table's columns, how each answered, and when.
+ATTEMPTS = StructType([
+    *STORED.fields, StructField("outcome", StringType()), StructField("status", IntegerType()), SINCE,
+    StructField("round", IntegerType()),
+])
 OUTCOME_COLUMNS = ["url", "site", "depth", "outcome", "status", "media_type"]
 
 
 @dataclass
 class CrawlResult:
-    """Tables of a finished crawl, read from its state folder."""
+    """Tables of a finished crawl, read from its state folder.
+
+    ``attempts`` are the outcomes of this crawl alone with ``round`` and ``since``.
+    """
 
     outcomes: DataFrame
     stored: DataFrame
+    attempts: DataFrame
     state_dir: str
 
 
 # ---------------------------------------------------------------------------
-# The captured web as a fetch
+# Where answers come from
+
+
+class Web(Protocol):
+    """What a crawl asks for answers."""
+
+    def answer(self, batch: DataFrame, n_urls: int) -> DataFrame:
+        """``batch`` (a frontier of ``n_urls``) with the response columns and ``error``."""
+
+    def links(self, pages: DataFrame, n_pages: int) -> DataFrame:
+        """Frontier candidates from stored HTML pages (attempts)."""
+
+    def documents(self, stored: DataFrame) -> DataFrame:
+        """Stored attempts with their ``body``."""
+
+
+class LiveWeb:
+    """URLs are requested when their turn comes.  ``fetch`` is called once for each round."""
+
+    def __init__(self, fetch: Fetch):
+        self.fetch = fetch
+
+    def answer(self, batch: DataFrame, n_urls: int) -> DataFrame:
+        return self.fetch(batch)
+
+    def links(self, pages: DataFrame, n_pages: int) -> DataFrame:
+        return discover(pages.select("url", "site", "depth", "body"))
+
+    def documents(self, stored: DataFrame) -> DataFrame:
+        return stored
+
+
+@dataclass
+class CapturedWeb:
+    """Captured responses that stand in for the web.
+
+    Rounds only use the narrow tables: ``answers`` (how a request for each key ends) and
+    ``edges`` (the same-site links of each page).  ``pages`` holds the bodies, which are
+    parsed once for all rounds and read once more when the documents are stored.
+    """
+
+    answers: DataFrame
+    edges: DataFrame
+    pages: DataFrame
 
+    def answer(self, batch: DataFrame, n_urls: int) -> DataFrame:
+        found = fr.rows_of(self.answers, batch, n_urls).withColumn("_hit", F.lit(True))
+        missing = F.when(F.col("_hit").isNull(), F.lit("not found")).otherwise(F.col("error"))
+        return batch.join(found, "url", "left").withColumns(
+            {"error": missing, "body": F.lit(None).cast("binary")}).drop("_hit")
 
-def captured_web(web_responses: DataFrame) -> DataFrame:
-    """Key captured responses and follow their redirects once.
+    def links(self, pages: DataFrame, n_pages: int) -> DataFrame:
+        found = fr.rows_of(self.edges, pages, n_pages).join(pages.select("url", "site", "depth"), "url")
+        return found.select(
+            F.col("target").alias("url"), "site", (F.col("depth") + 1).cast("int").alias("depth"),
+            F.col("url").alias("parent_url"), "pos")
 
-    One row per crawl key with what a request for it returns.  The table is
-    hash-partitioned by ``url`` and persisted, so each round's lookup only
-    shuffles that round's frontier.  Bodies that no crawl stores (images,
-    error pages) are dropped before anything moves.  Call ``unpersist`` on the
-    result when the crawl is over.
+    def documents(self, stored: DataFrame) -> DataFrame:
+        return stored.drop("body").join(self.pages.select("url", "body"), "url")
+
+
+def captured_web(web_responses: DataFrame) -> CapturedWeb:
+    """Key captured responses, follow their redirects and find their links, once.
+
+    Bodies that no crawl stores (images, error pages) are dropped before anything moves.
+    A redirect answers with the page at its end, whose links are resolved against the
+    URL that was requested.
     """
     storable = media.is_ok_status("status") & media.ext_of(media.media_type_of("content_type")).isNotNull()
     web_responses = web_responses.withColumn("body", F.when(storable, F.col("body")))
-    keyed = responses.ingest_responses(web_responses, responses.PAGE_COLUMNS)
-    keyed = keyed.persist(StorageLevel.MEMORY_AND_DISK)
+    keyed = fs.written(responses.ingest_responses(web_responses, responses.PAGE_COLUMNS), "captured")
     chains = responses.redirect_chains(keyed)
-    web = responses.fetchable_by_key(keyed, chains).persist(StorageLevel.MEMORY_AND_DISK)
-    # Fill the cache of the answers, then drop the keyed copy: only one
-    # copy of the bodies stays cached for the rest of the crawl.
-    web.count()
-    keyed.unpersist()
-    return web
-
-
-def lookup_fetch(web: DataFrame) -> Fetch:
-    """A fetch that answers each frontier URL from the captured web."""
-
-    def fetch(batch: DataFrame) -> DataFrame:
-        got = web.select("url", *responses.RESPONSE_COLUMNS, "error", F.lit(True).alias("_hit"))
-        joined = batch.join(got, "url", "left")
-        return joined.select(
-            *fr.FRONTIER_COLUMNS,
-            *responses.RESPONSE_COLUMNS,
-            F.when(F.col("_hit").isNull(), F.lit("not found")).otherwise(F.col("error")).alias("error"),
-        )
-
-    return fetch
+    answers = fs.written(responses.fetchable(keyed.drop("body"), chains), "answers")
+    columns = ["status", "content_type", "body"]
+    plain = keyed.filter(~media.is_redirect("status")).select(F.col("key").alias("url"), *columns)
+    pages = plain.unionByName(responses.redirect_answers(keyed, chains, columns)).filter(F.col("body").isNotNull())
+    html = pages.filter(media.media_type_of("content_type") == media.HTML).withColumnRenamed("url", "page")
+    found = links.page_links(html, "page", keep=["page"]).filter(F.col("source_site") == F.col("target_site"))
+    edges = found.groupBy(F.col("page").alias("url"), "target").agg(F.min("pos").alias("pos"))
+    return CapturedWeb(answers, fs.written(edges, "captured-links"), pages)
 
 
 # ---------------------------------------------------------------------------
@@ -117,6 +172,13 @@ def _write(df: DataFrame, path: str, partition_by: list[str] | None = None) -> N
     w.parquet(path)
 
 
+def _write_counted(df: DataFrame, path: str) -> int:
+    """Write ``df`` and return its number of rows, counted as they pass."""
+    seen = Observation()
+    _write(df.observe(seen, F.count(F.lit(1)).alias("n")), path)
+    return seen.get["n"]
+
+
 def _read(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
@@ -136,6 +198,7 @@ def init_state(
     kept_outcomes: DataFrame | None = None,
     files: DataFrame | None = None,
     max_depth: int | None = None,
+    site_budget: int | None = None,
 ) -> None:
     """Save a crawl's inputs, unless this state folder already holds them."""
     if fs.exists(spark, _p(state_dir, "init", "_SUCCESS")):
@@ -144,22 +207,17 @@ def init_state(
         known = pending.select("url")
     if kept_outcomes is None:
         kept_outcomes = spark.createDataFrame([], OUTCOMES)
-    _write(pending.select(*fr.FRONTIER_COLUMNS), _p(state_dir, "pending0"))
+    _write(pending.select(*fr.FRONTIER_COLUMNS, F.lit(0).alias("since")), _p(state_dir, "pending0"))
     _write(known.select("url").distinct(), _p(state_dir, "known0"))
     _write(kept_outcomes.select(*OUTCOME_COLUMNS), _p(state_dir, "kept_outcomes"))
     if files is not None:
         _write(files.select("site_folder", "dir", "name").distinct(), _p(state_dir, "files"))
     config = spark.createDataFrame(
-        [(max_depth, files is not None)], "max_depth int, has_files boolean"
+        [(max_depth, files is not None, site_budget)], "max_depth int, has_files boolean, site_budget int"
     )
     _write(config, _p(state_dir, "init"))
 
 
-def _config(spark: SparkSession, state_dir: str) -> tuple[int | None, bool]:
-    row = spark.read.parquet(_p(state_dir, "init")).first()
-    return row["max_depth"], bool(row["has_files"])
-
-
 # ---------------------------------------------------------------------------
 # Rounds
 
@@ -176,8 +234,9 @@ def _skip_on_disk(batch: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFr
         F.lit("already_stored").alias("outcome"),
         F.lit(None).cast("int").alias("status"),
         F.lit(None).cast("string").alias("media_type"),
+        "since",
     )
-    to_fetch = marked.filter(F.col("_on_disk").isNull()).select(*fr.FRONTIER_COLUMNS)
+    to_fetch = marked.filter(F.col("_on_disk").isNull()).select(*batch.columns)
     return to_fetch, on_disk
 
 
@@ -197,52 +256,71 @@ def discover(pages: DataFrame) -> DataFrame:
     )
 
 
-def run_rounds(spark: SparkSession, state_dir: str, fetch: Fetch, max_rounds: int | None = None) -> bool:
+def unknown_urls(found: DataFrame, n_found: int, known: DataFrame) -> DataFrame:
+    """The rows of ``found`` (``n_found`` of them) whose URL is not in ``known``."""
+    return found.join(fr.rows_of(known.select("url"), found, n_found), "url", "left_anti")
+
+
+def _attempts(web: Web, batch: DataFrame, n_urls: int, files: DataFrame | None, step: int) -> DataFrame:
+    """How each URL of a round answered; those on disk are not requested."""
+    on_disk = None
+    if files is not None:
+        batch, on_disk = _skip_on_disk(batch, files)
+    classified = responses.classify(web.answer(batch.drop("since"), n_urls))
+    found = layout.attempts(classified).join(batch.select("url", "since"), "url")
+    if on_disk is not None:
+        found = found.unionByName(on_disk, allowMissingColumns=True)
+    return found.withColumn("round", F.lit(step)).select(*ATTEMPTS.names)
+
+
+def run_rounds(spark: SparkSession, state_dir: str, web: Web, max_rounds: int | None = None) -> bool:
     """Run rounds until nothing is pending, resuming after the last commit.
 
     ``max_rounds`` stops after that many rounds of this call (a budget);
-    returns True when the crawl is finished.
+    returns True when the crawl is finished and its documents are written.
     """
-    max_depth, has_files = _config(spark, state_dir)
-    files = _read(spark, _p(state_dir, "files"), "site_folder string, dir string, name string") if has_files else None
+    config = spark.read.parquet(_p(state_dir, "init")).first()
+    files = None
+    if config["has_files"]:
+        files = _read(spark, _p(state_dir, "files"), "site_folder string, dir string, name string")
     done = committed_steps(spark, state_dir)
     step = (done[-1] + 1) if done else 0
     while True:
         pending_path = _p(state_dir, "pending", f"step={step - 1}") if step > 0 else _p(state_dir, "pending0")
-        pending = _read(spark, pending_path, FRONTIER)
-        depth = pending.agg(F.min("depth")).first()[0]
-        if depth is None:
+        pending = _read(spark, pending_path, PENDING)
+        depth, n_pending = pending.agg(F.min("depth"), F.count(F.lit(1))).first()
+        if not n_pending:
+            _store_documents(spark, state_dir, web, done)
             return True
         if max_rounds is not None and max_rounds <= 0:
             return False
-        batch = pending.filter(F.col("depth") == depth)
-        rest = pending.filter(F.col("depth") != depth)
-        on_disk = None
-        if files is not None:
-            batch, on_disk = _skip_on_disk(batch, files)
+        if config["site_budget"] is None:
+            batch = pending.filter(F.col("depth") == depth)
+        else:
+            order = [F.col("since"), F.col("depth"), F.col("url")]
+            batch = fr.top_k_per_group(pending, "site", order, config["site_budget"], "url").drop("rank")
 
-        # What the fetch returns is written once and only read from there on, so
+        # What the web answers is written once and only read from there on, so
         # no URL is requested again and outcomes and documents always agree.
-        attempts = layout.attempts(responses.classify(fetch(batch)))
-        if on_disk is not None:
-            attempts = attempts.unionByName(on_disk, allowMissingColumns=True)
         attempts_path = _p(state_dir, "attempts", f"step={step}")
-        _write(attempts, attempts_path)
-
-        if max_depth is None or depth < max_depth:
-            attempts = _read(spark, attempts_path, ATTEMPTS)
-            pages = attempts.filter((F.col("outcome") == "stored") & (F.col("media_type") == media.HTML)).select("url", "site", "depth", "body")
-            found = fr.dedupe_urls(discover(pages))
+        n_attempts = _write_counted(_attempts(web, batch, n_pending, files, step), attempts_path)
+        attempts = _read(spark, attempts_path, ATTEMPTS)
+        next_pending = pending.join(attempts.select("url"), "url", "left_anti")
+
+        pages = attempts.filter((F.col("outcome") == "stored") & (F.col("media_type") == media.HTML))
+        if config["max_depth"] is not None:
+            pages = pages.filter(F.col("depth") < config["max_depth"])
+        found_path = _p(state_dir, "found", f"step={step}")
+        n_found = _write_counted(fr.dedupe_urls(web.links(pages, n_attempts)), found_path)
+        if n_found:
             known = (
                 _read(spark, _p(state_dir, "known0"), "url string")
                 .unionByName(_read_steps(spark, _p(state_dir, "attempts"), ATTEMPTS, [*done, step]).select("url"))
                 .unionByName(pending.select("url"))
             )
-            new = found.join(known, "url", "left_anti")
-            next_pending = rest.unionByName(new.select(*fr.FRONTIER_COLUMNS))
-        else:
-            next_pending = rest
-        _write(next_pending, _p(state_dir, "pending", f"step={step}"))
+            new = unknown_urls(_read(spark, found_path, FRONTIER), n_found, known)
+            next_pending = next_pending.unionByName(new.withColumn("since", F.lit(step + 1)).select(*PENDING.names))
+        _write(next_pending.select(*PENDING.names), _p(state_dir, "pending", f"step={step}"))
         # The marker is written last: a round without one is redone.
         fs.touch(spark, _p(state_dir, "commits", f"step={step}"))
         done.append(step)
@@ -251,34 +329,49 @@ def run_rounds(spark: SparkSession, state_dir: str, fetch: Fetch, max_rounds: in
             max_rounds -= 1
 
 
+def _store_documents(spark: SparkSession, state_dir: str, web: Web, steps: list[int]) -> None:
+    """Write the documents of all rounds by site folder, unless they are there."""
+    path = _p(state_dir, "documents")
+    if not fs.exists(spark, _p(path, "_SUCCESS")):
+        attempts = _read_steps(spark, _p(state_dir, "attempts"), ATTEMPTS, steps)
+        stored = attempts.filter(F.col("outcome") == "stored").select(*layout.STORED_COLUMNS)
+        _write(web.documents(stored).select(*layout.STORED_COLUMNS), path, ["site_folder"])
+
+
 def crawl_result(spark: SparkSession, state_dir: str) -> CrawlResult:
-    """Outcomes and stored documents of every committed round."""
+    """Outcomes of every committed round, and the stored documents once the crawl is finished."""
     steps = committed_steps(spark, state_dir)
     kept = _read(spark, _p(state_dir, "kept_outcomes"), OUTCOMES)
     attempts = _read_steps(spark, _p(state_dir, "attempts"), ATTEMPTS, steps)
     outcomes = kept.unionByName(attempts.select(*OUTCOME_COLUMNS))
-    stored = attempts.filter(F.col("outcome") == "stored").select(*layout.STORED_COLUMNS)
-    return CrawlResult(outcomes=outcomes, stored=stored, state_dir=state_dir)
+    documents = _p(state_dir, "documents")
+    if fs.exists(spark, _p(documents, "_SUCCESS")):
+        stored = _read(spark, documents, STORED).select(*layout.STORED_COLUMNS)
+    else:
+        stored = spark.createDataFrame([], STORED)
+    return CrawlResult(outcomes=outcomes, stored=stored, attempts=attempts, state_dir=state_dir)
 
 
 def crawl(
     spark: SparkSession,
     seeds: DataFrame,
-    fetch: Fetch,
+    web: Web,
     state_dir: str,
     files: DataFrame | None = None,
     max_depth: int | None = None,
+    site_budget: int | None = None,
 ) -> CrawlResult:
     """Crawl everything reachable from ``seeds`` (a frontier, usually from
     :func:`sitegraph.operators.frontier.seed_frontier`).
 
     ``files`` is a mirror listing whose documents are not requested again;
-    ``max_depth`` stops link expansion below that depth.  Calling this
-    again with the same ``state_dir`` resumes after the last committed
+    ``max_depth`` stops link expansion below that depth.  With ``site_budget`` a round
+    attempts at most that many URLs of a site, those pending longest first; the others
+    wait.  Calling this again with the same ``state_dir`` resumes after the last committed
     round.
     """
-    init_state(spark, state_dir, seeds, files=files, max_depth=max_depth)
-    run_rounds(spark, state_dir, fetch)
+    init_state(spark, state_dir, seeds, files=files, max_depth=max_depth, site_budget=site_budget)
+    run_rounds(spark, state_dir, web)
     return crawl_result(spark, state_dir)
 
 
@@ -317,7 +410,7 @@ def resume_crawl(
     frontier: DataFrame,
     processed: DataFrame,
     outcomes: DataFrame,
-    fetch: Fetch,
+    web: Web,
     state_dir: str,
     retry_failed: bool = False,
 ) -> CrawlResult:
@@ -325,5 +418,5 @@ def resume_crawl(
     and outcomes until nothing is pending."""
     pend, known, kept = resume_inputs(frontier, processed, outcomes, retry_failed)
     init_state(spark, state_dir, pend, known=known, kept_outcomes=kept)
-    run_rounds(spark, state_dir, fetch)
+    run_rounds(spark, state_dir, web)
     return crawl_result(spark, state_dir)

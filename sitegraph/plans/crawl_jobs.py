@@ -17,6 +17,8 @@ from sitegraph.session import new_work_dir
 from sitegraph.sources import storage
 from sitegraph.sources.tables import read_table
 
+# URLs of one site that a considerate crawl requests in a round.
+SITE_BUDGET = 100
 
 # Reference SQL (DuckDB, tables as views by name).
 RETRY_ROWS_SQL = """
@@ -29,17 +31,18 @@ WHERE outcome IN ('fetch_error', 'bad_status')
 
 
 def full_crawl(
-    spark: SparkSession, tables_dir: str, max_depth: int | None = None, with_mirror: bool = False
+    spark: SparkSession,
+    tables_dir: str,
+    max_depth: int | None = None,
+    with_mirror: bool = False,
+    site_budget: int | None = None,
 ) -> cr.CrawlResult:
     """Crawl every usable seed of ``crawl_seeds`` through ``web_responses``."""
     web = cr.captured_web(read_table(spark, tables_dir, "web_responses"))
     seeds = fr.seed_frontier(read_table(spark, tables_dir, "crawl_seeds"))
     files = read_table(spark, tables_dir, "mirror_files") if with_mirror else None
     state = new_work_dir(spark, "crawl")
-    try:
-        return cr.crawl(spark, seeds, cr.lookup_fetch(web), state, files=files, max_depth=max_depth)
-    finally:
-        web.unpersist()
+    return cr.crawl(spark, seeds, web, state, files=files, max_depth=max_depth, site_budget=site_budget)
 
 
 def crawl_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,6 +55,15 @@ def crawl_depth_limited(spark: SparkSession, tables_dir: str) -> DataFrame:
     return full_crawl(spark, tables_dir, max_depth=2).outcomes
 
 
+def crawl_site_budget(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A full crawl that requests at most 100 URLs of a site in each round.
+
+    Says for each URL which round attempted it and how many rounds it had waited by then.
+    """
+    attempts = full_crawl(spark, tables_dir, site_budget=SITE_BUDGET).attempts
+    return attempts.select(*cr.OUTCOME_COLUMNS, "round", (F.col("round") - F.col("since")).alias("n_deferred"))
+
+
 def crawl_with_existing_mirror(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A crawl that does not request URLs whose file is already mirrored."""
     return full_crawl(spark, tables_dir, with_mirror=True).outcomes
@@ -145,19 +157,15 @@ def crawl_to_mirror(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _resume(spark: SparkSession, tables_dir: str, retry_failed: bool) -> DataFrame:
     web = cr.captured_web(read_table(spark, tables_dir, "web_responses"))
-    state = new_work_dir(spark, "resume")
-    try:
-        return cr.resume_crawl(
-            spark,
-            read_table(spark, tables_dir, "crawl_frontier"),
-            read_table(spark, tables_dir, "processed_urls"),
-            read_table(spark, tables_dir, "crawl_outcomes"),
-            cr.lookup_fetch(web),
-            state,
-            retry_failed=retry_failed,
-        ).outcomes
-    finally:
-        web.unpersist()
+    return cr.resume_crawl(
+        spark,
+        read_table(spark, tables_dir, "crawl_frontier"),
+        read_table(spark, tables_dir, "processed_urls"),
+        read_table(spark, tables_dir, "crawl_outcomes"),
+        web,
+        new_work_dir(spark, "resume"),
+        retry_failed=retry_failed,
+    ).outcomes
 
 
 def resume_crawl(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,11 +7,12 @@ the rest is joins and aggregates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitegraph.functions import media, urls
 from sitegraph.operators import layout, links, responses
+from sitegraph.operators.frontier import top_k_per_group
 from sitegraph.session import new_work_dir
 from sitegraph.sources import storage
 from sitegraph.sources.tables import read_table
@@ -40,10 +41,6 @@ HTML_DOCUMENT_ROWS_SQL = f"""
 SELECT * FROM ({TEXT_DOCUMENT_ROWS_SQL}) WHERE media_type = 'text/html'
 """
 
-# Partial top-k: rows are first ranked within (group, salt) buckets so that
-# no single task sorts a whole hot group.
-TOP_K_SALTS = 64
-
 
 def _web(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "web_responses")
@@ -58,22 +55,6 @@ def _links(spark: SparkSession, tables_dir: str) -> DataFrame:
     return links.all_links(links.captured_pages(_web(spark, tables_dir)))
 
 
-def top_k_per_group(df: DataFrame, group: str, order: list, k: int, salt_col: str) -> DataFrame:
-    """The first ``k`` rows of each group in ``order`` (rank 1..k).
-
-    Rows are ranked first inside ``(group, hash(salt_col) % TOP_K_SALTS)``
-    buckets and only each bucket's top ``k`` reach the per-group ranking,
-    so a group holding a third of all rows is still spread over many tasks.
-    """
-    bucket = F.abs(F.hash(F.col(salt_col))) % TOP_K_SALTS
-    pre = df.withColumn("_bucket", bucket).withColumn(
-        "_r", F.row_number().over(Window.partitionBy(group, "_bucket").orderBy(*order))
-    )
-    pre = pre.filter(F.col("_r") <= k).drop("_r", "_bucket")
-    ranked = pre.withColumn("rank", F.row_number().over(Window.partitionBy(group).orderBy(*order)))
-    return ranked.filter(F.col("rank") <= k)
-
-
 # ---------------------------------------------------------------------------
 # URLs
 

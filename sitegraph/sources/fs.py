@@ -6,7 +6,9 @@ sub-folders does a folder hold.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from sitegraph.session import new_work_dir
 
 
 def _fs_and_path(spark: SparkSession, path: str):
@@ -43,6 +45,17 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to a new work folder and read back.
+
+    Later steps neither repeat the work nor depend on the executors that did it.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def clustered_by(df, cols: list[str]):
     """``df`` with its rows gathered by ``cols`` before a write partitioned
     by those columns.

@@ -81,7 +81,7 @@ def web(spark):
 @pytest.fixture(scope="module")
 def full(spark, web):
     state = new_work_dir(spark, "small-site")
-    return cr.crawl(spark, _seeds(spark), cr.lookup_fetch(web), state)
+    return cr.crawl(spark, _seeds(spark), web, state)
 
 
 def test_outcomes(full):
@@ -102,7 +102,7 @@ def test_resume_after_every_round_matches(spark, web, full):
     state = new_work_dir(spark, "small-site-steps")
     cr.init_state(spark, state, _seeds(spark))
     rounds = 0
-    while not cr.run_rounds(spark, state, cr.lookup_fetch(web), max_rounds=1):
+    while not cr.run_rounds(spark, state, web, max_rounds=1):
         rounds += 1
         assert rounds < 20
     assert _outcomes(cr.crawl_result(spark, state)) == EXPECTED
@@ -111,14 +111,14 @@ def test_resume_after_every_round_matches(spark, web, full):
 def test_unmarked_round_is_redone(spark, web):
     state = new_work_dir(spark, "small-site-unmarked")
     cr.init_state(spark, state, _seeds(spark))
-    cr.run_rounds(spark, state, cr.lookup_fetch(web), max_rounds=2)
+    cr.run_rounds(spark, state, web, max_rounds=2)
     marker = os.path.join(state.replace("file:", ""), "commits", "step=1")
     os.remove(marker)
     crc = os.path.join(os.path.dirname(marker), ".step=1.crc")
     if os.path.exists(crc):
         os.remove(crc)
     assert cr.committed_steps(spark, state) == [0]
-    cr.run_rounds(spark, state, cr.lookup_fetch(web))
+    cr.run_rounds(spark, state, web)
     assert _outcomes(cr.crawl_result(spark, state)) == EXPECTED
 
 
@@ -129,7 +129,7 @@ def test_retry_failed_changes_only_that_url(spark, full):
     processed = outcomes.filter(F.col("outcome") == "stored").select("url")
     empty = spark.createDataFrame([], "url string, site string, depth int, parent_url string, pos int")
     state = new_work_dir(spark, "small-site-retry")
-    result = cr.resume_crawl(spark, empty, processed, outcomes, cr.lookup_fetch(web2), state, retry_failed=True)
+    result = cr.resume_crawl(spark, empty, processed, outcomes, web2, state, retry_failed=True)
     got = _outcomes(result)
     want = dict(EXPECTED)
     want["https://example.com/missing"] = (2, "stored")
@@ -138,14 +138,14 @@ def test_retry_failed_changes_only_that_url(spark, full):
 
 def test_depth_limit(spark, web):
     state = new_work_dir(spark, "small-site-depth")
-    result = cr.crawl(spark, _seeds(spark), cr.lookup_fetch(web), state, max_depth=1)
+    result = cr.crawl(spark, _seeds(spark), web, state, max_depth=1)
     assert _outcomes(result) == {u: v for u, v in EXPECTED.items() if v[0] <= 1}
 
 
 def test_existing_mirror_is_not_requested(spark, web):
     files = spark.createDataFrame([("example_com", "", "a")], "site_folder string, dir string, name string")
     state = new_work_dir(spark, "small-site-mirror")
-    result = cr.crawl(spark, _seeds(spark), cr.lookup_fetch(web), state, files=files)
+    result = cr.crawl(spark, _seeds(spark), web, state, files=files)
     got = _outcomes(result)
     assert got["https://example.com/a"] == (1, "already_stored")
     # Links of /a are not followed, so only what / and the others reach remains.

@@ -132,7 +132,7 @@ def test_live_crawl_requests_links_and_reads_only_documents(spark, work_dir):
     def live(batch):
         return fetch.fetch_urls(batch, session_factory=_fake_site_factory, partitions=2, pause_s=0.0)
 
-    result = crawl.crawl(spark, seeds, live, work_dir)
+    result = crawl.crawl(spark, seeds, crawl.LiveWeb(live), work_dir)
     assert {(r["url"], r["depth"], r["outcome"]) for r in result.outcomes.collect()} == {
         ("https://live.example/", 0, "stored"),
         ("https://live.example/b", 1, "stored"),

@@ -100,5 +100,5 @@ def test_a_popular_redirect_target_answers_every_url(spark, monkeypatch, redirec
         pages + moved, "url string, status int, content_type string, location string, body binary"), responses.PAGE_COLUMNS)
     want = sorted([(url, b"a" if url[-1] in "ab" else b"log in") for url, *_ in pages + moved])
     chains = responses.redirect_chains(keyed)
-    for answered in (responses.fetchable(keyed, chains), responses.fetchable_by_key(keyed, chains)):
-        assert sorted((r["url"], bytes(r["body"])) for r in answered.collect()) == want
+    answered = responses.fetchable(keyed, chains)
+    assert sorted((r["url"], bytes(r["body"])) for r in answered.collect()) == want
