@@ -15,13 +15,14 @@ the parts a crawler cares about:
   tag, and everything after ``<plaintext>`` is text.
 
 It yields one item per start tag of a linking element that carries that
-element's link attribute.  No tree is built.
+element's link attribute.  No tree is built.  The same pass can give the links new
+values in place, which leaves every other byte as it is.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from sitegraph.functions.urltext import unescape_attribute
 
@@ -41,6 +42,7 @@ _WS = " \t\n\r\f"
 _NAME_END = re.compile(r"[\t\n\r\f />]")
 _ATTR_NAME_END = re.compile(r"[\t\n\r\f />=]")
 _UNQUOTED_END = re.compile(r"[\t\n\r\f >]")
+_NEEDS_QUOTES = re.compile(r"[\s\"'=<>`]")
 _COMMENT_END = re.compile("--!?>")
 _MARKUP = re.compile(r"<(?:(!--)|([!?])|(/)|([A-Za-z]))")
 
@@ -52,13 +54,23 @@ def _skip_ws(s: str, i: int) -> int:
     return i
 
 
-def _read_start_tag(s: str, i: int) -> tuple[str, list[tuple[str, str]], int]:
+# Where an attribute's value lies and what stands before it: a quote, the ``=`` of an
+# unquoted value, or nothing if there is no value.
+Place = tuple[int, int, str]
+
+
+def _lower(name: str) -> str:
+    """Only A-Z have a lower case in the names of tags and attributes."""
+    return name.lower() if name.isascii() else name
+
+
+def _read_start_tag(s: str, i: int) -> tuple[str, list[tuple[str, Place]], int]:
     """Read the tag whose name starts at ``i``; return name, attributes, end."""
     n = len(s)
     m = _NAME_END.search(s, i)
     j = m.start() if m else n
-    name = s[i:j].lower()
-    attrs: list[tuple[str, str]] = []
+    name = _lower(s[i:j])
+    attrs: list[tuple[str, Place]] = []
     i = j
     while i < n:
         while i < n and (s[i] in _WS or s[i] == "/"):
@@ -72,26 +84,21 @@ def _read_start_tag(s: str, i: int) -> tuple[str, list[tuple[str, str]], int]:
         i += 1
         m = _ATTR_NAME_END.search(s, i)
         i = m.start() if m else n
-        key = s[start:i].lower()
+        key = _lower(s[start:i])
+        value = (i, i, "")
         i = _skip_ws(s, i)
-        value = ""
         if i < n and s[i] == "=":
             i = _skip_ws(s, i + 1)
             if i < n and s[i] in "\"'":
                 q = s[i]
                 k = s.find(q, i + 1)
-                if k < 0:
-                    value = s[i + 1 :]
-                    i = n
-                else:
-                    value = s[i + 1 : k]
-                    i = k + 1
+                value = (i + 1, n if k < 0 else k, q)
+                i = n if k < 0 else k + 1
             else:
                 m = _UNQUOTED_END.search(s, i)
                 k = m.start() if m else n
-                value = s[i:k]
+                value = (i, k, "=")
                 i = k
-            value = unescape_attribute(value)
         attrs.append((key, value))
     # The document ends inside the tag, so it is no start tag.
     return name, [], n
@@ -106,8 +113,8 @@ def _end_of_raw_text(s: str, i: int, name: str) -> int:
     return m.start() if m else len(s)
 
 
-def iter_links(markup: str) -> Iterator[tuple[str, str]]:
-    """Yield ``(tag, value)`` for each linking start tag, in document order."""
+def link_places(markup: str) -> Iterator[tuple[str, Place]]:
+    """Yield the tag and the place of its link for each linking start tag, in document order."""
     s = markup
     n = len(s)
     i = 0
@@ -152,4 +159,30 @@ def extract_links(body: bytes | str | None) -> list[tuple[str, str]]:
         return []
     if isinstance(body, (bytes, bytearray, memoryview)):
         body = bytes(body).decode("utf-8", "replace")
-    return list(iter_links(body))
+    return [(tag, unescape_attribute(body[start:end])) for tag, (start, end, _) in link_places(body)]
+
+
+def _written(value: str, before: str) -> str:
+    """``value`` as markup that follows ``before``, in quotes of its own where it needs them."""
+    value = value.replace("&", "&amp;")
+    if before == "'":
+        return value.replace("'", "&#39;")
+    value = value.replace('"', "&quot;")
+    if before == '"' or (before and value and not _NEEDS_QUOTES.search(value)):
+        return value
+    return f'"{value}"' if before else f'="{value}"'
+
+
+def replace_links(body: bytes, values: Sequence[str | None]) -> bytes:
+    """``body`` with the given values for its links, in the order of :func:`extract_links`.
+
+    Links whose value is None stay as they are written.
+    """
+    # One character for each byte, so that places are those of the bytes.
+    places = link_places(body.decode("latin-1"))
+    done, parts = 0, []
+    for (_, (start, end, before)), value in zip(places, values, strict=True):
+        if value is not None:
+            parts += (body[done:start], _written(value, before).encode())
+            done = end
+    return b"".join([*parts, body[done:]])

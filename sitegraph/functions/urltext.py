@@ -22,17 +22,22 @@ from __future__ import annotations
 
 import html.entities
 import re
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from urllib.parse import quote, unquote
+
+# The five parts of any reference: scheme, authority, path, query and fragment.
+_PARTS = re.compile(r"(?:([^:/?#]+):)?(?://([^/?#]*))?([^?#]*)(?:\?([^#]*))?(?:#(.*))?", re.S)
+_SCHEME = re.compile(r"[A-Za-z][A-Za-z0-9+.-]*")
+_CONTROL = re.compile(r"[\x00-\x1f\x7f]")
+_BAD_ESCAPE = re.compile(r"%(?![0-9A-Fa-f]{2})")
+# A host: letters of any script, some signs, and escapes of what isn't ASCII, or of "%".
+_HOST = re.compile(r"""(?:[A-Za-z0-9._~!$&'()*+,;=:<>"\[\]-]|[^\x00-\x7f]|%25|%[89A-Fa-f][0-9A-Fa-f])*""")
+# What follows the last colon of a host, or the brackets around one, is a port.
+_PORTED = re.compile(r"\[.*\](?::[0-9]*)?|(?!\[)(?:[^:]*|.*:[0-9]*)", re.S)
 
-_HEX = frozenset(b"0123456789abcdefABCDEF")
-_ALNUM = frozenset(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789")
-_UNRESERVED_MARK = frozenset(b"-_.~")
-
-# Characters a host may carry besides alphanumerics and -_.~
-_HOST_EXTRA = frozenset(b"!$&'()*+,;=:[]<>\"")
 # Characters left unescaped in a normalized path, and in a normalized fragment.
-_NORM_PATH_OK = frozenset(b":/[]@!$&'()*+,;=")
-_NORM_FRAGMENT_OK = frozenset(b":/?[]@!$&'()*+,;=")
+_PATH_SIGNS = ":/[]@!$&'()*+,;="
+_FRAGMENT_SIGNS = _PATH_SIGNS + "?"
 
 _DEFAULT_PORT = {"http": "80", "https": "443"}
 _PORT_AT_END = re.compile(r"(:[0-9]+)/?$")
@@ -40,7 +45,8 @@ _PORT_AT_END = re.compile(r"(:[0-9]+)/?$")
 
 @dataclass(frozen=True)
 class Url:
-    """A parsed URL.  ``host``, ``path`` and ``fragment`` are decoded."""
+    """A parsed URL.  ``host``, ``path`` and ``fragment`` are decoded; ``opaque`` is what
+    follows a scheme without a slash, as in ``mailto:``."""
 
     scheme: str = ""
     opaque: str = ""
@@ -51,175 +57,40 @@ class Url:
     fragment: str = ""
 
 
-def _has_ctl(s: str) -> bool:
-    return any(ord(c) < 0x20 or ord(c) == 0x7F for c in s)
-
-
-def _unescape(s: str, mode: str) -> str | None:
-    """Percent-decode ``s``; ``None`` when an escape or host character is bad."""
-    b = s.encode("utf-8", "surrogateescape")
-    n = len(b)
-    out = bytearray()
-    i = 0
-    while i < n:
-        c = b[i]
-        if c == 0x25:
-            if i + 2 >= n or b[i + 1] not in _HEX or b[i + 2] not in _HEX:
-                return None
-            v = int(b[i + 1 : i + 3], 16)
-            if mode == "host" and v < 0x80 and b[i : i + 3] != b"%25":
-                return None
-            out.append(v)
-            i += 3
-            continue
-        if c == 0x2B and mode == "query":
-            out.append(0x20)
-        else:
-            if mode == "host" and c < 0x80 and _host_needs_escape(c):
-                return None
-            out.append(c)
-        i += 1
-    return out.decode("utf-8", "surrogateescape")
-
-
-def _host_needs_escape(c: int) -> bool:
-    return not (c in _ALNUM or c in _UNRESERVED_MARK or c in _HOST_EXTRA)
-
-
-def _escape(s: str, allowed) -> str:
-    out = []
-    for c in s.encode("utf-8", "surrogateescape"):
-        if c in _ALNUM or c in _UNRESERVED_MARK or c in allowed:
-            out.append(chr(c))
-        else:
-            out.append("%%%02X" % c)
-    return "".join(out)
-
-
-def _split_scheme(raw: str) -> tuple[str, str] | None:
-    for i, ch in enumerate(raw):
-        if ch.isascii() and ch.isalpha():
-            continue
-        if ch.isascii() and (ch.isdigit() or ch in "+-."):
-            if i == 0:
-                return "", raw
-            continue
-        if ch == ":":
-            if i == 0:
-                return None
-            return raw[:i], raw[i + 1 :]
-        return "", raw
-    return "", raw
+def _decoded(text: str) -> str:
+    return unquote(text, errors="surrogateescape") if "%" in text else text
 
 
-def _valid_port(colon_port: str) -> bool:
-    if colon_port == "":
-        return True
-    if colon_port[0] != ":":
-        return False
-    return all("0" <= c <= "9" for c in colon_port[1:])
+def _encoded(text: str, signs: str) -> str:
+    return quote(text, safe=signs, errors="surrogateescape")
 
 
-def _parse_host(host: str) -> str | None:
-    if host.startswith("["):
-        i = host.rfind("]")
-        if i < 0:
-            return None
-        if not _valid_port(host[i + 1 :]):
-            return None
-    else:
-        i = host.rfind(":")
-        if i != -1 and not _valid_port(host[i:]):
-            return None
-    return _unescape(host, "host")
+def _parts(text: str) -> tuple[str | None, str | None, str, str | None, str | None]:
+    """Scheme, authority, path, query and fragment as written; None for a part that isn't there."""
+    return _PARTS.fullmatch(text).groups()
 
 
 def parse(raw: str | None) -> Url | None:
     """Parse a URL or reference; ``None`` when it does not parse."""
     if raw is None:
         return None
-    before, _, frag = raw.partition("#")
-    if _has_ctl(before):
+    scheme, authority, path, query, fragment = _parts(raw)
+    query, fragment = query or "", fragment or ""
+    if _CONTROL.search(raw[: len(raw) - len(fragment)]) or _BAD_ESCAPE.search(fragment):
         return None
-    if before == "*":
-        u = Url(path="*")
-    else:
-        split = _split_scheme(before)
-        if split is None:
-            return None
-        scheme, rest = split
-        scheme = scheme.lower()
-        rest, _, raw_query = rest.partition("?")
-        if not rest.startswith("/"):
-            if scheme:
-                return _with_fragment(Url(scheme=scheme, opaque=rest, raw_query=raw_query), frag)
-            if ":" in rest.partition("/")[0]:
-                return None
-        user = None
-        host = ""
-        if rest.startswith("//") and (scheme or not rest.startswith("///")):
-            authority, slash, tail = rest[2:].partition("/")
-            rest = slash + tail
-            at = authority.rfind("@")
-            if at >= 0:
-                user = authority[:at]
-                hostpart = authority[at + 1 :]
-            else:
-                hostpart = authority
-            parsed_host = _parse_host(hostpart)
-            if parsed_host is None:
-                return None
-            if user is not None and _unescape(user, "user") is None:
-                return None
-            host = parsed_host
-        path = _unescape(rest, "path")
-        if path is None:
-            return None
-        u = Url(scheme=scheme, user=user, host=host, path=path, raw_query=raw_query)
-    return _with_fragment(u, frag)
-
-
-def _with_fragment(u: Url, frag: str) -> Url | None:
-    decoded = _unescape(frag, "fragment")
-    return None if decoded is None else replace(u, fragment=decoded)
-
-
-def remove_dots(base: str, ref: str) -> str:
-    """Merge a reference path into a base path and remove dot segments."""
-    if ref == "":
-        full = base
-    elif ref[0] != "/":
-        full = base[: base.rfind("/") + 1] + ref
-    else:
-        full = ref
-    if full == "":
-        return ""
-    out = "/"
-    first = True
-    elems = full.split("/")
-    elem = ""
-    for elem in elems:
-        if elem == ".":
-            first = False
-            continue
-        if elem == "..":
-            tail = out[1:]
-            idx = tail.rfind("/")
-            if idx == -1:
-                out = "/"
-                first = True
-            else:
-                out = "/" + tail[:idx]
-        else:
-            if not first:
-                out += "/"
-            out += elem
-            first = False
-    if elem in (".", ".."):
-        out += "/"
-    if len(out) > 1 and out[1] == "/":
-        out = out[1:]
-    return out
+    if raw.startswith(":") or (scheme is not None and not _SCHEME.fullmatch(scheme)):
+        # A colon in the first segment of a path reads as the end of a scheme.
+        return None
+    scheme = (scheme or "").lower()
+    if scheme and authority is None and not path.startswith("/"):
+        return Url(scheme, opaque=path, raw_query=query, fragment=_decoded(fragment))
+    if authority == "" and not scheme and path:
+        # Three slashes without a scheme begin a path.
+        path = f"//{path}"
+    user, at, host = (authority or "").rpartition("@")
+    if not (_HOST.fullmatch(host) and _PORTED.fullmatch(host)) or _BAD_ESCAPE.search(user + "/" + path):
+        return None
+    return Url(scheme, "", user if at else None, _decoded(host), _decoded(path), query, _decoded(fragment))
 
 
 # ---------------------------------------------------------------------------
@@ -227,26 +98,27 @@ def remove_dots(base: str, ref: str) -> str:
 # usable; the result keeps every component as it was spelled, so that
 # normalization, not resolution, folds case and escapes.
 
-_RFC3986 = re.compile(r"^(?:([^:/?#]+):)?(?://([^/?#]*))?([^?#]*)(?:\?([^#]*))?(?:#(.*))?$", re.S)
-
 
-def _components(s: str):
-    m = _RFC3986.match(s)
-    return m.group(1), m.group(2), m.group(3), m.group(4), m.group(5)
+def without_dots(path: str) -> str:
+    """``path`` from the root, each ``..`` taken back with the segment before it."""
+    if not path:
+        return ""
+    kept: list[str] = []
+    segments = path.removeprefix("/").split("/")
+    for segment in segments:
+        if segment == "..":
+            del kept[-1:]
+        elif segment != ".":
+            kept.append(segment)
+    if segments[-1] in (".", ".."):
+        kept.append("")
+    return "/" + "/".join(kept)
 
 
-def _compose(scheme, authority, path, query, fragment) -> str:
-    out = ""
-    if scheme is not None:
-        out += scheme + ":"
-    if authority is not None:
-        out += "//" + authority
-    out += path
-    if query is not None:
-        out += "?" + query
-    if fragment is not None:
-        out += "#" + fragment
-    return out
+def _composed(scheme: str | None, authority: str | None, path: str, query: str | None, fragment: str | None) -> str:
+    """The parts joined again, each with the sign that introduces it."""
+    head = ("" if scheme is None else f"{scheme}:") + ("" if authority is None else f"//{authority}")
+    return head + path + ("" if query is None else f"?{query}") + ("" if fragment is None else f"#{fragment}")
 
 
 def resolve_text(base: str | None, href: str | None) -> str | None:
@@ -255,74 +127,55 @@ def resolve_text(base: str | None, href: str | None) -> str | None:
     Returns ``None`` when either value does not parse.  An empty ``href``
     gives the page itself.
     """
-    if base is None or href is None:
-        return None
-    bu = parse(base)
-    ru = parse(href)
-    if bu is None or ru is None:
+    link = parse(href)
+    if link is None or parse(base) is None:
         return None
-    bs, ba, bp, bq, bf = _components(base)
-    rs, ra, rp, rq, rf = _components(href)
-    if ru.opaque:
+    if link.opaque:
         # scheme:opaque references (mailto:, javascript:) stand as written.
         return href
-    if rs is not None:
-        return _compose(rs, ra, remove_dots(rp, ""), rq, rf)
-    if ra is not None:
-        return _compose(bs, ra, remove_dots(rp, ""), rq, rf)
-    if rp == "" and rq is None:
-        # An empty reference is the page itself, fragment included.
-        return _compose(bs, ba, remove_dots(bp, ""), bq, rf if rf is not None else bf)
-    return _compose(bs, ba, remove_dots(bp, rp), rq, rf)
+    scheme, authority, path, query, fragment = _parts(href)
+    if scheme is None:
+        scheme, own_authority, own_path, own_query, own_fragment = _parts(base)
+        if authority is None:
+            authority = own_authority
+            if not path:
+                path = own_path
+                if query is None:
+                    # Nothing but perhaps a fragment: the page itself.
+                    query, fragment = own_query, own_fragment if fragment is None else fragment
+            elif not path.startswith("/"):
+                path = own_path[: own_path.rfind("/") + 1] + path
+    return _composed(scheme, authority, without_dots(path), query, fragment)
 
 
 # ---------------------------------------------------------------------------
 # Normalization
 
 
-def _strip_default_port(host: str, scheme: str) -> str:
-    m = _PORT_AT_END.search(host)
-    if m and _DEFAULT_PORT.get(scheme) == m.group(1)[1:]:
-        return host[: m.start()] + host[m.end() :]
+def _without_default_port(host: str, scheme: str) -> str:
+    port = _PORT_AT_END.search(host)
+    if port and port[1][1:] == _DEFAULT_PORT.get(scheme):
+        return host[: port.start()] + host[port.end() :]
     return host
 
 
-def format_normalized(u: Url, drop_fragment: bool = False, root_path: bool = False) -> str:
-    scheme = u.scheme.lower()
-    host = _strip_default_port(u.host.lower(), scheme) if u.host else u.host
-    out = ""
-    if scheme:
-        out += scheme + ":"
-    if u.opaque:
-        out += u.opaque
-    else:
-        if scheme or host or u.user is not None:
-            out += "//"
-            if u.user is not None:
-                out += u.user + "@"
-            out += host
-        path = u.path
-        if root_path and path == "" and (scheme or host):
-            path = "/"
-        if path and path[0] != "/" and host:
-            out += "/"
-        out += _escape(path, _NORM_PATH_OK)
-    if u.raw_query:
-        out += "?" + u.raw_query
-    if u.fragment and not drop_fragment:
-        out += "#" + _escape(u.fragment, _NORM_FRAGMENT_OK)
-    return out
-
-
 def normalize(raw: str | None, drop_fragment: bool = False, root_path: bool = False) -> str | None:
     """Canonical form of a URL string, or ``None`` when it does not parse."""
     u = parse(raw)
     if u is None:
         return None
-    out = format_normalized(u, drop_fragment, root_path)
-    if parse(out) is None:
-        return None
-    return out
+    scheme, authority, path = u.scheme or None, None, u.opaque
+    if not u.opaque:
+        host = _without_default_port(u.host.lower(), u.scheme)
+        if scheme or host or u.user is not None:
+            authority = host if u.user is None else f"{u.user}@{host}"
+        path = u.path
+        if host and path[:1] != "/" and (path or root_path) or (root_path and scheme and not path):
+            path = f"/{path}"
+        path = _encoded(path, _PATH_SIGNS)
+    fragment = _encoded(u.fragment, _FRAGMENT_SIGNS) if u.fragment and not drop_fragment else None
+    out = _composed(scheme, authority, path, u.raw_query or None, fragment)
+    return None if parse(out) is None else out
 
 
 def crawl_key(raw: str | None) -> str | None:
@@ -390,8 +243,8 @@ def site_of(normalized: str | None) -> str | None:
     and one leading ``www.``, Punycode decoded, any other port kept."""
     if normalized is None:
         return None
-    m = _RFC3986.match(normalized)
-    scheme, authority = (m.group(1) or "").lower(), m.group(2)
+    scheme, authority, *_ = _parts(normalized)
+    scheme = (scheme or "").lower()
     if not authority:
         return None
     hostport = authority[authority.rfind("@") + 1 :]

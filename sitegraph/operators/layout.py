@@ -52,15 +52,8 @@ def stored_documents(classified: DataFrame) -> DataFrame:
 
     ``url`` is the requested key, ``body`` the final response's bytes.
     """
-    docs = classified.filter(F.col("outcome") == "stored")
-    return attempts(docs.withColumn("status", F.lit(None).cast("int"))).select(*STORED_COLUMNS)
-
-
-def attempts(classified: DataFrame) -> DataFrame:
-    """Every row of a classified fetch with the columns of the documents table,
-    ``outcome`` and ``status``; only stored rows keep their body."""
     sp = urls.storage_path("url")
-    pathed = classified.select(
+    pathed = classified.filter(F.col("outcome") == "stored").select(
         "url",
         "site",
         "depth",
@@ -69,18 +62,9 @@ def attempts(classified: DataFrame) -> DataFrame:
         sp["dir"].alias("dir"),
         sp["base_name"].alias("base_name"),
         media.ext_of("media_type").alias("ext"),
-        F.when(F.col("outcome") == "stored", F.col("body")).alias("body"),
-        "outcome",
-        "status",
-    )
-    return pathed.select(
-        *STORED_COLUMNS[:7],
-        urls.file_name_of("base_name", "ext").alias("file_name"),
-        urls.has_marker_of("base_name").alias("has_marker"),
         "body",
-        "outcome",
-        "status",
     )
+    return with_file_name(pathed).select(*STORED_COLUMNS)
 
 
 PATH_COLUMNS = ["site_folder", "dir", "file_name"]
@@ -101,10 +85,14 @@ def _path_claims(stored: DataFrame) -> DataFrame:
     )
 
 
+def path_winners(stored: DataFrame) -> DataFrame:
+    """Each output path with the ``url`` of the document kept for it."""
+    return _path_claims(stored).select(*PATH_COLUMNS, F.col("_winner").alias("url"))
+
+
 def dedupe_paths(stored: DataFrame) -> DataFrame:
     """One document per output path: the lowest depth, then smallest URL."""
-    winners = _path_claims(stored).select(*PATH_COLUMNS, F.col("_winner").alias("url"))
-    return stored.join(winners, [*PATH_COLUMNS, "url"], "left_semi")
+    return stored.join(path_winners(stored), [*PATH_COLUMNS, "url"], "left_semi")
 
 
 def path_collisions(stored: DataFrame) -> DataFrame:

@@ -178,3 +178,23 @@ def link_graph(links: DataFrame) -> DataFrame:
     return sited.select(
         "parent_url", "pos", "tag", "target", "source_site", "target_site", same.alias("same_site")
     )
+
+
+def page_edges(pages: DataFrame) -> DataFrame:
+    """``source, target, n_links, same_site``: each pair of a page and a URL that it links to.
+
+    ``pages`` has the ``key`` that names a page, and the ``url`` and ``body`` that its links come from.
+    """
+    found = page_links(pages.select("key", F.col("url").alias("page"), "body"), "page", keep=["key"])
+    edges = found.filter(F.col("target").isNotNull()).select(
+        F.col("key").alias("source"), "target",
+        F.coalesce(F.col("source_site") == F.col("target_site"), F.lit(False)).alias("same_site"))
+    return edges.groupBy("source", "target").agg(F.count("*").alias("n_links"), F.bool_or("same_site").alias("same_site"))
+
+
+def edge_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The edges that only one of two states has, with ``change``: ``added`` or ``removed``."""
+    ends = ["source", "target"]
+    added = after.join(before, ends, "left_anti").withColumn("change", F.lit("added"))
+    removed = before.join(after, ends, "left_anti").withColumn("change", F.lit("removed"))
+    return added.unionByName(removed).select(*ends, "change", "n_links", "same_site")

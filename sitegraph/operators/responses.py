@@ -117,6 +117,12 @@ def filter_html(docs: DataFrame) -> DataFrame:
     return docs.filter(F.col("media_type") == media.HTML)
 
 
+def linking_pages(keyed: DataFrame) -> DataFrame:
+    """``key, url, body`` of the keyed responses that are HTML pages with a body."""
+    html = filter_ok_status(keyed).filter(media.media_type_of("content_type") == media.HTML)
+    return html.filter(F.col("body").isNotNull()).select("key", "url", "body")
+
+
 # ---------------------------------------------------------------------------
 # Lookups and redirects
 
@@ -195,7 +201,7 @@ def redirect_chains(responses: DataFrame) -> DataFrame:
                 F.when(stays, F.col("cur")).otherwise(F.col("next")).alias("final_url"),
                 F.when(stays, n_seen - 1).otherwise(n_seen).cast("int").alias("hops"),
                 "outcome",
-                F.when(stays, F.col("cur_status")).otherwise(F.col("next_status")).cast("int").alias("final_status"),
+                F.coalesce(F.when(~stays, F.col("next_status")), "cur_status").cast("int").alias("final_status"),
             )
         )
         going = step.filter(F.col("outcome").isNull())

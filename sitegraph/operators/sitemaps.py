@@ -6,6 +6,7 @@ of every ``loc`` in a ``url`` of the root.  Sitemap indexes and feeds list nothi
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from xml.etree import ElementTree
 
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 
 from sitegraph.functions import urls
 
+# An encoding that the document names in its first line.  A byte order mark comes before that.
+DECLARED = re.compile(rb"""<\?xml[^>]*?\sencoding\s*=\s*["']([A-Za-z][A-Za-z0-9._-]*)["'][^>]*\?>""")
 LISTED = "document string, url string, problem string"
 
 
@@ -24,8 +27,12 @@ def _children(element: ElementTree.Element, name: str) -> list[ElementTree.Eleme
 
 
 def sitemap_urls(body: bytes) -> list[str]:
-    """The URLs that ``body`` lists; raises ``ParseError`` if it is not well-formed."""
-    root = ElementTree.fromstring(body)
+    """The URLs that ``body`` lists; raises ``ParseError`` if it is not well-formed.
+
+    The parser knows few encodings, so a declared one is decoded first.
+    """
+    declared = DECLARED.match(body)
+    root = ElementTree.fromstring(body.decode(declared[1].decode()) if declared else body)
     if root.tag.rpartition("}")[2] != "urlset":
         return []
     return ["".join(loc.itertext()).strip() for url in _children(root, "url") for loc in _children(url, "loc")]

@@ -25,6 +25,7 @@ crawl are read past a round's URLs, not shuffled.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -32,24 +33,21 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import BinaryType, IntegerType, StructField, StructType
 
 from sitegraph.functions import media, urls
 from sitegraph.operators import frontier as fr
 from sitegraph.operators import layout, links, responses
 from sitegraph.sources import fs
-from sitegraph.sources.tables import FRONTIER, OUTCOMES, STORED
+from sitegraph.sources.tables import FRONTIER, OUTCOMES, STORED, spread_over_cores
 
 Fetch = Callable[[DataFrame], DataFrame]
 
 # ``since`` is the round from which a URL was pending.
 SINCE = StructField("since", IntegerType())
 PENDING = StructType([*FRONTIER.fields, SINCE])
-# A round's attempted URLs: the documents table's columns, how each answered, and when.
-ATTEMPTS = StructType([
-    *STORED.fields, StructField("outcome", StringType()), StructField("status", IntegerType()), SINCE,
-    StructField("round", IntegerType()),
-])
+# A round's attempted URLs: how each answered, when, and the body of a document that was requested live.
+ATTEMPTS = StructType([*OUTCOMES.fields, SINCE, StructField("round", IntegerType()), StructField("body", BinaryType())])
 OUTCOME_COLUMNS = ["url", "site", "depth", "outcome", "status", "media_type"]
 
 
@@ -71,7 +69,12 @@ class CrawlResult:
 
 
 class Web(Protocol):
-    """What a crawl asks for answers."""
+    """What a crawl asks for answers.
+
+    ``most_links`` is a number that no round's links exceed, if there is one.
+    """
+
+    most_links: int | None
 
     def answer(self, batch: DataFrame, n_urls: int) -> DataFrame:
         """``batch`` (a frontier of ``n_urls``) with the response columns and ``error``."""
@@ -86,6 +89,8 @@ class Web(Protocol):
 class LiveWeb:
     """URLs are requested when their turn comes.  ``fetch`` is called once for each round."""
 
+    most_links = None
+
     def __init__(self, fetch: Fetch):
         self.fetch = fetch
 
@@ -111,6 +116,7 @@ class CapturedWeb:
     answers: DataFrame
     edges: DataFrame
     pages: DataFrame
+    most_links: int | None
 
     def answer(self, batch: DataFrame, n_urls: int) -> DataFrame:
         found = fr.rows_of(self.answers, batch, n_urls).withColumn("_hit", F.lit(True))
@@ -143,10 +149,10 @@ def captured_web(web_responses: DataFrame) -> CapturedWeb:
     columns = ["status", "content_type", "body"]
     plain = keyed.filter(~media.is_redirect("status")).select(F.col("key").alias("url"), *columns)
     pages = plain.unionByName(responses.redirect_answers(keyed, chains, columns)).filter(F.col("body").isNotNull())
-    html = pages.filter(media.media_type_of("content_type") == media.HTML).withColumnRenamed("url", "page")
+    html = spread_over_cores(pages.filter(media.media_type_of("content_type") == media.HTML).withColumnRenamed("url", "page"))
     found = links.page_links(html, "page", keep=["page"]).filter(F.col("source_site") == F.col("target_site"))
-    edges = found.groupBy(F.col("page").alias("url"), "target").agg(F.min("pos").alias("pos"))
-    return CapturedWeb(answers, fs.written(edges, "captured-links"), pages)
+    edges = fs.written(found.groupBy(F.col("page").alias("url"), "target").agg(F.min("pos").alias("pos")), "captured-links")
+    return CapturedWeb(answers, edges, pages, edges.count())
 
 
 # ---------------------------------------------------------------------------
@@ -172,11 +178,11 @@ def _write(df: DataFrame, path: str, partition_by: list[str] | None = None) -> N
     w.parquet(path)
 
 
-def _write_counted(df: DataFrame, path: str) -> int:
-    """Write ``df`` and return its number of rows, counted as they pass."""
+def _write_observed(df: DataFrame, path: str) -> tuple[int | None, int]:
+    """Write a frontier or attempts; returns its least depth and number of rows, taken as they pass."""
     seen = Observation()
-    _write(df.observe(seen, F.count(F.lit(1)).alias("n")), path)
-    return seen.get["n"]
+    _write(df.observe(seen, F.min("depth").alias("depth"), F.count(F.lit(1)).alias("n")), path)
+    return seen.get["depth"], seen.get["n"]
 
 
 def _read(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -201,21 +207,18 @@ def init_state(
     site_budget: int | None = None,
 ) -> None:
     """Save a crawl's inputs, unless this state folder already holds them."""
-    if fs.exists(spark, _p(state_dir, "init", "_SUCCESS")):
+    if fs.exists(spark, _p(state_dir, "settings.json")):
         return
-    if known is None:
-        known = pending.select("url")
-    if kept_outcomes is None:
-        kept_outcomes = spark.createDataFrame([], OUTCOMES)
     _write(pending.select(*fr.FRONTIER_COLUMNS, F.lit(0).alias("since")), _p(state_dir, "pending0"))
-    _write(known.select("url").distinct(), _p(state_dir, "known0"))
-    _write(kept_outcomes.select(*OUTCOME_COLUMNS), _p(state_dir, "kept_outcomes"))
+    if known is not None:
+        _write(known.select("url").distinct(), _p(state_dir, "known0"))
+    if kept_outcomes is not None:
+        _write(kept_outcomes.select(*OUTCOME_COLUMNS), _p(state_dir, "kept_outcomes"))
     if files is not None:
         _write(files.select("site_folder", "dir", "name").distinct(), _p(state_dir, "files"))
-    config = spark.createDataFrame(
-        [(max_depth, files is not None, site_budget)], "max_depth int, has_files boolean, site_budget int"
-    )
-    _write(config, _p(state_dir, "init"))
+    # Written last: with it, the inputs are complete.
+    settings = {"max_depth": max_depth, "site_budget": site_budget, "known": known is not None, "files": files is not None}
+    fs.write_text(spark, _p(state_dir, "settings.json"), json.dumps(settings))
 
 
 # ---------------------------------------------------------------------------
@@ -266,8 +269,8 @@ def _attempts(web: Web, batch: DataFrame, n_urls: int, files: DataFrame | None,
     on_disk = None
     if files is not None:
         batch, on_disk = _skip_on_disk(batch, files)
-    classified = responses.classify(web.answer(batch.drop("since"), n_urls))
-    found = layout.attempts(classified).join(batch.select("url", "since"), "url")
+    found = responses.classify(web.answer(batch.drop("since"), n_urls)).join(batch.select("url", "since"), "url")
+    found = found.withColumn("body", F.when(F.col("outcome") == "stored", F.col("body")))
     if on_disk is not None:
         found = found.unionByName(on_disk, allowMissingColumns=True)
     return found.withColumn("round", F.lit(step)).select(*ATTEMPTS.names)
@@ -279,48 +282,49 @@ def run_rounds(spark: SparkSession, state_dir: str, web: Web, max_rounds: int |
     ``max_rounds`` stops after that many rounds of this call (a budget);
     returns True when the crawl is finished and its documents are written.
     """
-    config = spark.read.parquet(_p(state_dir, "init")).first()
+    settings = json.loads(fs.read_text(spark, _p(state_dir, "settings.json")))
     files = None
-    if config["has_files"]:
+    if settings["files"]:
         files = _read(spark, _p(state_dir, "files"), "site_folder string, dir string, name string")
     done = committed_steps(spark, state_dir)
     step = (done[-1] + 1) if done else 0
+    pending_path = _p(state_dir, "pending", f"step={step - 1}") if step > 0 else _p(state_dir, "pending0")
+    depth, n_pending = _read(spark, pending_path, PENDING).agg(F.min("depth"), F.count(F.lit(1))).first()
     while True:
-        pending_path = _p(state_dir, "pending", f"step={step - 1}") if step > 0 else _p(state_dir, "pending0")
         pending = _read(spark, pending_path, PENDING)
-        depth, n_pending = pending.agg(F.min("depth"), F.count(F.lit(1))).first()
         if not n_pending:
             _store_documents(spark, state_dir, web, done)
             return True
         if max_rounds is not None and max_rounds <= 0:
             return False
-        if config["site_budget"] is None:
+        if settings["site_budget"] is None:
             batch = pending.filter(F.col("depth") == depth)
         else:
             order = [F.col("since"), F.col("depth"), F.col("url")]
-            batch = fr.top_k_per_group(pending, "site", order, config["site_budget"], "url").drop("rank")
+            batch = fr.top_k_per_group(pending, "site", order, settings["site_budget"], "url").drop("rank")
 
         # What the web answers is written once and only read from there on, so
         # no URL is requested again and outcomes and documents always agree.
         attempts_path = _p(state_dir, "attempts", f"step={step}")
-        n_attempts = _write_counted(_attempts(web, batch, n_pending, files, step), attempts_path)
+        _, n_attempts = _write_observed(_attempts(web, batch, n_pending, files, step), attempts_path)
         attempts = _read(spark, attempts_path, ATTEMPTS)
         next_pending = pending.join(attempts.select("url"), "url", "left_anti")
 
         pages = attempts.filter((F.col("outcome") == "stored") & (F.col("media_type") == media.HTML))
-        if config["max_depth"] is not None:
-            pages = pages.filter(F.col("depth") < config["max_depth"])
-        found_path = _p(state_dir, "found", f"step={step}")
-        n_found = _write_counted(fr.dedupe_urls(web.links(pages, n_attempts)), found_path)
-        if n_found:
-            known = (
-                _read(spark, _p(state_dir, "known0"), "url string")
-                .unionByName(_read_steps(spark, _p(state_dir, "attempts"), ATTEMPTS, [*done, step]).select("url"))
-                .unionByName(pending.select("url"))
-            )
-            new = unknown_urls(_read(spark, found_path, FRONTIER), n_found, known)
-            next_pending = next_pending.unionByName(new.withColumn("since", F.lit(step + 1)).select(*PENDING.names))
-        _write(next_pending.select(*PENDING.names), _p(state_dir, "pending", f"step={step}"))
+        if settings["max_depth"] is not None:
+            pages = pages.filter(F.col("depth") < settings["max_depth"])
+        found, n_found = fr.dedupe_urls(web.links(pages, n_attempts)), web.most_links
+        if n_found is None or n_found > fr.URLS_TO_BROADCAST:
+            found_path = _p(state_dir, "found", f"step={step}")
+            _, n_found = _write_observed(found, found_path)
+            found = _read(spark, found_path, FRONTIER)
+        known = _read_steps(spark, _p(state_dir, "attempts"), ATTEMPTS, [*done, step]).select("url").unionByName(pending.select("url"))
+        if settings["known"]:
+            known = known.unionByName(_read(spark, _p(state_dir, "known0"), "url string"))
+        new = unknown_urls(found, n_found, known).withColumn("since", F.lit(step + 1))
+        next_pending = next_pending.unionByName(new.select(*PENDING.names))
+        pending_path = _p(state_dir, "pending", f"step={step}")
+        depth, n_pending = _write_observed(next_pending.select(*PENDING.names), pending_path)
         # The marker is written last: a round without one is redone.
         fs.touch(spark, _p(state_dir, "commits", f"step={step}"))
         done.append(step)
@@ -334,16 +338,18 @@ def _store_documents(spark: SparkSession, state_dir: str, web: Web, steps: list[
     path = _p(state_dir, "documents")
     if not fs.exists(spark, _p(path, "_SUCCESS")):
         attempts = _read_steps(spark, _p(state_dir, "attempts"), ATTEMPTS, steps)
-        stored = attempts.filter(F.col("outcome") == "stored").select(*layout.STORED_COLUMNS)
-        _write(web.documents(stored).select(*layout.STORED_COLUMNS), path, ["site_folder"])
+        stored = web.documents(attempts.filter(F.col("outcome") == "stored"))
+        _write(layout.stored_documents(stored), path, ["site_folder"])
 
 
 def crawl_result(spark: SparkSession, state_dir: str) -> CrawlResult:
     """Outcomes of every committed round, and the stored documents once the crawl is finished."""
     steps = committed_steps(spark, state_dir)
-    kept = _read(spark, _p(state_dir, "kept_outcomes"), OUTCOMES)
     attempts = _read_steps(spark, _p(state_dir, "attempts"), ATTEMPTS, steps)
-    outcomes = kept.unionByName(attempts.select(*OUTCOME_COLUMNS))
+    outcomes = attempts.select(*OUTCOME_COLUMNS)
+    kept = _p(state_dir, "kept_outcomes")
+    if fs.exists(spark, kept):
+        outcomes = _read(spark, kept, OUTCOMES).unionByName(outcomes)
     documents = _p(state_dir, "documents")
     if fs.exists(spark, _p(documents, "_SUCCESS")):
         stored = _read(spark, documents, STORED).select(*layout.STORED_COLUMNS)

@@ -7,14 +7,16 @@ state goes to a new folder below the session's checkpoint folder.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitegraph.operators import frontier as fr
-from sitegraph.operators import layout, responses
+from sitegraph.operators import layout, offline, responses
 from sitegraph.plans import crawl as cr
 from sitegraph.session import new_work_dir
-from sitegraph.sources import storage
+from sitegraph.sources import fetch, fs, storage
 from sitegraph.sources.tables import read_table
 
 # URLs of one site that a considerate crawl requests in a round.
@@ -155,6 +157,37 @@ def crawl_to_mirror(spark: SparkSession, tables_dir: str) -> DataFrame:
     return export_mirror(spark, tables_dir)
 
 
+def offline_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Crawl, then export a mirror that can be browsed offline; its rewritten pages.
+
+    The mirror holds the pages with links to its own files and all other documents as
+    they are stored.
+    """
+    stored = crawl_stored_documents(spark, tables_dir)
+    paths = fs.written(storage.mirror_paths(stored), "mirror-paths")
+    pages = fs.written(offline.offline_pages(stored, paths), "offline-pages")
+    others = stored.select("url", "body").join(pages.select("url"), "url", "left_anti")
+    storage.export_mirror(others.unionByName(pages.select("url", "body")), new_work_dir(spark, "offline-mirror"), paths)
+    return pages
+
+
+def crawl_live(
+    spark: SparkSession, seeds: DataFrame, session_factory: Callable[[], object] | None = None, pause_s: float = 0.2
+) -> DataFrame:
+    """Crawl raw ``seeds`` over HTTP: one outcome per URL, and the bytes read for it.
+
+    Only the bodies of documents to store are read.  ``session_factory`` makes the
+    HTTP sessions, ``pause_s`` lies between two requests to a site.
+    """
+
+    def requested(batch: DataFrame) -> DataFrame:
+        return fetch.fetch_urls(batch, session_factory=session_factory, pause_s=pause_s)
+
+    result = cr.crawl(spark, fr.seed_frontier(seeds), cr.LiveWeb(requested), new_work_dir(spark, "live-crawl"))
+    read = F.when(F.col("outcome") == "stored", F.octet_length("body")).cast("long")
+    return result.attempts.select(*cr.OUTCOME_COLUMNS, F.coalesce(read, F.lit(0)).alias("bytes_read"))
+
+
 def _resume(spark: SparkSession, tables_dir: str, retry_failed: bool) -> DataFrame:
     web = cr.captured_web(read_table(spark, tables_dir, "web_responses"))
     return cr.resume_crawl(

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from sitegraph.functions import media
 from sitegraph.operators import frontier as fr
 from sitegraph.operators import links, responses, sitemaps
+from sitegraph.plans import crawl as cr
 from sitegraph.session import new_work_dir
-from sitegraph.sources import storage
+from sitegraph.sources import fs, storage
 from sitegraph.sources.tables import read_table
 
 
@@ -30,6 +31,28 @@ def sitemap_seeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sitemaps.sitemap_seeds(listed)
 
 
+def sitemap_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What sites list in their sitemaps against what a crawl finds.
+
+    Covers the sites with both.  Listed URLs that no link leads to are requested on top
+    of the crawl, so broken ones show; stored pages that no sitemap lists are included.
+    """
+    listed = fs.written(sitemap_seeds(spark, tables_dir), "listed-urls")
+    web = cr.captured_web(read_table(spark, tables_dir, "web_responses"))
+    seeds = fr.seed_frontier(read_table(spark, tables_dir, "crawl_seeds"))
+    crawled = cr.crawl(spark, seeds, web, new_work_dir(spark, "coverage-crawl")).outcomes
+
+    marked = crawled.join(listed.select("url", F.lit(True).alias("listed")), "url", "left").withColumns(
+        {"listed": F.coalesce("listed", F.lit(False)), "crawled": F.lit(True)})
+    reached = marked.filter(F.col("listed") | ((F.col("outcome") == "stored") & (F.col("media_type") == media.HTML)))
+    unlinked = fs.written(listed.join(crawled, "url", "left_anti"), "unlinked-urls")
+    asked = responses.classify(web.answer(unlinked, unlinked.count())).withColumns(
+        {"listed": F.lit(True), "crawled": F.lit(False)})
+    columns = ["url", "site", "listed", "crawled", "outcome", "status"]
+    both = listed.select("site").distinct().intersect(crawled.select("site").distinct())
+    return reached.select(*columns).unionByName(asked.select(*columns)).join(both, "site", "left_semi").select(*columns)
+
+
 def refresh_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The keyed responses with newer fetch results in place, and what changed."""
     captured = responses.ingest_responses(read_table(spark, tables_dir, "web_responses"))

@@ -130,11 +130,11 @@ def query_param_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def idn_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hosts with Punycode labels: Unicode site and folder, URL count."""
+    """Hosts with Punycode labels, with their port unless it is the scheme's default:
+    Unicode site and folder, URL count."""
     u = _distinct_urls(spark, tables_dir).withColumn("_key", urls.crawl_key("url"))
-    u = u.withColumn("host", F.lower(urls.url_host("_key")))
-    idn = u.filter(F.col("host").rlike(r"(^|\.)xn--"))
-    idn = idn.withColumn("site", urls.site_of("_key"))
+    idn = u.filter(F.lower(urls.url_host("_key")).rlike(r"(^|\.)xn--")).withColumns(
+        {"host": F.lower(urls.url_host_port("_key")), "site": urls.site_of("_key")}).filter(F.col("site").isNotNull())
     return idn.groupBy("host").agg(
         F.min("site").alias("site"),
         F.min(urls.site_folder_of("site")).alias("site_folder"),
@@ -346,9 +346,10 @@ def url_spelling_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fragment_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Link targets that differ only by fragment."""
+    """Link targets that differ only by fragment; none at all is one of the forms."""
     r = links.resolve_links(_links(spark, tables_dir)).filter(F.col("target").isNotNull())
-    forms = r.select(F.col("target").alias("key"), urls.normalize_url("url").alias("form"))
+    fragment = F.regexp_extract(urls.normalize_url("url"), "(?s)#.*", 0)
+    forms = r.select(F.col("target").alias("key"), fragment.alias("form"))
     agg = forms.groupBy("key").agg(F.countDistinct("form").alias("n_forms"), F.count(F.lit(1)).alias("n_links"))
     return agg.filter(F.col("n_forms") >= 2)
 

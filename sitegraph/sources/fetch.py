@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from sitegraph.functions.media import TEXT_TYPE_EXTENSIONS
+from sitegraph.functions.media import REDIRECT_STATUSES, TEXT_TYPE_EXTENSIONS
 from sitegraph.sources.tables import FETCHED
 
 READ_CHUNK = 1 << 16
@@ -44,11 +44,14 @@ def _wanted(status: int, content_type: str | None) -> bool:
 def _get(session, url: str, timeout_s: float):
     """One GET with a deadline over the whole exchange.
 
-    The body of a response that a crawl would not store is not read.
+    The body of a response that a crawl would not store is not read.  A redirect that
+    names no target is an error, like one that never ends.
     """
     deadline = time.monotonic() + timeout_s
     resp = session.get(url, timeout=timeout_s, stream=True, allow_redirects=True)
     try:
+        if resp.status_code in REDIRECT_STATUSES:
+            raise ValueError("redirect without location")
         if not _wanted(resp.status_code, resp.headers.get("Content-Type")):
             return resp.status_code, resp.headers.get("Content-Type"), resp.headers.get("Location"), None
         chunks = []

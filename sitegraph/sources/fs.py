@@ -45,6 +45,23 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file, such as a job's settings."""
+    fs, p = _fs_and_path(spark, path)
+    out = fs.create(p, True)
+    out.write(bytearray(text.encode()))
+    out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    fs, p = _fs_and_path(spark, path)
+    source = fs.open(p)
+    text = bytes(source.readAllBytes()).decode()
+    source.close()
+    return text
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to a new work folder and read back.
 

@@ -9,6 +9,7 @@ from pyspark.sql.types import (
     BinaryType,
     BooleanType,
     IntegerType,
+    LongType,
     StringType,
     StructField,
     StructType,
@@ -45,6 +46,9 @@ STORED = _schema(
 )
 
 STORED_XML = _schema(("url", S), ("media_type", S), ("body", BIN))
+REQUEST_LOG = _schema(
+    ("url", S), ("worker", I), ("started_at", T), ("duration_ms", I), ("status", I), ("n_bytes", LongType()), ("digest", S)
+)
 
 SCHEMAS = {
     "web_responses": WEB_RESPONSES,
@@ -55,6 +59,7 @@ SCHEMAS = {
     "mirror_files": MIRROR_FILES,
     "fetch_stream": FETCH_STREAM,
     "stored_xml": STORED_XML,
+    "request_log": REQUEST_LOG,
 }
 
 

@@ -6,7 +6,8 @@ delivered twice and may arrive late.  These streams:
 
 * drop re-deliveries (state keyed by ``url, fetched_at``, never expired,
   since expiry would let a late copy through);
-* emit each newly discovered same-site URL once, across restarts;
+* emit each newly discovered same-site URL once, across restarts, if wanted with the
+  time from which a considerate crawl may request it;
 * append classified outcomes, stored documents and processed URLs to
   tables whose readers resolve "latest ``fetched_at`` wins", so late rows
   are judged by their time, not their arrival;
@@ -19,10 +20,14 @@ batch id, with a checkpoint, so a restart neither loses nor doubles rows.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState
 
 from sitegraph.functions import media, urls
 from sitegraph.operators import frontier as fr
@@ -73,17 +78,52 @@ def stream_links(stream: DataFrame) -> DataFrame:
     return links.page_links(pages, "parent_url", "body", keep=["parent_url", "fetched_at"])
 
 
+def _first_finds(stream: DataFrame, processed: DataFrame) -> DataFrame:
+    """Each same-site URL discovered on streamed pages, once, unless it was processed
+    before: the frontier columns and the page's ``fetched_at``."""
+    pages = ok_html(stream).select(
+        F.col("url").alias("parent_url"), "depth", "fetched_at", "body", urls.key_and_site("url")["site"].alias("site")
+    )
+    found = links.page_links(pages, "parent_url", "body", keep=["parent_url", "depth", "fetched_at", "site"])
+    same = found.filter(F.col("target").isNotNull() & (F.col("target_site") == F.col("site"))).select(
+        F.col("target").alias("url"), "site", (F.col("depth") + 1).cast("int").alias("depth"), "parent_url", "pos", "fetched_at")
+    return same.join(processed.select("url"), "url", "left_anti").dropDuplicates(["url"])
+
+
 def new_urls(stream: DataFrame, processed: DataFrame) -> DataFrame:
     """Each same-site URL discovered on streamed pages, once, unless it was
     processed before; depth is the finder's plus one."""
-    pages = ok_html(stream).select(
-        F.col("url").alias("parent_url"), "depth", "body", urls.key_and_site("url")["site"].alias("site")
-    )
-    found = links.page_links(pages, "parent_url", "body", keep=["parent_url", "depth", "site"])
-    same = found.filter(F.col("target").isNotNull() & (F.col("target_site") == F.col("site")))
-    cands = fr.candidates(same, depth="depth")
-    fresh = cands.join(processed.select("url"), "url", "left_anti")
-    return fresh.dropDuplicates(["url"]).select(*fr.FRONTIER_COLUMNS)
+    return _first_finds(stream, processed).select(*fr.FRONTIER_COLUMNS)
+
+
+def release_times(found: np.ndarray, last: int | None, pause: int) -> np.ndarray:
+    """When URLs found at the times ``found`` may be requested, in that order: at once,
+    or a ``pause`` after the one before, of which ``last`` is the latest so far."""
+    turns = np.arange(len(found)) * pause
+    # Without the pauses, each waits only for the latest find so far.
+    times = np.maximum.accumulate(found - turns) + turns
+    return times if last is None else np.maximum(times, last + pause + turns)
+
+
+def request_schedule(stream: DataFrame, processed: DataFrame, pause_s: float = 0.2) -> DataFrame:
+    """``url, site, release_at`` of each newly found URL: the time from which it may be requested.
+
+    A URL is released when the first page that links to it arrives, or ``pause_s``
+    after its site's previous release if that is later.  The state of a site is the time of its
+    last release; sites don't delay each other.
+    """
+    pause = round(pause_s * 1_000_000)
+
+    def schedule(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        found = pd.concat(list(batches)).sort_values(["found_at", "url"])
+        times = release_times(found["found_at"].to_numpy(), state.get[0] if state.exists else None, pause)
+        state.update((int(times[-1]),))
+        yield pd.DataFrame({"url": found["url"].to_numpy(), "site": key[0], "released": times})
+
+    finds = _first_finds(stream, processed).select("url", "site", F.unix_micros("fetched_at").alias("found_at"))
+    released = finds.groupBy("site").applyInPandasWithState(
+        schedule, "url string, site string, released long", "last long", "append", "NoTimeout")
+    return released.select("url", "site", F.timestamp_micros("released").alias("release_at"))
 
 
 def classified(stream: DataFrame) -> DataFrame:

@@ -142,6 +142,29 @@ def test_depth_limit(spark, web):
     assert _outcomes(result) == {u: v for u, v in EXPECTED.items() if v[0] <= 1}
 
 
+def test_site_budget_defers_the_youngest(spark, web):
+    state = new_work_dir(spark, "small-site-budget")
+    result = cr.crawl(spark, _seeds(spark), web, state, site_budget=2)
+    assert _outcomes(result) == EXPECTED
+    rows = {r["url"]: r for r in result.attempts.collect()}
+    for url, row in rows.items():
+        found = [rows[e["url"]]["round"] for e in web.edges.collect() if e["target"] == url and rows[e["url"]]["outcome"] == "stored"]
+        assert row["since"] == (min(found) + 1 if row["depth"] else 0)
+    for step in range(max(r["round"] for r in rows.values()) + 1):
+        waiting = sorted((r["since"], r["depth"], u) for u, r in rows.items() if r["since"] <= step <= r["round"])
+        assert {u for *_, u in waiting[:2]} == {u for u, r in rows.items() if r["round"] == step}
+
+
+def test_known_urls_are_read_past_a_rounds_finds(spark):
+    found = spark.createDataFrame([("http://a.test/",), ("http://b.test/",)], "url string")
+    known = spark.createDataFrame([("http://a.test/",)], "url string").repartition(3)
+    new = cr.unknown_urls(found, 2, known.hint("rebalance"))
+    plan = new._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" in plan and "strategy=broadcast" in plan.partition("LeftSemi")[2]
+    assert [r["url"] for r in new.collect()] == ["http://b.test/"]
+    assert cr.unknown_urls(found, fr.URLS_TO_BROADCAST + 1, known).count() == 1
+
+
 def test_existing_mirror_is_not_requested(spark, web):
     files = spark.createDataFrame([("example_com", "", "a")], "site_folder string, dir string, name string")
     state = new_work_dir(spark, "small-site-mirror")

@@ -4,8 +4,9 @@ from datetime import datetime
 
 import pytest
 
-from sitegraph.operators import responses, sitemaps
-from sitegraph.plans import upkeep_jobs
+from sitegraph.operators import links, responses, sitemaps
+from sitegraph.plans import crawl_jobs, graph_jobs, upkeep_jobs
+from sitegraph.sources.tables import read_table
 
 NAMESPACE = "http://www.sitemaps.org/schemas/sitemap/0.9"
 DOCUMENTS = {
@@ -25,6 +26,10 @@ def test_sitemap_seeds(spark):
     got = {(r["url"], r["site"]) for r in sitemaps.sitemap_seeds(listed).collect()}
     assert got == {("http://a.test/x", "a.test"), ("http://a.test/?a=1&b=2", "a.test"), ("http://a.test/cd", "a.test"),
                    ("http://www.a.test/%C3%A9", "a.test")}
+    # Encodings that the parser itself doesn't know.
+    for encoding in ("Shift_JIS", "GBK", "EUC-JP"):
+        text = f'<?xml version="1.0" encoding="{encoding}"?><urlset><url><loc>http://a.test/日</loc></url></urlset>'
+        assert sitemaps.sitemap_urls(text.encode(encoding)) == ["http://a.test/日"]
     assert {r["document"] for r in listed.filter("problem IS NOT NULL").collect()} == {"http://a.test/cut.xml", "http://a.test/n"}
 
 
@@ -57,3 +62,34 @@ def test_recovered_urls_are_linked_and_unknown(spark, data_dir, tables):
     for table in ("crawl_outcomes", "crawl_frontier", "processed_urls"):
         assert recovered.join(spark.read.parquet(f"{path}/{table}.parquet"), "url", "left_semi").count() == 0
     assert all(r["depth"] > 0 and r["site"] for r in rows)
+
+
+def test_link_changes_turn_the_old_graph_into_the_new(spark, data_dir):
+    tables = f"{data_dir}/sf0.01"
+    captured = responses.ingest_responses(read_table(spark, tables, "web_responses"))
+    fresh = responses.refresh(captured, read_table(spark, tables, "fetch_stream"))
+    before, after = (
+        {(r["source"], r["target"]): (r["n_links"], r["same_site"]) for r in links.page_edges(responses.linking_pages(t)).collect()}
+        for t in (captured, fresh))
+    changes = graph_jobs.link_graph_changes(spark, tables).collect()
+    want = {(*e, "added", *v) for e, v in after.items() if e not in before} | {(*e, "removed", *v) for e, v in before.items() if e not in after}
+    assert {tuple(r) for r in changes} == want and len(changes) == len(want)
+    assert {r["change"] for r in changes} == {"added", "removed"}
+
+
+def test_sitemap_coverage_requests_what_the_crawl_missed(spark, data_dir):
+    tables = f"{data_dir}/sf0.01"
+    rows = {r["url"]: r for r in upkeep_jobs.sitemap_coverage(spark, tables).collect()}
+    crawled = {r["url"]: r for r in crawl_jobs.crawl_sites(spark, tables).collect()}
+    listed = {r["url"]: r["site"] for r in upkeep_jobs.sitemap_seeds(spark, tables).collect()}
+    sites = set(listed.values()) & {r["site"] for r in crawled.values()}
+    want = {u for u, site in listed.items() if site in sites}
+    want |= {u for u, r in crawled.items() if r["media_type"] == "text/html" and r["site"] in sites}
+    assert rows.keys() == want
+    keyed = responses.ingest_responses(read_table(spark, tables, "web_responses"), responses.HEAD_COLUMNS)
+    answers = {r["url"]: r for r in responses.classify(responses.fetchable(keyed)).collect()}
+    for url, row in rows.items():
+        assert (row["listed"], row["crawled"]) == (url in listed, url in crawled)
+        answer = answers.get(url)
+        assert (row["outcome"], row["status"]) == ((answer["outcome"], answer["status"]) if answer else ("fetch_error", None))
+    assert any(not r["crawled"] for r in rows.values()) and any(not r["listed"] for r in rows.values())
