@@ -4,21 +4,26 @@ The scanner reports every long string that could be a key, a token or a password
 and whatever a text assigns to one of these, however short or plain.
 A random forest then judges each finding by its length, the changes between kinds
 of characters, the share of dictionary words in it, where the document comes from
-and the words beside it.  It learns from findings whose form leaves no doubt.
+and the words beside it.  It learns from findings whose form leaves no doubt, and from
+made-up assignments: passwords and keys of many kinds, and the prose and program text that
+also follows such names.
 """
 
 from __future__ import annotations
 
 import math
+import random
 import re
+import string
 import zlib
+from bisect import bisect
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,24 +54,34 @@ VALUE = re.compile(
 )
 HINTS = re.compile(r"(?i)passw|pwd|secret|token|key|credential|auth|bearer")
 SAMPLES = re.compile(r"(?i)test|example|sample|fixture|mock|docs?/")
+# Names that lead to other names, calls and places to fill in.
+CODE = re.compile(r"[A-Za-z_]\w*(?:(?:\.|::|->)[A-Za-z_]|[(\[]).*|[$<{%].*")
+GOES_ON = re.compile(r"[ ]+[^\W\d_A-Z]+\b")
 BESIDE = 24
 
 # Findings to learn from, and words in the dictionary: the most frequent ones.
 LABELLED_FINDINGS = 20_000
+MADE_UP_FINDINGS = 6_000
 DICTIONARY_WORDS = 5_000
+# Ordinary words for made-up texts, known even where the texts are too few to tell.
+WORDS = """about account after all and any are ask back been before both button call can change check code come
+connect could day each email enter every fail field file find first for form from get give good has have her here his how if
+into its just know last left like line link list log long look made make may menu more must name need new next
+none not now off old one only open option other our out page part people place point press read require reset right same
+save say see send set she should show sign site some stand start stay still stop store take tell text than that the
+their them then there they thing this time too turn two type under use user value very want was way well were what
+when where which who why will with word work would write year yes you your""".split()
 TREES, DEPTH, SEED = 30, 6, 17
 
 FINDINGS = "place long, digest long, doc_id long, path string, start long, end long, value string, before string, after string, label int, example boolean"
-FEATURES = ("length", "changes", "entropy", "digits", "capitals", "dictionary", "sample_path", "named", "hinted", "quoted")
+FEATURES = ("length", "changes", "entropy", "digits", "capitals", "dictionary", "sample_path", "named", "hinted", "quoted", "code", "goes_on")
 
 
 def label_by_form(value: str, before: str) -> int | None:
     """1 for a secret beyond doubt, 0 for a false alarm beyond doubt, else None."""
-    if ISSUED.fullmatch(value) or (NAMED.search(before) and len(set(value)) >= 8):
+    if ISSUED.fullmatch(value):
         return 1
-    if NAMED.search(before):
-        return None
-    if value.isdigit() or JOINED_WORDS.fullmatch(value) or re.fullmatch(r"[\d/_-]+", value):
+    if not NAMED.search(before) and (value.isdigit() or JOINED_WORDS.fullmatch(value) or re.fullmatch(r"[\d/_-]+", value)):
         return 0
     return None
 
@@ -87,17 +102,62 @@ def candidates(text: str) -> Iterator[tuple[int, int, int | None, bool]]:
             assigned[start, end] = label_by_form(text[start:end], before)
             reach[named] = end
     yield from ((*span, label, False) for span, label in assigned.items())
-    # What lies in a secret is no finding of its own.
-    secret = [span for span, label in assigned.items() if label == 1]
+    # What lies in an assigned value is no finding of its own, unless it is surely a secret.
+    starts = [start for start, _ in sorted(assigned)]
+    ends = [0, *accumulate((end for _, end in sorted(assigned)), max)]
     for pattern in (FINDING, LONG_WORD):
         for match in pattern.finditer(text):
             start, end = match.span()
             example = pattern is LONG_WORD
             if example and zlib.crc32(match[0].encode()) % WORDS_PER_EXAMPLE:
                 continue
-            around = assigned if example else secret
-            if (start, end) not in assigned and not any(a <= start and end <= b for a, b in around):
-                yield start, end, label_by_form(match[0], text[max(0, start - BESIDE) : start]), example
+            label = label_by_form(match[0], text[max(0, start - BESIDE) : start])
+            if (start, end) not in assigned and (label == 1 or ends[bisect(starts, start)] < end):
+                yield start, end, label, example
+
+
+def made_up_findings(seed: int = SEED, n: int = MADE_UP_FINDINGS) -> Iterator[tuple[str, str, str, int]]:
+    """``value, before, after, label`` of ``n`` findings to learn from, half of them secrets."""
+    rng = random.Random(seed)
+    letters, signs = string.ascii_letters + string.digits, "!#$%&*+-_@?"
+
+    def chars(kind: str, least: int, most: int) -> str:
+        return "".join(rng.choices(kind, k=rng.randint(least, most)))
+
+    def unheard() -> str:
+        return "".join(rng.choice("bcdfghklmnprstvw") + rng.choice("aeiou") for _ in range(rng.randint(2, 4)))
+
+    secret = [
+        lambda: chars("0123456789abcdef", 8, 48), lambda: chars(letters, 8, 44), lambda: chars(letters + signs, 6, 20),
+        lambda: chars(string.ascii_letters, 10, 30), lambda: chars(string.digits, 4, 9),
+        lambda: "".join(rng.choice((unheard, lambda: rng.choice(WORDS)))() for _ in range(rng.randint(3, 5))),
+        lambda: unheard().title() + chars(string.digits + signs, 1, 5),
+    ]
+    name = [lambda: rng.choice(WORDS), lambda: f"{rng.choice(WORDS)}_{rng.choice(WORDS)}", lambda: rng.choice(WORDS).upper(), unheard]
+    code = [
+        lambda: ".".join(rng.choice(name)() for _ in range(rng.randint(2, 3))), lambda: f"{rng.choice(name)()}({rng.choice(name)()}",
+        lambda: f"{rng.choice(name)()}.{rng.choice(name)()}({rng.choice(name)()}", lambda: f"{rng.choice(name)()}[{rng.choice(name)()}",
+        lambda: f"${{{rng.choice(name)()}", lambda: f"<{rng.choice(name)()}",
+    ]
+    for i in range(n):
+        prose = " ".join(rng.choices(WORDS, k=4))
+        before = rng.choice(["", prose + " "]) + rng.choice(["password", "passwd", "Password", "secret", "token", "api_key", "access-key", "pwd"])
+        before += rng.choice([": ", ":", "=", " = ", " := "])
+        after = rng.choice(["", "\n", ". ", ", ", "; ", f" {prose}", "&page=2"])
+        kind = rng.random()
+        if i % 2:
+            value, quote = rng.choice(secret)(), rng.choice(["", "", "'", '"'])
+            if kind < 0.1:
+                value, quote = " ".join(rng.choices([*WORDS, unheard()], k=rng.randint(2, 4))), '"'
+            before, after = before + quote, quote + after
+        elif kind < 0.4:
+            value, after = rng.choice([rng.choice(WORDS), rng.choice(WORDS) + rng.choice(WORDS)]), rng.choice([f" {prose}"] * 4 + [after])
+        elif kind < 0.8:
+            value, after = rng.choice(code)(), rng.choice([")", "]", "\n", "", ") ", " "])
+        else:
+            # Without a name it is as likely a checksum or an id.
+            value, before = rng.choice(secret[:4])(), rng.choice([f"{prose} ", f"{prose}: ", "Bearer ", "id="])
+        yield value, before[-BESIDE:], after[:BESIDE], i % 2
 
 
 def scan(docs: DataFrame) -> DataFrame:
@@ -126,11 +186,11 @@ def scan(docs: DataFrame) -> DataFrame:
 
 
 def dictionary(docs: DataFrame) -> frozenset[str]:
-    """The most frequent words of three to eight letters, counted over all texts."""
+    """The most frequent words of three to eight letters, counted over all texts, and :data:`WORDS`."""
     words = docs.select(F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word"))
     words = words.where(F.length("word").between(3, 8)).groupBy("word").count()
     top = words.orderBy(F.desc("count"), "word").limit(DICTIONARY_WORDS)
-    return frozenset(r["word"] for r in top.collect())
+    return frozenset([*WORDS, *(r["word"] for r in top.collect())])
 
 
 def _in_dictionary(value: str, known: frozenset[str]) -> float:
@@ -159,6 +219,8 @@ def features(value: str, before: str, after: str, path: str | None, known: froze
         float(bool(NAMED.search(before))),
         float(bool(HINTS.search(before) or HINTS.search(after))),
         float(before[-1:] in ("'", '"') and before[-1:] == after[:1]),
+        float(bool(CODE.fullmatch(value))),
+        float(bool(GOES_ON.match(after)) and value.isalpha()),
     )
 
 
@@ -177,13 +239,17 @@ def with_features(findings: DataFrame, known: frozenset[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(numbers).drop(*FEATURES)
 
 
-def train(labelled: DataFrame) -> RandomForestClassificationModel | None:
+def examples(spark: SparkSession) -> DataFrame:
+    """:func:`made_up_findings` as findings."""
+    rows = [(i, i, i, None, 0, 0, value, before, after, label, True) for i, (value, before, after, label) in enumerate(made_up_findings())]
+    return spark.createDataFrame(rows, FINDINGS)
+
+
+def train(labelled: DataFrame) -> RandomForestClassificationModel:
     """A forest from at most :data:`LABELLED_FINDINGS` findings (``features, label``),
-    each value once; None unless there are both secrets and false alarms."""
+    each value once.  Both labels must occur."""
     once = labelled.groupBy("value").agg(F.min_by("features", "start").alias("features"), F.max("label").alias("label"))
     sample = saved(once.orderBy(F.xxhash64("value"), "value").limit(LABELLED_FINDINGS).select("features", "label"), "labelled")
-    if sample.select("label").distinct().count() < 2:
-        return None
     return RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=SEED).fit(sample)
 
 
@@ -191,22 +257,17 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     """The findings in ``docs`` (``doc_id, path, text``) with ``secret``, true or false.
 
     A finding whose form leaves no doubt keeps that verdict, the forest decides
-    on the others.  If there is nothing to learn from, those
-    assigned to a password or token are secrets and the others are not.  Null
+    on all others, those assigned to a password or token included.  Null
     texts are empty, a null path says nothing.  As in :func:`scan`, each document
     has one row without a ``value``, where ``secret`` is null.
     """
     scanned = saved(scan(docs), "findings")
     bare = scanned.where("value is null").withColumn("secret", F.lit(None).cast("boolean"))
-    findings = scanned.where("value is not null")
-    judged = with_features(findings, dictionary(docs))
-    model = train(judged.where("label is not null"))
-    judged = judged.where("not example")
-    if model is None:
-        named = F.element_at(vector_to_array("features"), FEATURES.index("named") + 1)
-        judged = judged.withColumn("secret", F.coalesce("label", named) == 1)
-    else:
-        judged = model.transform(judged).withColumn("secret", F.coalesce("label", "prediction") == 1)
+    known = dictionary(docs)
+    judged = with_features(scanned.where("value is not null"), known)
+    made_up = with_features(examples(docs.sparkSession), known)
+    model = train(made_up.unionByName(judged.where("label is not null")))
+    judged = model.transform(judged.where("not example")).withColumn("secret", F.coalesce("label", "prediction") == 1)
     return bare.unionByName(judged.select(bare.columns))
 
 
