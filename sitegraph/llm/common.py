@@ -4,6 +4,7 @@ intermediate tables in the shared folder, and sized broadcasts."""
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,16 +59,52 @@ def ascii_lower(text: Column) -> Column:
     )
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is computed once however often ``body`` uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
+# Numbers of an array that are added up at once.
+BLOCK = 256
+
+
+def running(values: Column, join: Callable[[Column, Column], Column] = lambda a, b: a + b) -> Column:
+    """For each number of the array ``values`` the sum (or what ``join`` makes) of all up to it.
+
+    An array grows by being copied, so blocks are added up on their own, then what came
+    before each block is added to it.  Numbers must not be negative.
+    """
+    zero = F.array(F.lit(0).cast("long"))
+
+    def added(part: Column) -> Column:
+        return F.aggregate(part, zero, lambda done, x: F.concat(done, F.array(join(F.element_at(done, -1), x))))
+
+    def carried(blocks: Column) -> Column:
+        ends = added(F.transform(blocks, lambda b: F.element_at(b, -1)))
+        return let(ends, lambda e: F.flatten(F.transform(
+            blocks, lambda b, i: F.transform(F.slice(b, 2, BLOCK), lambda x: join(x, F.get(e, i))))))
+
+    def blocks(all_values: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.greatest(F.size(all_values), F.lit(1)), F.lit(BLOCK))
+        return F.transform(firsts, lambda first: added(F.slice(all_values, first, BLOCK)))
+
+    return let(values, lambda v: let(blocks(v), carried))
+
+
 def replace_spans(text: Column, spans: Column) -> Column:
     """``text`` with each span (``start, end, label``; code points, end exclusive)
     replaced by its label.  Of overlapping spans the first names the label."""
-    begin = F.struct(F.lit(0).cast("long").alias("end"), F.lit("").alias("text"))
 
-    def step(done: Column, s: Column) -> Column:
-        gap = F.substring(text, (done["end"] + 1).cast("int"), (s["start"] - done["end"]).cast("int"))
-        more = F.when(s["start"] >= done["end"], F.concat(gap, s["label"])).otherwise("")
-        end = F.greatest(done["end"], s["end"]).cast("long")
-        return F.struct(end.alias("end"), F.concat(done["text"], more).alias("text"))
+    def part(start: Column, end: Column) -> Column:
+        return F.substring(text, (start + 1).cast("int"), (end - start).cast("int"))
+
+    def joined(ordered: Column, reached: Column) -> Column:
+        def before(i: Column) -> Column:
+            return F.coalesce(F.get(reached, i - 1), F.lit(0).cast("long"))
+
+        pieces = F.transform(ordered, lambda s, i: F.when(
+            s["start"] >= before(i), F.concat(part(before(i), s["start"]), s["label"])).otherwise(""))
+        return F.concat(F.array_join(pieces, ""), part(before(F.size(ordered)), F.length(text)))
 
-    return F.aggregate(F.array_sort(spans), begin, step, lambda done: F.concat(
-        done["text"], F.substring(text, (done["end"] + 1).cast("int"), F.length(text))))
+    return let(F.array_sort(spans), lambda ordered: let(
+        running(F.transform(ordered, lambda s: s["end"].cast("long")), F.greatest), lambda reached: joined(ordered, reached)))

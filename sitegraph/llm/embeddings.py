@@ -20,8 +20,11 @@ from sitegraph.llm.components import Forest, connected_components
 TILE_ROWS = 4096
 ROWS_AT_ONCE = 512
 PAIRS_AT_ONCE = 1 << 16
-# Above what float32 products of exact bounds can lose to rounding.
-ROUNDING = 1e-5
+
+
+def rounding(size: int) -> float:
+    """More than a float32 product of two unit vectors of ``size`` components can be off."""
+    return (size + 4) * 2.0**-23
 
 
 def quantised(unit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -56,7 +59,7 @@ def tile_links(
     forest, links = Forest(at + len(columns)), np.zeros(at + len(columns), np.int64)
     left, right = _bounds(rows)[0], _bounds(columns)[1].T
     for top in range(0, n, ROWS_AT_ONCE):
-        likely = left[top : top + ROWS_AT_ONCE] @ right >= threshold - ROUNDING
+        likely = left[top : top + ROWS_AT_ONCE] @ right >= threshold - rounding(rows.shape[1])
         i, j = np.nonzero(np.triu(likely, top + 1) if same else likely)
         near = np.empty(len(i), bool)
         for part in range(0, len(i), PAIRS_AT_ONCE):

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,10 @@ from pyspark.sql import functions as F
 from sitegraph.llm.common import read, saved
 from sitegraph.llm.url_filter import host_and_path
 
-LANGUAGES = ("de", "en", "es", "fr")
+# A language counts if at least this share of the labelled texts is in it.
+LEAST_SHARE = 0.005
+# If no text is labelled: undetermined, of which no text is near enough.
+NO_LANGUAGES = ("und",)
 # A text's trigrams depend on each other; together they count as this many.
 MOST_EVIDENCE = 40.0
 # Texts that a host or suffix must have before its own counts outweigh the prior.
@@ -50,20 +54,37 @@ def trigrams(text: str | None) -> np.ndarray:
     return symbols[:-2] * 4096 + symbols[1:-1] * 64 + symbols[2:]
 
 
-def train(labelled: DataFrame, languages: Sequence[str] = LANGUAGES) -> np.ndarray:
-    """Log-probabilities (trigram, language) from texts with a ``lang``.
+@dataclass(frozen=True)
+class Model:
+    """``languages``, and the log-probability of each trigram (rows) in them."""
+
+    languages: tuple[str, ...]
+    logs: np.ndarray
+
+
+def labelled_languages(labelled: DataFrame) -> tuple[str, ...]:
+    """The values of ``lang`` that enough texts have, in order; at most 200 can have."""
+    counts = labelled.where("lang is not null").groupBy("lang").agg(F.count("*").alias("n"))
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    return tuple(sorted(r["lang"] for r in counts.where(F.col("n") >= LEAST_SHARE * total).collect())) or NO_LANGUAGES
+
+
+def train(labelled: DataFrame) -> Model:
+    """A model from texts with a ``lang``.
 
     Counts over all rows; what reaches the driver is one number per trigram and
     language, at most ``64 ** 3`` per language.
     """
+    languages = labelled_languages(labelled)
+    places = {lang: i for i, lang in enumerate(languages)}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((len(languages), GRAMS), np.int64)
         for batch in batches:
             for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):
-                if lang in languages:
+                if lang in places:
                     grams, n = np.unique(trigrams(text.as_py()), return_counts=True)
-                    totals[languages.index(lang), grams] += n
+                    totals[places[lang], grams] += n
         lang, gram = np.nonzero(totals)
         yield pa.RecordBatch.from_arrays([pa.array(lang), pa.array(gram), pa.array(totals[lang, gram])],
                                          names=["lang", "gram", "n"])
@@ -72,31 +93,31 @@ def train(labelled: DataFrame, languages: Sequence[str] = LANGUAGES) -> np.ndarr
     counts = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
     table = np.full((GRAMS, len(languages)), 0.5)
     table[counts["gram"], counts["lang"]] += counts["n"]
-    return np.log(table / table.sum(0)).astype(np.float32)
+    return Model(languages, np.log(table / table.sum(0)).astype(np.float32))
 
 
-def own_level(model: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def own_level(logs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Mean and standard deviation of a trigram's log-probability in each language,
-    over all texts that the model has counted; a language without texts has no reachable mean."""
-    p = np.exp(model.astype(np.float64))
+    over all texts that were counted; a language without texts has no reachable mean."""
+    p = np.exp(logs.astype(np.float64))
     # What every trigram has was added to the counts.
     counted = p - p.min(0)
     total = counted.sum(0)
     share = counted / np.where(total > 0, total, 1.0)
-    mean = (share * model).sum(0)
-    spread = np.sqrt((share * (model - mean) ** 2).sum(0))
+    mean = (share * logs).sum(0)
+    spread = np.sqrt((share * (logs - mean) ** 2).sum(0))
     return np.where(total > 0, mean, np.inf), spread
 
 
-def with_likelihoods(docs: DataFrame, text: str, model: np.ndarray, clean: re.Pattern | None = None) -> DataFrame:
+def with_likelihoods(docs: DataFrame, text: str, model: Model, clean: re.Pattern | None = None) -> DataFrame:
     """Add ``likelihoods``, one log-likelihood per language; null without letters
     and for texts in none of the languages.
 
     What ``clean`` matches, such as markup, is no text.  Only ``text`` goes to
     Python and only the numbers come back.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    level, spread = own_level(model)
+    shared = docs.sparkSession.sparkContext.broadcast(model.logs)
+    level, spread = own_level(model.logs)
 
     def strange(grams: np.ndarray) -> bool:
         means = shared.value[grams].mean(0, dtype=np.float64)
@@ -121,17 +142,17 @@ def with_likelihoods(docs: DataFrame, text: str, model: np.ndarray, clean: re.Pa
     return docs.withColumn("likelihoods", scores.asNondeterministic()(F.col(text)))
 
 
-def _shares(likelihoods: Column) -> Column:
+def _shares(likelihoods: Column, languages: int) -> Column:
     """Likelihoods as probabilities that add up to one; all alike if null."""
-    even = F.array(*[F.lit(1.0 / len(LANGUAGES))] * len(LANGUAGES))
+    even = F.array(*[F.lit(1.0 / languages)] * languages)
     raised = F.transform(likelihoods, lambda x: F.exp(x - F.array_max(likelihoods)))
     total = F.aggregate(raised, F.lit(0.0), lambda a, b: a + b)
     return F.coalesce(F.transform(raised, lambda x: x / total), even)
 
 
-def _counts(texts: DataFrame, *keys: str) -> DataFrame:
+def _counts(texts: DataFrame, languages: int, *keys: str) -> DataFrame:
     """How many texts of each key are in each language, by their letters."""
-    return texts.groupBy(*keys).agg(F.array(*(F.sum(F.col("shares")[i]) for i in range(len(LANGUAGES)))).alias("n"))
+    return texts.groupBy(*keys).agg(F.array(*(F.sum(F.col("shares")[i]) for i in range(languages))).alias("n"))
 
 
 def _smoothed(n: Column, prior: Column) -> Column:
@@ -139,7 +160,7 @@ def _smoothed(n: Column, prior: Column) -> Column:
     return F.zip_with(n, prior, lambda x, p: (x + p * PRIOR_TEXTS) / (total + PRIOR_TEXTS))
 
 
-def fuse(texts: DataFrame, evidence: DataFrame) -> DataFrame:
+def fuse(texts: DataFrame, evidence: DataFrame, languages: Sequence[str]) -> DataFrame:
     """Add ``language`` and ``confidence`` to ``texts``.
 
     ``evidence`` is a written table with the same evidence, from which the priors are
@@ -148,31 +169,31 @@ def fuse(texts: DataFrame, evidence: DataFrame) -> DataFrame:
     Without likelihoods ``language`` is null and ``confidence`` 0.  Equal probabilities
     go to the first language.
     """
-    keys = ["declared", "suffix", "host"]
+    keys, n = ["declared", "suffix", "host"], len(languages)
     texts, evidence = texts.fillna("", keys), evidence.fillna("", keys)
-    known = evidence.where("likelihoods is not null").withColumn("shares", _shares(F.col("likelihoods")))
-    by_host = saved(_counts(known, "suffix", "host"), "hosts")
-    everywhere = known.agg(*(F.avg(F.col("shares")[i]) for i in range(len(LANGUAGES)))).first()
-    overall = F.array(*(F.lit(p if p is not None else 1.0 / len(LANGUAGES)) for p in everywhere))
+    known = evidence.where("likelihoods is not null").withColumn("shares", _shares(F.col("likelihoods"), n))
+    by_host = saved(_counts(known, n, "suffix", "host"), "hosts")
+    everywhere = known.agg(*(F.avg(F.col("shares")[i]) for i in range(n))).first()
+    overall = F.array(*(F.lit(p if p is not None else 1.0 / n) for p in everywhere))
     by_suffix = by_host.groupBy("suffix").agg(
-        F.array(*(F.sum(F.col("n")[i]) for i in range(len(LANGUAGES)))).alias("of_suffix"))
+        F.array(*(F.sum(F.col("n")[i]) for i in range(n))).alias("of_suffix"))
     hosts = saved(by_host.join(by_suffix, "suffix").select(
         "suffix", "host", _smoothed(F.col("n"), _smoothed(F.col("of_suffix"), overall)).alias("prior")), "host-priors")
     # How often each declaration stands on texts of a language, against how often it stands anywhere.
-    declared = saved(_counts(known, "declared").select("declared", F.zip_with(
+    declared = saved(_counts(known, n, "declared").select("declared", F.zip_with(
         _smoothed(F.col("n"), overall), overall, lambda share, all_texts: share / F.greatest(all_texts, F.lit(1e-9))
     ).alias("trust")), "declared")
     texts = texts.join(hosts, ["suffix", "host"], "left").join(declared, "declared", "left")
     log = [
         F.col("likelihoods")[i] + F.log(F.greatest(F.col("prior")[i], F.lit(1e-9)))
         + F.log(F.greatest(F.col("trust")[i], F.lit(1e-9)))
-        for i in range(len(LANGUAGES))
+        for i in range(n)
     ]
-    posterior = F.when(F.col("likelihoods").isNotNull(), _shares(F.array(*log)))
+    posterior = F.when(F.col("likelihoods").isNotNull(), _shares(F.array(*log), n))
     best = F.array_max("posterior")
     return texts.withColumn("posterior", posterior).withColumns({
         "language": F.when(best.isNotNull(), F.element_at(
-            F.array(*map(F.lit, LANGUAGES)), F.array_position("posterior", best).cast("int"))),
+            F.array(*map(F.lit, languages)), F.array_position("posterior", best).cast("int"))),
         "confidence": F.coalesce(best, F.lit(0.0)),
     }).drop("likelihoods", "prior", "trust", "posterior")
 
@@ -191,12 +212,12 @@ def in_known_language(docs: DataFrame) -> DataFrame:
     evidence = with_likelihoods(docs.select(
         "text", F.col("lang").alias("declared"), F.lit("").alias("suffix"), F.col("source").alias("host")
     ), "text", model).drop("text")
-    known = fuse(texts, saved(evidence, "evidence")).where(F.col("confidence") >= LEAST_CONFIDENCE)
+    known = fuse(texts, saved(evidence, "evidence"), model.languages).where(F.col("confidence") >= LEAST_CONFIDENCE)
     return known.select(F.col("own").withField("lang", F.col("language")).alias("own")).select("own.*")
 
 
-# Scripts, styles, comments and tags.
-MARKUP = re.compile(r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>|&#?\w+;")
+# Scripts, styles, comments and tags.  One that isn't closed reaches to the end, so no part is read twice.
+MARKUP = re.compile(r"(?is)<(script|style)\b.*?(?:</\1\s*>|\Z)|<!--.*?(?:-->|\Z)|<[^>]*+>?|&#?\w++;")
 
 
 def text_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -219,7 +240,7 @@ def text_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     evidence = with_likelihoods(docs, "text", model).drop("text").unionByName(
         with_likelihoods(pages, "html", model, MARKUP).drop("html"), allowMissingColumns=True)
     evidence = saved(evidence, "likelihoods")
-    return fuse(evidence, evidence).select(
+    return fuse(evidence, evidence, model.languages).select(
         "doc_id", "page_id", "host", "declared", "language", "confidence",
         (F.col("confidence") >= LEAST_CONFIDENCE).alias("accepted"),
     )

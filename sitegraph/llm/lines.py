@@ -9,12 +9,10 @@ bitmap of the lines that stay, not text.  All steps are DataFrame operations.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sitegraph.llm.common import KEY, ascii_lower, read, saved, with_key
+from sitegraph.llm.common import KEY, ascii_lower, let, read, saved, with_key
 
 MIN_CHARS = 10
 SPACE = " \t\n\x0b\f\r"
@@ -24,11 +22,6 @@ HASH = ["high", "low"]
 COMMON_PLACES, COMMON_SHARE = 1000, 1 / 1024
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of ``value``, which is computed once however often ``body`` uses it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def hashed_lines(docs: DataFrame, min_chars: int) -> DataFrame:
     """The document's key, ``pos`` and :data:`HASH` of each line that is long enough.
 

@@ -133,7 +133,8 @@ def _rows(windows: list[tuple[int, Window]], still_open: bool, with_ids: bool) -
 
 
 def pack_documents(
-    docs: DataFrame, ranks: bytes, tokenizer: bytes, size: int = 1024, end_id: int = 0, with_ids: bool = True
+    docs: DataFrame, ranks: bytes, tokenizer: bytes, size: int = 1024, end_id: int = 0, with_ids: bool = True,
+    control: bool = False,
 ) -> DataFrame:
     """One row per piece of a document: its place in the document and in a sequence.
 
@@ -144,11 +145,11 @@ def pack_documents(
     sequence, if any, is padding.  A null or empty text is the end id alone; a
     null ``doc_id`` stays null, repeated rows are packed each.  ``ids`` holds a
     piece's ids as little-endian unsigned 32-bit integers, null if ``with_ids``
-    is off.
+    is off.  A special token's string inside a text is ordinary text unless ``control`` is on.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, packer = encoder(ranks, tokenizer), Packer(size)
+        encode, packer = encoder(ranks, tokenizer, control), Packer(size)
         sequence = TaskContext.get().partitionId() << 32
         done = []
         for batch in batches:
@@ -182,4 +183,4 @@ def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
     """Where each piece of every document lies in sequences of 1024 tokens."""
     docs = read(spark, tables_dir, "documents")
     files = (read_file(spark, name, tokenizer_dir) for name in (RANKS, TOKENIZER))
-    return pack_documents(docs, *files, with_ids=False).drop("ids")
+    return pack_documents(docs, *files, with_ids=False, control=True).drop("ids")

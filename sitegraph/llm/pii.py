@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitegraph.llm.common import KEY, read, replace_spans, saved, with_key
+from sitegraph.llm.common import KEY, let, read, replace_spans, running, saved, with_key
 
 # The forms, in the order of the kinds.  Possessive quantifiers and the look
 # behind keep the search linear: a match can only begin where its run begins.
@@ -27,8 +27,8 @@ PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 KINDS = {"email": EMAIL, "ip": IP, "card": CARD, "phone": PHONE}
 TERM = "term"
 
-# Letters in a term.
-TERM_LETTERS = 4
+# Letters in a term; a name of one letter would be any initial.
+TERM_LETTERS = 2
 # A term is judged if this many different texts hold it and the entity: every word
 # that only one text uses would seem to reveal whomever that text mentions.
 MIN_TEXTS = 3
@@ -39,22 +39,16 @@ TERMS_TO_BROADCAST = 1_000_000
 def find_all(text: Column, pattern: str | Column) -> Column:
     """Matches of ``pattern`` as ``start, end, value`` (code points, end exclusive)."""
     pattern = F.lit(pattern) if isinstance(pattern, str) else pattern
-    values = F.regexp_extract_all(text, pattern, F.lit(0))
-    between = F.split(text, pattern, -1)
     none = F.array().cast("array<struct<start:bigint,end:bigint,value:string>>")
 
-    def step(done: Column, x: Column) -> Column:
-        start = done["end"] + F.length(x["0"])
-        end = start + F.length(x["1"])
-        return F.struct(
-            end.alias("end"),
-            F.concat(done["found"], F.array(F.struct(start.alias("start"), end.alias("end"), x["1"].alias("value"))))
-            .alias("found"),
-        )
+    def placed(values: Column) -> Column:
+        between = F.slice(F.split(text, pattern, -1), 1, F.size(values))
+        ends = running(F.zip_with(between, values, lambda b, v: (F.length(b) + F.length(v)).cast("long")))
+        return let(ends, lambda e: F.transform(values, lambda v, i: F.struct(
+            (F.get(e, i) - F.length(v)).alias("start"), F.get(e, i).alias("end"), v.alias("value"))))
 
-    pairs = F.zip_with(F.slice(between, 1, F.size(values)), values, lambda b, v: F.struct(b.alias("0"), v.alias("1")))
-    walked = F.aggregate(pairs, F.struct(F.lit(0).cast("long").alias("end"), none.alias("found")), step)
-    return F.when(F.size(values) > 0, walked["found"]).otherwise(none)
+    found = F.regexp_extract_all(text, pattern, F.lit(0))
+    return let(found, lambda values: F.when(F.size(values) > 0, placed(values)).otherwise(none))
 
 
 def _checked(kind: str) -> Callable[[Column], Column]:
@@ -94,19 +88,26 @@ def _words(text: Column) -> Column:
     return F.array_distinct(F.split(F.lower(text), r"[^\p{L}]+"))
 
 
-def revealing_terms(docs: DataFrame, mentions: DataFrame, n_docs: int, max_disclosed: float) -> DataFrame:
+def revealing_terms(
+    docs: DataFrame, mentions: DataFrame, n_docs: int, max_disclosed: float, min_letters: int, min_texts: int
+) -> DataFrame:
     """The document's key and ``term`` for its words that give away too much of an entity in it.
 
     ``docs`` has :data:`KEY` and ``text``, ``mentions`` the key and ``value``, one row
     per document and entity.
     """
     by_text = mentions.groupBy("value", KEY[1]).agg(F.count("*").alias("n"))
-    named = by_text.groupBy("value").agg(F.sum("n").alias("mentions"), F.count("*").alias("texts"))
-    named = saved(named.where(F.col("texts") >= MIN_TEXTS).drop("texts"), "entities")
+    named = by_text.groupBy("value").agg(
+        F.sum("n").alias("mentions"), F.count("*").alias("texts"), F.bit_xor(F.xxhash64(KEY[1])).alias("a"),
+        F.bit_xor(F.xxhash64(F.lit(1), KEY[1])).alias("b")).where(F.col("texts") >= min_texts)
+    # Entities of the same texts are given away by the same terms, so one stands for all,
+    # however many addresses a log and its copies hold.
+    named = saved(named.groupBy("mentions", "texts", "a", "b").agg(F.min("value").alias("value")).select(
+        "value", "mentions"), "entities")
     # Rows with the same key are one text, so they count together.
     mentions = saved(mentions.join(named, "value").groupBy(*KEY, "value", "mentions").agg(F.count("*").alias("n")), "mentions")
     held = docs.join(mentions.select(*KEY).distinct(), KEY, "left_semi")
-    held = held.select(*KEY, F.explode(_words(F.col("text"))).alias("term")).where(F.length("term") >= TERM_LETTERS)
+    held = held.select(*KEY, F.explode(_words(F.col("text"))).alias("term")).where(F.length("term") >= min_letters)
     words = saved(held.distinct(), "words")
     pairs = mentions.join(words, KEY).groupBy("value", "mentions", "term", KEY[1]).agg(F.sum("n").alias("n"))
     pairs = pairs.groupBy("value", "mentions", "term").agg(F.sum("n").alias("together"), F.count("*").alias("texts"))
@@ -119,7 +120,7 @@ def revealing_terms(docs: DataFrame, mentions: DataFrame, n_docs: int, max_discl
     # At least as many documents use a term as do so and mention any entity.  Most
     # terms reveal too little by that count alone and need no search.
     with_any = words.groupBy("term").agg(F.count("*").alias("with_any"))
-    likely = pairs.where(F.col("texts") >= MIN_TEXTS).join(with_any, "term")
+    likely = pairs.where(F.col("texts") >= min_texts).join(with_any, "term")
     likely = saved(likely.where(reveals("with_any")), "term-pairs")
     terms = saved(likely.select("term").distinct(), "terms")
     uses = docs.select(F.explode(_words(F.col("text"))).alias("term"))
@@ -132,20 +133,26 @@ def revealing_terms(docs: DataFrame, mentions: DataFrame, n_docs: int, max_discl
     return of_entities.select(*KEY, "term").distinct()
 
 
-def find_personal_data(docs: DataFrame, max_disclosed: float = MAX_DISCLOSED) -> DataFrame:
+def find_personal_data(
+    docs: DataFrame, max_disclosed: float = MAX_DISCLOSED, min_letters: int = TERM_LETTERS, min_texts: int = MIN_TEXTS
+) -> DataFrame:
     """Spans of personal data in ``docs`` (``doc_id``, ``text``).
 
     One row per row of ``docs``: ``row`` (its number), ``doc_id``, ``identifiers`` and
     ``terms``, arrays of ``start, rank, end, value`` in code points, end exclusive.
     A term's rank follows those of :data:`KINDS`; terms never overlap an
     identifier.  Null texts are empty; repeated rows count each.
+
+    A term goes if it gives away more than ``max_disclosed`` of what names an entity.  Words of
+    fewer than ``min_letters`` letters stay, and so do those that fewer than ``min_texts``
+    different texts hold together with the entity: a name used once or twice is missed.
     """
     keyed = with_key(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")), "text")
     spans = saved(keyed.select(
         F.monotonically_increasing_id().alias("row"), *KEY, "doc_id", identifiers(F.col("text")).alias("identifiers")
     ), "identifiers")
     mentions = spans.select(*KEY, F.explode(F.array_distinct("identifiers.value")).alias("value"))
-    revealing = revealing_terms(keyed, mentions, spans.count(), max_disclosed)
+    revealing = revealing_terms(keyed, mentions, spans.count(), max_disclosed, min_letters, min_texts)
     # Terms are letters only, so they stand for themselves in a pattern.
     patterns = saved(revealing.groupBy(*KEY).agg(F.concat(
         F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join(F.collect_set("term"), "|"), F.lit(r")(?!\p{L})")

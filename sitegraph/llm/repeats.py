@@ -36,6 +36,8 @@ STRETCH_BYTES = 1 << 18
 PACKET_BYTES = 32 << 20
 # Text whose suffixes are sorted at once, unless more has the same mark.
 BYTES_AT_ONCE = 1 << 21
+# Longer pieces are searched for equal strings first.
+LONG_PIECE = 1 << 16
 HOME = "home long, packet binary"
 LAST = 2**63 - 1
 
@@ -214,6 +216,30 @@ def earlier_strings(pieces: list[bytes], docs: np.ndarray) -> list[np.ndarray]:
     return np.split(found, np.cumsum(counts)[:-1])
 
 
+def _distinct_strings(piece: bytes) -> tuple[list[bytes], np.ndarray]:
+    """The different 50-byte strings of ``piece``, and which of them starts at each place."""
+    windows = np.lib.stride_tricks.sliding_window_view(np.frombuffer(piece, np.uint8), LENGTH)
+    numbers: dict[bytes, int] = {}
+    starting = []
+    for part in range(0, len(windows), LONG_PIECE):
+        rows = np.ascontiguousarray(windows[part : part + LONG_PIECE]).view(f"V{LENGTH}").ravel()
+        values, places = np.unique(rows, return_inverse=True)
+        own = np.array([numbers.setdefault(v.tobytes(), len(numbers)) for v in values], np.int32)
+        starting.append(own[places])
+    return list(numbers), np.concatenate(starting)
+
+
+def repeated_strings(pieces: list[bytes], docs: np.ndarray) -> list[np.ndarray]:
+    """Like :func:`earlier_strings`, in little memory where a piece is long.
+
+    A long piece with one mark repeats itself, so its few different strings stand for all.
+    """
+    parts = [_distinct_strings(p) if len(p) > LONG_PIECE else ([p], None) for p in pieces]
+    owners = np.repeat(docs, [len(own) for own, _ in parts])
+    flags = iter(earlier_strings([string for own, _ in parts for string in own], owners))
+    return [next(flags) if places is None else np.concatenate([next(flags) for _ in own])[places] for own, places in parts]
+
+
 def _packed(docs: list[tuple]) -> pa.RecordBatch:
     """One compressed packet for each bucket: near copies in it hardly take space."""
     places, digests, marks, starts, lengths, pieces = zip(*docs) if docs else [()] * 6
@@ -293,7 +319,7 @@ def _repeated_places(marked: DataFrame, buckets: int) -> DataFrame:
             differing += pieces
             size += sum(map(len, pieces))
             if n == len(groups) or size > BYTES_AT_ONCE:
-                flags = earlier_strings(differing, np.array([first[p] for p in differing]))
+                flags = repeated_strings(differing, np.array([first[p] for p in differing]))
                 partly.update((p, f) for p, f in zip(differing, flags) if f.any())
                 differing, size = [], 0
         spans: dict[int, list[int]] = {}

@@ -57,19 +57,20 @@ def tokenizer(file: bytes, control: tuple[str, ...] = ()) -> tokenizers.Tokenize
     return made
 
 
-def encoder(ranks: bytes, file: bytes) -> Callable[[str], list[int]]:
+def encoder(ranks: bytes, file: bytes, control: bool = False) -> Callable[[str], list[int]]:
     """Text to ids, with the rank file and the JSON file of one vocabulary.
 
     ``tiktoken`` is the faster one; ``tokenizers`` takes the texts with very long
-    white space.  Strings of special tokens are ordinary text to both.
+    white space.  Strings of special tokens are ordinary text, or these tokens with ``control``.
     """
     fast = encoding(ranks).encode_ordinary
+    special = [t.content for t in tokenizer(file).get_added_tokens_decoder().values()] if control else []
 
     def encode(text: str) -> list[int]:
-        if len(text) < 100_000 or not LONG_SPACE.search(text):
+        if (len(text) < 100_000 or not LONG_SPACE.search(text)) and not any(s in text for s in special):
             return fast(text)
         exact = tokenizer(file)
-        exact.encode_special_tokens = True
+        exact.encode_special_tokens = not control
         return exact.encode(text, add_special_tokens=False).ids
 
     return encode

@@ -99,5 +99,5 @@ def test_quantised_products_bound_the_cosine():
     unit = np.random.default_rng(4).normal(size=(300, 24))
     unit /= np.linalg.norm(unit, axis=1, keepdims=True)
     left, right = embeddings._bounds(unit)
-    assert (left @ right.T + embeddings.ROUNDING >= unit @ unit.T).all()
+    assert (left @ right.T + embeddings.rounding(24) >= unit @ unit.T).all()
     assert (left @ right.T - unit @ unit.T).mean() < 0.05

@@ -43,6 +43,14 @@ def test_very_long_white_space_is_packed(spark):
     assert encoder(*files)(short) == encoding(files[0]).encode_ordinary(short)
 
 
+def test_special_tokens_in_texts():
+    ranks, file = (open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb").read() for name in (RANKS, TOKENIZER))
+    text = "one <|endoftext|> two"
+    own = Tokenizer.from_str(file.decode()).encode(text, add_special_tokens=False).ids
+    assert encoder(ranks, file, control=True)(text) == own != encoder(ranks, file)(text)
+    assert encoding(ranks).decode(encoder(ranks, file)(text)) == text
+
+
 @given(st.lists(st.integers(1, 250), max_size=80))
 def test_windows_are_nearly_full(lengths):
     packer = packing.Packer(100, 4)
