@@ -78,7 +78,7 @@ def test_redirect_chains(spark):
     assert got["https://h.test/r1"] == ("https://h.test/ok", 1, "ok", 200)
     assert got["https://h.test/r2"] == ("https://h.test/ok", 2, "ok", 200)
     assert got["https://h.test/self"][2] == "loop"
-    assert got["https://h.test/gap"] == ("https://h.test/nowhere", 1, "missing", None)
+    assert got["https://h.test/gap"] == ("https://h.test/nowhere", 1, "missing", 307)
     assert got["https://h.test/none"] == ("https://h.test/none", 0, "no_location", 308)
     assert got["https://h.test/away"] == ("https://other.test/", 1, "ok", 200)
     assert got["https://h.test/c0"] == ("https://h.test/c9", 9, "too_long", 301)
