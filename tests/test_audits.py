@@ -387,3 +387,16 @@ def test_non_ascii_urls(spark, tables):
     got = _rows(web_jobs.non_ascii_urls(spark, tables))
     assert got == sorted(want)
     assert {r[2] for r in got} == {"/café"}
+
+
+def test_ports_and_empty_paths(spark, work_dir):
+    """Each port of a host is a row of its own, and no path is the same as the root."""
+    t = datetime.datetime(2026, 3, 1)
+    links = _page("http://h.test", "http://h.test/", "http://o.test", "http://o.test/#a")
+    rows = [(u, 200, "text/html", None, links if u.endswith("/p") else b"", t) for u in (
+        "http://www.XN--bcher-kva.test:8080/", "http://www.xn--bcher-kva.test:80/a", "https://www.xn--bcher-kva.test/b", "http://h.test/p")]
+    spark.createDataFrame(rows, WEB_RESPONSES).write.parquet(os.path.join(work_dir, "web_responses.parquet"))
+    assert _rows(web_jobs.idn_sites(spark, work_dir)) == [
+        ("www.xn--bcher-kva.test", "bücher.test", "bücher_test", 2),
+        ("www.xn--bcher-kva.test:8080", "bücher.test:8080", "bücher_test_8080", 1)]
+    assert _rows(web_jobs.fragment_variants(spark, work_dir)) == [("http://o.test/", 2, 2)]
