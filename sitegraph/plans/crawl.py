@@ -5,7 +5,8 @@ is pending:
 
 1. take every pending URL of the shallowest depth, or only so many of each site
    (one round);
-2. skip URLs whose file is already in a given mirror listing;
+2. skip URLs whose file is already in a given mirror listing, and those that their
+   site's robots.txt does not allow, if its rules are given;
 3. ask the web for the rest (captured responses, or real HTTP) and write how each
    URL answered;
 4. find the same-site links of the stored HTML pages, keep the first discovery of
@@ -37,7 +38,7 @@ from pyspark.sql.types import BinaryType, IntegerType, StructField, StructType
 
 from sitegraph.functions import media, urls
 from sitegraph.operators import frontier as fr
-from sitegraph.operators import layout, links, responses
+from sitegraph.operators import layout, links, responses, robots
 from sitegraph.sources import fs
 from sitegraph.sources.tables import FRONTIER, OUTCOMES, STORED, spread_over_cores
 
@@ -205,6 +206,7 @@ def init_state(
     files: DataFrame | None = None,
     max_depth: int | None = None,
     site_budget: int | None = None,
+    robots_files: DataFrame | None = None,
 ) -> None:
     """Save a crawl's inputs, unless this state folder already holds them."""
     if fs.exists(spark, _p(state_dir, "settings.json")):
@@ -216,8 +218,11 @@ def init_state(
         _write(kept_outcomes.select(*OUTCOME_COLUMNS), _p(state_dir, "kept_outcomes"))
     if files is not None:
         _write(files.select("site_folder", "dir", "name").distinct(), _p(state_dir, "files"))
+    if robots_files is not None:
+        _write(robots.robots_rules(robots_files), _p(state_dir, "robots_rules"))
     # Written last: with it, the inputs are complete.
-    settings = {"max_depth": max_depth, "site_budget": site_budget, "known": known is not None, "files": files is not None}
+    settings = {"max_depth": max_depth, "site_budget": site_budget, "known": known is not None, "files": files is not None,
+                "robots": robots_files is not None}
     fs.write_text(spark, _p(state_dir, "settings.json"), json.dumps(settings))
 
 
@@ -243,6 +248,13 @@ def _skip_on_disk(batch: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFr
     return to_fetch, on_disk
 
 
+def _skip_disallowed(batch: DataFrame, rules: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split a batch into URLs to request and URLs that robots.txt forbids."""
+    checked = robots.with_permission(batch, rules)
+    disallowed = checked.filter(~F.col("permitted")).select("url", "site", "depth", F.lit("disallowed").alias("outcome"), "since")
+    return checked.filter("permitted").select(*batch.columns), disallowed
+
+
 def discover(pages: DataFrame) -> DataFrame:
     """Frontier candidates from stored HTML pages (``url, site, depth,
     body``): same-site link targets, one depth deeper, resolved against
@@ -264,15 +276,21 @@ def unknown_urls(found: DataFrame, n_found: int, known: DataFrame) -> DataFrame:
     return found.join(fr.rows_of(known.select("url"), found, n_found), "url", "left_anti")
 
 
-def _attempts(web: Web, batch: DataFrame, n_urls: int, files: DataFrame | None, step: int) -> DataFrame:
-    """How each URL of a round answered; those on disk are not requested."""
-    on_disk = None
+def _attempts(
+    web: Web, batch: DataFrame, n_urls: int, files: DataFrame | None, rules: DataFrame | None, step: int
+) -> DataFrame:
+    """How each URL of a round answered; those on disk or disallowed are not requested."""
+    skipped = []
     if files is not None:
         batch, on_disk = _skip_on_disk(batch, files)
+        skipped.append(on_disk)
+    if rules is not None:
+        batch, disallowed = _skip_disallowed(batch, rules)
+        skipped.append(disallowed)
     found = responses.classify(web.answer(batch.drop("since"), n_urls)).join(batch.select("url", "since"), "url")
     found = found.withColumn("body", F.when(F.col("outcome") == "stored", F.col("body")))
-    if on_disk is not None:
-        found = found.unionByName(on_disk, allowMissingColumns=True)
+    for rows in skipped:
+        found = found.unionByName(rows, allowMissingColumns=True)
     return found.withColumn("round", F.lit(step)).select(*ATTEMPTS.names)
 
 
@@ -286,6 +304,9 @@ def run_rounds(spark: SparkSession, state_dir: str, web: Web, max_rounds: int |
     files = None
     if settings["files"]:
         files = _read(spark, _p(state_dir, "files"), "site_folder string, dir string, name string")
+    rules = None
+    if settings.get("robots"):
+        rules = _read(spark, _p(state_dir, "robots_rules"), "robots_url string, rules string")
     done = committed_steps(spark, state_dir)
     step = (done[-1] + 1) if done else 0
     pending_path = _p(state_dir, "pending", f"step={step - 1}") if step > 0 else _p(state_dir, "pending0")
@@ -306,7 +327,7 @@ def run_rounds(spark: SparkSession, state_dir: str, web: Web, max_rounds: int |
         # What the web answers is written once and only read from there on, so
         # no URL is requested again and outcomes and documents always agree.
         attempts_path = _p(state_dir, "attempts", f"step={step}")
-        _, n_attempts = _write_observed(_attempts(web, batch, n_pending, files, step), attempts_path)
+        _, n_attempts = _write_observed(_attempts(web, batch, n_pending, files, rules, step), attempts_path)
         attempts = _read(spark, attempts_path, ATTEMPTS)
         next_pending = pending.join(attempts.select("url"), "url", "left_anti")
 
@@ -366,6 +387,7 @@ def crawl(
     files: DataFrame | None = None,
     max_depth: int | None = None,
     site_budget: int | None = None,
+    robots_files: DataFrame | None = None,
 ) -> CrawlResult:
     """Crawl everything reachable from ``seeds`` (a frontier, usually from
     :func:`sitegraph.operators.frontier.seed_frontier`).
@@ -373,10 +395,11 @@ def crawl(
     ``files`` is a mirror listing whose documents are not requested again;
     ``max_depth`` stops link expansion below that depth.  With ``site_budget`` a round
     attempts at most that many URLs of a site, those pending longest first; the others
-    wait.  Calling this again with the same ``state_dir`` resumes after the last committed
+    wait.  With ``robots_files`` only what they allow is requested.  Calling this again with the same ``state_dir`` resumes after the last committed
     round.
     """
-    init_state(spark, state_dir, seeds, files=files, max_depth=max_depth, site_budget=site_budget)
+    init_state(spark, state_dir, seeds, files=files, max_depth=max_depth, site_budget=site_budget,
+               robots_files=robots_files)
     run_rounds(spark, state_dir, web)
     return crawl_result(spark, state_dir)
 

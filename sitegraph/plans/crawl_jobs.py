@@ -38,13 +38,16 @@ def full_crawl(
     max_depth: int | None = None,
     with_mirror: bool = False,
     site_budget: int | None = None,
+    with_robots: bool = False,
 ) -> cr.CrawlResult:
     """Crawl every usable seed of ``crawl_seeds`` through ``web_responses``."""
     web = cr.captured_web(read_table(spark, tables_dir, "web_responses"))
     seeds = fr.seed_frontier(read_table(spark, tables_dir, "crawl_seeds"))
     files = read_table(spark, tables_dir, "mirror_files") if with_mirror else None
+    robots_files = read_table(spark, tables_dir, "robots_files") if with_robots else None
     state = new_work_dir(spark, "crawl")
-    return cr.crawl(spark, seeds, web, state, files=files, max_depth=max_depth, site_budget=site_budget)
+    return cr.crawl(spark, seeds, web, state, files=files, max_depth=max_depth, site_budget=site_budget,
+                    robots_files=robots_files)
 
 
 def crawl_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,6 +69,11 @@ def crawl_site_budget(spark: SparkSession, tables_dir: str) -> DataFrame:
     return attempts.select(*cr.OUTCOME_COLUMNS, "round", (F.col("round") - F.col("since")).alias("n_deferred"))
 
 
+def crawl_robots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A full crawl that requests only what each site's robots.txt allows; other URLs are ``disallowed``."""
+    return full_crawl(spark, tables_dir, with_robots=True).outcomes
+
+
 def crawl_with_existing_mirror(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A crawl that does not request URLs whose file is already mirrored."""
     return full_crawl(spark, tables_dir, with_mirror=True).outcomes

@@ -46,6 +46,7 @@ STORED = _schema(
 )
 
 STORED_XML = _schema(("url", S), ("media_type", S), ("body", BIN))
+ROBOTS_FILES = _schema(("url", S), ("status", I), ("body", BIN))
 REQUEST_LOG = _schema(
     ("url", S), ("worker", I), ("started_at", T), ("duration_ms", I), ("status", I), ("n_bytes", LongType()), ("digest", S)
 )
@@ -59,6 +60,7 @@ SCHEMAS = {
     "mirror_files": MIRROR_FILES,
     "fetch_stream": FETCH_STREAM,
     "stored_xml": STORED_XML,
+    "robots_files": ROBOTS_FILES,
     "request_log": REQUEST_LOG,
 }
 
