@@ -2,13 +2,19 @@
 
 Every vector is scaled to unit length and quantised to int8.  The product of two
 quantised vectors differs from their cosine by no more than their quantisation
-errors allow, so a tile of such products tells which pairs may reach the
-threshold.  Only those are computed again in double precision.  Equal vectors are
-compared once.
+errors allow, so a tile of such products tells which pairs may reach the threshold.
+
+1. Only int8 values, their scale and error go to every pair of tiles, which answers with
+   the vectors that may have a partner in it.
+2. These alone follow in full, and their possible pairs are computed in double precision.
+
+Equal vectors are compared once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -23,30 +29,64 @@ PAIRS_AT_ONCE = 1 << 16
 
 
 def rounding(size: int) -> float:
-    """More than a float32 product of two unit vectors of ``size`` components can be off."""
-    return (size + 4) * 2.0**-23
+    """More than a float32 product of two rows of :func:`_factors`, at the scale of a cosine, can be off."""
+    return (size + 8) * 2.0**-22
+
+
+def unit_vectors(vectors: pa.Array | pa.ChunkedArray, size: int) -> np.ndarray:
+    """Vectors of ``size`` components, scaled to length one."""
+    flat = (vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors).flatten()
+    flat = flat.to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, size)
+    # Scaled by the largest component first, so that no square overflows or vanishes.
+    unit = flat / np.abs(flat).max(1, keepdims=True)
+    return unit / np.linalg.norm(unit, axis=1, keepdims=True)
 
 
-def quantised(unit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+Quantised = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+
+def quantised(unit: np.ndarray) -> Quantised:
     """Int8 values, their scale, and the length of the error, for each unit vector."""
     scale = np.abs(unit).max(1) / 127
     values = np.rint(unit / scale[:, None]).astype(np.int8)
     return values, scale, np.linalg.norm(unit - values * scale[:, None], axis=1)
 
 
-def _bounds(unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Left and right factors whose product bounds the cosines from above.
+def _factors(vectors: Quantised, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Left and right factors whose product is negative only if the cosine is below ``threshold``.
 
-    With ``x = x' + e`` for a quantised ``x'``, the cosine of x and y is at most
-    ``x'y' + |x'||f| + |e|``.  The two last terms ride along as two more columns.
+    With ``x = s q + e`` for int8 values ``q``, the cosine of x and y is at most
+    ``s s' q q' + s |q| |e'| + |e|``.  Divided by both scales, this is a product of integers,
+    which float32 holds exactly, and two more columns for the errors and the threshold.
     """
-    values, scale, error = quantised(unit)
-    near = values.astype(np.float32) * scale.astype(np.float32)[:, None]
-    length, one = np.linalg.norm(near, axis=1), np.ones(len(unit))
-    left, right = np.stack([length, error], 1), np.stack([error, one], 1)
+    values, scale, error = vectors
+    near = values.astype(np.float32)
+    limit = threshold - rounding(values.shape[1])
+    left = np.stack([np.linalg.norm(near.astype(np.float64), axis=1), (error - limit) / scale], 1)
+    right = np.stack([error / scale, 1 / scale], 1)
     return np.hstack([near, left]).astype(np.float32), np.hstack([near, right]).astype(np.float32)
 
 
+def _possible(rows: Quantised, columns: Quantised, same: bool, threshold: float) -> Iterator[tuple[int, np.ndarray]]:
+    """Which pairs of two tiles may reach the threshold, for some rows (from the given one) at once."""
+    left, right = _factors(rows, threshold)[0], _factors(columns, threshold)[1].T
+    for top in range(0, len(left), ROWS_AT_ONCE):
+        likely = left[top : top + ROWS_AT_ONCE] @ right >= 0
+        yield top, np.triu(likely, top + 1) if same else likely
+
+
+def with_partners(rows: Quantised, columns: Quantised, same: bool, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Which ``rows`` and which ``columns`` may reach the threshold with one of the other side.
+
+    ``same``: both are one tile, and both answers are for all of it.
+    """
+    found = np.zeros(len(rows[0]), bool), np.zeros(len(columns[0]), bool)
+    for top, likely in _possible(rows, columns, same, threshold):
+        found[0][top : top + len(likely)] = likely.any(1)
+        found[1][:] |= likely.any(0)
+    return (found[0] | found[1],) * 2 if same else found
+
+
 def tile_links(
     rows: np.ndarray, columns: np.ndarray, same: bool, weights: tuple[np.ndarray, np.ndarray], threshold: float
 ) -> tuple[Forest, np.ndarray]:
@@ -57,10 +97,8 @@ def tile_links(
     n = len(rows)
     at = 0 if same else n
     forest, links = Forest(at + len(columns)), np.zeros(at + len(columns), np.int64)
-    left, right = _bounds(rows)[0], _bounds(columns)[1].T
-    for top in range(0, n, ROWS_AT_ONCE):
-        likely = left[top : top + ROWS_AT_ONCE] @ right >= threshold - rounding(rows.shape[1])
-        i, j = np.nonzero(np.triu(likely, top + 1) if same else likely)
+    for top, likely in _possible(quantised(rows), quantised(columns), same, threshold):
+        i, j = np.nonzero(likely)
         near = np.empty(len(i), bool)
         for part in range(0, len(i), PAIRS_AT_ONCE):
             a, b = i[part : part + PAIRS_AT_ONCE], j[part : part + PAIRS_AT_ONCE]
@@ -102,30 +140,51 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9) -> DataFr
         "distinct-vectors",
     )
     tiles = max(1, -(-distinct.count() // TILE_ROWS))
+
+    def quantise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = batch["size"].to_numpy()
+            for size in np.unique(sizes).tolist():
+                part = batch.filter(pa.array(sizes == size))
+                values, scale, error = quantised(unit_vectors(part["embedding"], size))
+                yield pa.RecordBatch.from_arrays(
+                    [part["node"], part["size"], pa.array([v.tobytes() for v in values]), pa.array(scale), pa.array(error)],
+                    names=["node", "size", "bytes", "scale", "error"])
+
+    small = saved(distinct.select("node", "embedding", F.size("embedding").alias("size")).mapInArrow(
+        quantise, "node long, size int, bytes binary, scale double, error double"), "quantised-vectors")
     mine, other = F.col("mine"), F.col("other")
-    dealt = distinct.withColumns({
+    dealt = small.withColumns({
         "mine": F.pmod(F.xxhash64("node"), F.lit(tiles)),
         "other": F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))),
-        "size": F.size("embedding"),
-    }).select("node", "embedding", "n", "size", F.least(mine, other).alias("a"), F.greatest(mine, other).alias("b"),
-              (mine <= other).alias("first"))
+    }).select(*small.columns, F.least(mine, other).alias("a"), F.greatest(mine, other).alias("b"), (mine <= other).alias("first"))
 
-    def compare(tile: pa.Table) -> pa.Table:
+    def sides(tile: pa.Table) -> tuple[bool, list[np.ndarray]]:
         first = tile["first"].to_numpy()
         same = tile["a"][0] == tile["b"][0]
-        size = tile["size"][0].as_py()
-        flat = tile["embedding"].combine_chunks().flatten().to_numpy().astype(np.float64).reshape(-1, size)
-        # Scaled by the largest component first, so that no square overflows or vanishes.
-        unit = flat / np.abs(flat).max(1, keepdims=True)
-        unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+        return same, [np.flatnonzero(first), np.flatnonzero(first if same else ~first)]
+
+    def search(tile: pa.Table) -> pa.Table:
+        same, parts = sides(tile)
+        values = np.frombuffer(b"".join(tile["bytes"].to_pylist()), np.int8).reshape(len(tile), -1)
+        columns = values, tile["scale"].to_numpy(), tile["error"].to_numpy()
+        found = with_partners(*(tuple(c[p] for c in columns) for p in parts), same, threshold)
+        chosen = parts[0][found[0]] if same else np.concatenate([p[f] for p, f in zip(parts, found)])
+        return tile.select(["node", "a", "b", "size", "first"]).take(chosen)
+
+    def compare(tile: pa.Table) -> pa.Table:
+        same, parts = sides(tile)
+        unit = unit_vectors(tile["embedding"], tile["size"][0].as_py())
         node, weight = tile["node"].to_numpy(), tile["n"].to_numpy()
-        sides = [first, first if same else ~first]
-        forest, links = tile_links(*(unit[s] for s in sides), same, [weight[s] for s in sides], threshold)
-        node = node if same else np.concatenate([node[s] for s in sides])
+        forest, links = tile_links(*(unit[p] for p in parts), same, [weight[p] for p in parts], threshold)
+        node = node if same else np.concatenate([node[p] for p in parts])
         found = np.flatnonzero(links)
         return pa.table({"a": node[found], "b": node[forest.roots(found)], "n": links[found]})
 
-    links = saved(dealt.groupBy("a", "b", "size").applyInArrow(compare, "a long, b long, n long"), "vector-links")
+    tile = ["a", "b", "size"]
+    likely = saved(dealt.groupBy(*tile).applyInArrow(search, "node long, a long, b long, size int, first boolean"), "likely-vectors")
+    whole = likely.join(distinct.select("node", "embedding", "n"), "node")
+    links = saved(whole.groupBy(*tile).applyInArrow(compare, "a long, b long, n long"), "vector-links")
     components = connected_components(links).withColumnRenamed("node", "a")
     counts = links.groupBy("a").agg(F.sum("n").alias("others"))
     named = distinct.select(F.col("node").alias("a"), "embedding", "n", "least_id").join(counts, "a", "left").join(

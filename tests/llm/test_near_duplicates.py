@@ -95,9 +95,18 @@ def test_embeddings_equal_brute_force(spark, monkeypatch):
     assert got == want
 
 
-def test_quantised_products_bound_the_cosine():
-    unit = np.random.default_rng(4).normal(size=(300, 24))
+@pytest.mark.parametrize("size", [3, 24, 1500])
+def test_quantised_products_miss_no_pair(size):
+    rng = np.random.default_rng(4)
+    unit = rng.normal(size=(300, size))
+    unit[150:] = unit[:150] + rng.normal(size=(150, size)) * 0.5
     unit /= np.linalg.norm(unit, axis=1, keepdims=True)
-    left, right = embeddings._bounds(unit)
-    assert (left @ right.T + embeddings.rounding(24) >= unit @ unit.T).all()
-    assert (left @ right.T - unit @ unit.T).mean() < 0.05
+    cosines = unit @ unit.T
+    small = embeddings.quantised(unit)
+    for threshold in (0.85, 0.9, 1.0, *cosines[range(150), range(150, 300)][:20]):
+        likely = np.concatenate([found for _, found in embeddings._possible(small, small, False, threshold)])
+        assert likely[cosines >= threshold].all()
+        assert not likely[cosines < threshold - 0.05].any()
+        rows, columns = embeddings.with_partners(small, small, True, threshold)
+        near = np.triu(cosines >= threshold, 1)
+        assert rows[near.any(1)].all() and columns[near.any(0)].all()
