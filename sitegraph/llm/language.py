@@ -205,14 +205,12 @@ def in_known_language(docs: DataFrame) -> DataFrame:
     has no letters, is in none of the languages or no language reaches :data:`LEAST_CONFIDENCE`.
     """
     model = train(docs)
-    own = F.struct(*docs.columns).alias("own")
-    texts = with_likelihoods(docs.select(
-        own, F.col("lang").alias("declared"), F.lit("").alias("suffix"), F.col("source").alias("host")
-    ), "own.text", model)
-    evidence = with_likelihoods(docs.select(
-        "text", F.col("lang").alias("declared"), F.lit("").alias("suffix"), F.col("source").alias("host")
-    ), "text", model).drop("text")
-    known = fuse(texts, saved(evidence, "evidence"), model.languages).where(F.col("confidence") >= LEAST_CONFIDENCE)
+    # Written with the whole rows, so that texts are scored once for the statistics and the decision.
+    texts = saved(with_likelihoods(docs.select(
+        F.struct(*docs.columns).alias("own"), F.col("lang").alias("declared"), F.lit("").alias("suffix"),
+        F.col("source").alias("host"),
+    ), "own.text", model), "evidence")
+    known = fuse(texts, texts, model.languages).where(F.col("confidence") >= LEAST_CONFIDENCE)
     return known.select(F.col("own").withField("lang", F.col("language")).alias("own")).select("own.*")
 
 
