@@ -155,6 +155,22 @@ def test_site_budget_defers_the_youngest(spark, web):
         assert {u for *_, u in waiting[:2]} == {u for u, r in rows.items() if r["round"] == step}
 
 
+def test_certain_rounds_of_a_large_site_run_at_once(spark):
+    """A start page with 60 links, the last of which leads on, and a small site."""
+    links = "".join(f"<a href=/{i:02}>x</a>" for i in range(60)).encode()
+    bodies = {"https://large.test/": links, "https://large.test/59": b"<a href=/next>x</a><a href=/00>x</a>",
+              "https://small.test/": b""}
+    rows = [(url, 200, "text/html", None, body, None) for url, body in bodies.items()]
+    captured = cr.captured_web(spark.createDataFrame(rows, WEB_RESPONSES))
+    seeds = fr.seed_frontier(spark.createDataFrame([("https://large.test/",), ("https://small.test/",)], "url string"))
+    state = new_work_dir(spark, "large-site")
+    got = {r["url"]: (r["since"], r["round"]) for r in cr.crawl(spark, seeds, captured, state, site_budget=2).attempts.collect()}
+    assert got == {
+        "https://large.test/": (0, 0), "https://small.test/": (0, 0), "https://large.test/next": (31, 31),
+        **{f"https://large.test/{i:02}": (1, 1 + i // 2) for i in range(60)}}
+    assert len(cr.committed_steps(spark, state)) == 3
+
+
 def test_known_urls_are_read_past_a_rounds_finds(spark):
     found = spark.createDataFrame([("http://a.test/",), ("http://b.test/",)], "url string")
     known = spark.createDataFrame([("http://a.test/",)], "url string").repartition(3)
