@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sitegraph.functions import batches as ba
 from sitegraph.functions import urls
 
 # An encoding that the document names in its first line.  A byte order mark comes before that.
@@ -46,7 +47,7 @@ def listed_urls(documents: DataFrame) -> DataFrame:
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in ba.by_size(batches):
             rows = []
             for document, body in zip(batch["url"].to_pylist(), batch["body"]):
                 try:
