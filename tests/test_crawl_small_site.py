@@ -155,6 +155,14 @@ def test_site_budget_defers_the_youngest(spark, web):
         assert {u for *_, u in waiting[:2]} == {u for u, r in rows.items() if r["round"] == step}
 
 
+def test_tasks_get_digests_of_the_urls_that_are_wanted(spark):
+    table = spark.createDataFrame([("http://a.test/", 1), ("http://b.test/", 2)], "url string, n int")
+    found = fr.rows_of(table, table.filter("n = 1").select("url"), 1)
+    sent = found._jdf.queryExecution().optimizedPlan().right()
+    assert sent.schema().simpleString() == "struct<_digest:bigint>"
+    assert [tuple(r) for r in found.collect()] == [("http://a.test/", 1)]
+
+
 def test_certain_rounds_of_a_large_site_run_at_once(spark):
     """A start page with 60 links, the last of which leads on, and a small site."""
     links = "".join(f"<a href=/{i:02}>x</a>" for i in range(60)).encode()
