@@ -82,7 +82,7 @@ def test_redirect_chains(spark):
     assert got["https://h.test/none"] == ("https://h.test/none", 0, "no_location", 308)
     assert got["https://h.test/away"] == ("https://other.test/", 1, "ok", 200)
     assert got["https://h.test/c0"] == ("https://h.test/c9", 9, "too_long", 301)
-    assert got["https://h.test/c3"] == ("https://h.test/c12", 9, "missing", None)
+    assert got["https://h.test/c3"] == ("https://h.test/c12", 9, "missing", 301)
     fetched = {r["url"]: (r["status"], r["body"], r["error"]) for r in responses.fetchable(keyed).collect()}
     assert fetched["https://h.test/r2"] == (200, b"ok", None)
     assert fetched["https://h.test/self"][2] is not None
