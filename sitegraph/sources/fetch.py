@@ -12,7 +12,8 @@ from __future__ import annotations
 import time
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator
-from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
+from concurrent.futures import ThreadPoolExecutor
+from queue import SimpleQueue
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -84,7 +85,7 @@ def _fetcher(timeout_s: float, session_factory: Callable[[], object], pause_s: f
         queues: dict[str, deque[dict]] = {}
         for row in rows:
             queues.setdefault(row["site"], deque()).append(row)
-        idle, running = deque(queues), {}
+        idle, running, finished = deque(queues), {}, SimpleQueue()
         while idle or running:
             while idle and len(running) < requests_at_once:
                 site = idle.popleft()
@@ -92,12 +93,14 @@ def _fetcher(timeout_s: float, session_factory: Callable[[], object], pause_s: f
                     sessions[site] = session_factory()
                 start_at = max(time.monotonic(), free_at.get(site, 0.0))
                 free_at[site] = start_at + pause_s
-                running[pool.submit(_answer, sessions[site], queues[site].popleft(), timeout_s, start_at)] = site
-            for finished in wait(running, return_when=FIRST_COMPLETED).done:
-                site = running.pop(finished)
-                if queues[site]:
-                    idle.append(site)
-                yield finished.result()
+                request = pool.submit(_answer, sessions[site], queues[site].popleft(), timeout_s, start_at)
+                running[request] = site
+                request.add_done_callback(finished.put)
+            request = finished.get()
+            site = running.pop(request)
+            if queues[site]:
+                idle.append(site)
+            yield request.result()
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sessions: dict[str, object] = {}
