@@ -8,6 +8,8 @@ collision between two host spellings, and links that must be ignored.
 import os
 
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from sitegraph.operators import frontier as fr
@@ -88,6 +90,13 @@ def test_outcomes(full):
     assert _outcomes(full) == EXPECTED
 
 
+def test_session_still_applies_trained_models_after_a_crawl(spark, full):
+    rows = spark.createDataFrame([(float(i), i % 2) for i in range(8)], "x double, label int")
+    points = VectorAssembler(inputCols=["x"], outputCol="features").transform(rows)
+    model = RandomForestClassifier(numTrees=1).fit(points)
+    assert len(model.transform(points).select("prediction").collect()) == 8
+
+
 def test_redirect_is_stored_under_requested_url(full):
     stored = {r["url"]: r for r in full.stored.collect()}
     assert len(stored) == 8
